@@ -7,8 +7,8 @@ result, used to cross-check the DataFrame code on an embedded engine.
 
 from __future__ import annotations
 
-from kabuledger.jobs import portfolio
-from kabuledger.operators import valuation_sql
+from kabuledger.jobs import market, portfolio
+from kabuledger.operators import market_sql, valuation_sql
 
 JOBS = {
     "hold_valuation": portfolio.hold_valuation,
@@ -19,6 +19,36 @@ JOBS = {
     "unvalued_positions": portfolio.unvalued_positions,
     "position_notes": portfolio.position_notes,
     "valuation_text": portfolio.valuation_text,
+    "security_universe": market.security_universe,
+    "security_master": market.security_master,
+    "resolve_name": market.resolve_name,
+    "split_events": market.split_events,
+    "splits_in_range": market.splits_in_range,
+    "split_label": market.split_label,
+    "split_history": market.split_history,
+    "split_factor": market.split_factor,
+    "split_anomalies": market.split_anomalies,
+    "split_conflicts": market.split_conflicts,
+    "split_calendar": market.split_calendar,
+    "local_time": market.local_time,
+    "nearest_close": market.nearest_close,
+    "close_text": market.close_text,
+    "price_history": market.price_history,
+    "price_bar_merge": market.price_bar_merge,
+    "price_quality_flags": market.price_quality_flags,
+    "missing_bars": market.missing_bars,
+    "stale_prices": market.stale_prices,
+    "unrecorded_split_check": market.unrecorded_split_check,
+    "split_price_check": market.split_price_check,
+    "adjusted_close": market.adjusted_close,
+    "split_report": market.split_report,
+    "market_split_report": market.market_split_report,
+    "failure_rows": market.failure_rows,
+    "securities_with_splits": market.securities_with_splits,
+    "error_report": market.error_report,
+    "run_summary": market.run_summary,
+    "input_order": market.input_order,
+    "exchange_symbol": market.exchange_symbol,
 }
 
 CHECKED_SQL = {
@@ -29,4 +59,34 @@ CHECKED_SQL = {
     "position_pnl": valuation_sql.POSITION_PNL_SQL,
     "unvalued_positions": valuation_sql.UNVALUED_POSITIONS_SQL,
     "position_notes": valuation_sql.POSITION_NOTES_SQL,
+    "split_factor": valuation_sql.SPLIT_FACTOR_SQL,
+    "security_universe": market_sql.SECURITY_UNIVERSE_SQL,
+    "security_master": market_sql.SECURITY_MASTER_SQL,
+    "resolve_name": market_sql.RESOLVE_NAME_SQL,
+    "split_events": market_sql.SPLIT_EVENTS_SQL,
+    "splits_in_range": market_sql.SPLITS_IN_RANGE_SQL,
+    "split_label": market_sql.SPLIT_LABEL_SQL,
+    "split_history": market_sql.SPLIT_HISTORY_SQL,
+    "split_anomalies": market_sql.SPLIT_ANOMALIES_SQL,
+    "split_conflicts": market_sql.SPLIT_CONFLICTS_SQL,
+    "split_calendar": market_sql.SPLIT_CALENDAR_SQL,
+    "local_time": market_sql.LOCAL_TIME_SQL,
+    "nearest_close": market_sql.NEAREST_CLOSE_SQL,
+    "close_text": market_sql.CLOSE_TEXT_SQL,
+    "price_history": market_sql.PRICE_HISTORY_SQL,
+    "price_bar_merge": market_sql.PRICE_BAR_MERGE_SQL,
+    "price_quality_flags": market_sql.PRICE_QUALITY_FLAGS_SQL,
+    "missing_bars": market_sql.MISSING_BARS_SQL,
+    "stale_prices": market_sql.STALE_PRICES_SQL,
+    "unrecorded_split_check": market_sql.UNRECORDED_SPLIT_CHECK_SQL,
+    "split_price_check": market_sql.SPLIT_PRICE_CHECK_SQL,
+    "adjusted_close": market_sql.ADJUSTED_CLOSE_SQL,
+    "split_report": market_sql.SPLIT_REPORT_SQL,
+    "market_split_report": market_sql.MARKET_SPLIT_REPORT_SQL,
+    "failure_rows": market_sql.FAILURE_ROWS_SQL,
+    "securities_with_splits": market_sql.SECURITIES_WITH_SPLITS_SQL,
+    "error_report": market_sql.ERROR_REPORT_SQL,
+    "run_summary": market_sql.RUN_SUMMARY_SQL,
+    "input_order": market_sql.INPUT_ORDER_SQL,
+    "exchange_symbol": market_sql.EXCHANGE_SYMBOL_SQL,
 }

@@ -55,7 +55,7 @@ def price_bar_merge(prices: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
         F.count_if(F.col("close").isNull()).alias("_nulls"),
         F.count("close").alias("_vals"),
     )
-    corrected = (F.col("_lo") != F.col("_hi")) | ((F.col("_nulls") > 0) & (F.col("_vals") > 0))
+    corrected = F.coalesce(F.col("_lo") != F.col("_hi"), F.lit(False)) | ((F.col("_nulls") > 0) & (F.col("_vals") > 0))
     return agg.select(
         "code", "bar_date", *[F.col(f"_w.{c}").alias(c) for c in BAR_COLUMNS],
         F.col("_w.received_at").alias("received_at"), "n_rows", corrected.alias("corrected"),

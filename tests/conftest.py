@@ -5,8 +5,13 @@ import sys
 import tempfile
 from pathlib import Path
 
+import time
+
 import pytest
 
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 
