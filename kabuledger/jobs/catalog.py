@@ -7,8 +7,8 @@ result, used to cross-check the DataFrame code on an embedded engine.
 
 from __future__ import annotations
 
-from kabuledger.jobs import market, portfolio
-from kabuledger.operators import market_sql, valuation_sql
+from kabuledger.jobs import market, portfolio, screening
+from kabuledger.operators import market_sql, screening_sql, valuation_sql
 
 JOBS = {
     "hold_valuation": portfolio.hold_valuation,
@@ -49,6 +49,20 @@ JOBS = {
     "run_summary": market.run_summary,
     "input_order": market.input_order,
     "exchange_symbol": market.exchange_symbol,
+    "latest_fundamentals": screening.latest_fundamentals,
+    "dividend_yield": screening.dividend_yield,
+    "yield_flags": screening.yield_flags,
+    "metric_grades": screening.metric_grades,
+    "overall_grade": screening.overall_grade,
+    "grade_changes": screening.grade_changes,
+    "holdings_grades": screening.holdings_grades,
+    "extract_benefits": screening.extract_benefits,
+    "dividend_report": screening.dividend_report,
+    "ranking_eligibility": screening.ranking_eligibility,
+    "publication_class": screening.publication_class,
+    "rankings": screening.rankings,
+    "dividend_screen": screening.dividend_screen,
+    "benefit_qualification": screening.benefit_qualification,
 }
 
 CHECKED_SQL = {
@@ -89,4 +103,17 @@ CHECKED_SQL = {
     "run_summary": market_sql.RUN_SUMMARY_SQL,
     "input_order": market_sql.INPUT_ORDER_SQL,
     "exchange_symbol": market_sql.EXCHANGE_SYMBOL_SQL,
+    "latest_fundamentals": screening_sql.LATEST_FUNDAMENTALS_SQL,
+    "dividend_yield": screening_sql.DIVIDEND_YIELD_SQL,
+    "yield_flags": screening_sql.YIELD_FLAGS_SQL,
+    "metric_grades": screening_sql.METRIC_GRADES_SQL,
+    "overall_grade": screening_sql.OVERALL_GRADE_SQL,
+    "grade_changes": screening_sql.GRADE_CHANGES_SQL,
+    "holdings_grades": screening_sql.HOLDINGS_GRADES_SQL,
+    "extract_benefits": screening_sql.EXTRACT_BENEFITS_SQL,
+    "dividend_report": screening_sql.DIVIDEND_REPORT_SQL,
+    "ranking_eligibility": screening_sql.RANKING_ELIGIBILITY_SQL,
+    "publication_class": screening_sql.PUBLICATION_CLASS_SQL,
+    "rankings": screening_sql.RANKINGS_SQL,
+    "dividend_screen": screening_sql.DIVIDEND_SCREEN_SQL,
 }
