@@ -7,8 +7,8 @@ result, used to cross-check the DataFrame code on an embedded engine.
 
 from __future__ import annotations
 
-from kabuledger.jobs import market, portfolio, screening
-from kabuledger.operators import market_sql, screening_sql, valuation_sql
+from kabuledger.jobs import analytics, market, portfolio, screening
+from kabuledger.operators import analytics_sql, market_sql, screening_sql, valuation_sql
 
 JOBS = {
     "hold_valuation": portfolio.hold_valuation,
@@ -63,6 +63,20 @@ JOBS = {
     "rankings": screening.rankings,
     "dividend_screen": screening.dividend_screen,
     "benefit_qualification": screening.benefit_qualification,
+    "sector_allocation": analytics.sector_allocation,
+    "sector_returns": analytics.sector_returns,
+    "sector_concentration": analytics.sector_concentration,
+    "portfolio_top_movers": analytics.portfolio_top_movers,
+    "portfolio_dividend_income": analytics.portfolio_dividend_income,
+    "portfolio_grade_score": analytics.portfolio_grade_score,
+    "holder_counts": analytics.holder_counts,
+    "approx_holder_counts": analytics.approx_holder_counts,
+    "return_percentiles": analytics.return_percentiles,
+    "weekly_trend": analytics.weekly_trend,
+    "weekly_report": analytics.weekly_report,
+    "holdings_validation": analytics.holdings_validation,
+    "name_mismatch": analytics.name_mismatch,
+    "watchlist_cleanup": analytics.watchlist_cleanup,
 }
 
 CHECKED_SQL = {
@@ -116,4 +130,16 @@ CHECKED_SQL = {
     "publication_class": screening_sql.PUBLICATION_CLASS_SQL,
     "rankings": screening_sql.RANKINGS_SQL,
     "dividend_screen": screening_sql.DIVIDEND_SCREEN_SQL,
+    "sector_allocation": analytics_sql.SECTOR_ALLOCATION_SQL,
+    "sector_returns": analytics_sql.SECTOR_RETURNS_SQL,
+    "sector_concentration": analytics_sql.SECTOR_CONCENTRATION_SQL,
+    "portfolio_top_movers": analytics_sql.PORTFOLIO_TOP_MOVERS_SQL,
+    "portfolio_dividend_income": analytics_sql.PORTFOLIO_DIVIDEND_INCOME_SQL,
+    "portfolio_grade_score": analytics_sql.PORTFOLIO_GRADE_SCORE_SQL,
+    "holder_counts": analytics_sql.HOLDER_COUNTS_SQL,
+    "weekly_trend": analytics_sql.WEEKLY_TREND_SQL,
+    "weekly_report": analytics_sql.WEEKLY_REPORT_SQL,
+    "holdings_validation": analytics_sql.HOLDINGS_VALIDATION_SQL,
+    "name_mismatch": analytics_sql.NAME_MISMATCH_SQL,
+    "watchlist_cleanup": analytics_sql.WATCHLIST_CLEANUP_SQL,
 }
