@@ -7,7 +7,7 @@ result, used to cross-check the DataFrame code on an embedded engine.
 
 from __future__ import annotations
 
-from kabuledger.jobs import analytics, market, portfolio, screening
+from kabuledger.jobs import analytics, exports, market, portfolio, screening
 from kabuledger.operators import analytics_sql, market_sql, screening_sql, valuation_sql
 
 JOBS = {
@@ -77,6 +77,9 @@ JOBS = {
     "holdings_validation": analytics.holdings_validation,
     "name_mismatch": analytics.name_mismatch,
     "watchlist_cleanup": analytics.watchlist_cleanup,
+    "split_report_export": exports.split_report_export,
+    "parse_split_history": exports.parse_split_history,
+    "valuation_from_saved_report": exports.valuation_from_saved_report,
 }
 
 CHECKED_SQL = {
@@ -142,4 +145,7 @@ CHECKED_SQL = {
     "holdings_validation": analytics_sql.HOLDINGS_VALIDATION_SQL,
     "name_mismatch": analytics_sql.NAME_MISMATCH_SQL,
     "watchlist_cleanup": analytics_sql.WATCHLIST_CLEANUP_SQL,
+    "split_report_export": market_sql.SPLIT_REPORT_EXPORT_SQL,
+    "parse_split_history": market_sql.PARSE_SPLIT_HISTORY_SQL,
+    "valuation_from_saved_report": market_sql.VALUATION_FROM_SAVED_REPORT_SQL,
 }

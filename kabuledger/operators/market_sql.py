@@ -293,3 +293,64 @@ SELECT code, ex_date, ratio, before_close, after_close,
        abs(before_close::DOUBLE / after_close::DOUBLE / ratio - 1) <= 0.25 AS consistent
 FROM pairs WHERE before_close IS NOT NULL AND after_close IS NOT NULL
 """
+
+SPLIT_REPORT_EXPORT_SQL = MARKET_SPLIT_REPORT_SQL
+
+_SAVED = f"""
+WITH {_HIST}, {_BEST}, codes AS (SELECT code FROM securities), {_ROW},
+found AS (SELECT code, history FROM row WHERE history NOT IN ('なし', '取得失敗')),
+labels AS (
+  SELECT code, unnest(regexp_extract_all(history, '\\d{{4}}/\\d{{2}} 1:\\S+')) AS label,
+         generate_subscripts(regexp_extract_all(history, '\\d{{4}}/\\d{{2}} 1:\\S+'), 1) AS seq
+  FROM found
+),
+parsed AS (
+  SELECT code, seq::INTEGER AS seq,
+         make_date(substr(label, 1, 4)::INTEGER, substr(label, 6, 2)::INTEGER, 1) AS month,
+         TRY_CAST(substr(label, 11) AS DOUBLE) AS ratio
+  FROM labels
+)"""
+
+PARSE_SPLIT_HISTORY_SQL = _SAVED.replace(
+    "codes AS (SELECT code FROM securities), " + _ROW + ",",
+    "codes AS (SELECT code FROM securities), " + _ROW.replace(
+        "CASE WHEN coalesce(e.prices_failed, false) OR coalesce(e.splits_failed, false) THEN '取得失敗'",
+        "CASE WHEN coalesce(e.splits_failed, false) THEN '取得失敗'") + ",",
+) + "SELECT code, seq, month, ratio FROM parsed"
+
+VALUATION_FROM_SAVED_REPORT_SQL = _SAVED + """,
+fac AS (
+  SELECT code, product(ratio) AS factor,
+         bool_or(isnan(ratio) OR ratio < 0.001 OR ratio > 1000 OR ratio IS NULL) AS has_anomaly
+  FROM parsed GROUP BY code
+),
+marks AS (
+  SELECT r.code, coalesce(f.factor, 1.0) AS factor, coalesce(f.has_anomaly, false) AS has_anomaly,
+         CASE WHEN r.close <> 'N/A' THEN TRY_CAST(r.close AS DECIMAL(18,1)) END AS close_num,
+         r.history = '取得失敗' AS no_history
+  FROM row r LEFT JOIN fac f ON f.code = r.code
+),
+pos AS (
+  SELECT portfolio_id, code, sum(quantity) AS quantity, sum(base_value) AS base_value
+  FROM (SELECT DISTINCT portfolio_id, account, code, name, quantity, base_value FROM holdings)
+  GROUP BY portfolio_id, code
+),
+st AS (
+  SELECT p.*, m.factor, m.close_num,
+         CASE WHEN m.code IS NULL OR m.no_history THEN 'no_history'
+              WHEN m.has_anomaly THEN 'split_anomaly'
+              WHEN p.quantity IS NULL THEN 'no_quantity'
+              WHEN m.close_num IS NULL THEN 'no_price' ELSE 'valued' END AS status
+  FROM pos p LEFT JOIN marks m ON m.code = p.code
+),
+v AS (
+  SELECT portfolio_id, code, status,
+         CASE WHEN status = 'valued' THEN quantity::DOUBLE * factor END AS adj_quantity,
+         CASE WHEN status = 'valued' THEN quantity::DOUBLE * factor * close_num::DOUBLE END AS value,
+         base_value
+  FROM st
+)
+SELECT portfolio_id, code, status, adj_quantity, value, value - base_value::DOUBLE AS pnl,
+       CASE WHEN base_value <> 0 THEN 100.0 * (value - base_value::DOUBLE) / base_value::DOUBLE END AS pnl_pct
+FROM v
+"""
