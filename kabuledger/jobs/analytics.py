@@ -66,7 +66,9 @@ def return_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _trend(t: Tables) -> DataFrame:
-    return A.weekly_trend(t.holdings, t.securities, t.splits, t.prices, C.TREND_FIRST_WEEK, C.TREND_LAST_WEEK)
+    securities = t.securities
+    return A.weekly_trend(t.holdings, securities, t.splits, t.prices, C.TREND_FIRST_WEEK, C.TREND_LAST_WEEK,
+                          marks_rows=securities.count())
 
 
 def weekly_trend(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from kabuledger.functions.timecols import DAY_MICROS, micros_between, plus_days,
 from kabuledger.operators.fundamentals import latest_fundamentals, overall_from_score
 from kabuledger.operators.prices import price_history
 from kabuledger.operators.splits import split_events, valid_ratio
-from kabuledger.operators.valuation import VALUED, positions, status_of
+from kabuledger.operators.valuation import VALUED, positions
 from kabuledger.plans.joins import lookup_join
 
 
@@ -193,18 +193,16 @@ def weekly_marks(securities: DataFrame, splits: DataFrame, prices: DataFrame, fi
         F.col("ex_local").between(wall(plus_days(first_week, -window_days - 1) + " 00:00:00"),
                                   wall(plus_days(last_week, window_days + 1) + " 00:00:00"))
     ).select("code", "ex_local", "ratio")
-    between = best.select("code", "k", "target", "price_ts").join(near, "code").where(
-        ((F.col("ex_local") > F.col("price_ts")) & (F.col("ex_local") <= F.col("target")))
-        | ((F.col("ex_local") > F.col("target")) & (F.col("ex_local") <= F.col("price_ts")))
-    )
-    adj = between.groupBy("code", "k").agg(
-        F.coalesce(F.product(F.when(F.col("price_ts") < F.col("target"), F.col("ratio"))), F.lit(1.0)).alias("_div"),
-        F.coalesce(F.product(F.when(F.col("price_ts") > F.col("target"), F.col("ratio"))), F.lit(1.0)).alias("_mul"),
-    )
-    closes = best.join(adj, ["code", "k"], "left").select(
-        "code", "k",
-        (F.col("close").cast("double") / F.coalesce("_div", F.lit(1.0)) * F.coalesce("_mul", F.lit(1.0))).alias("adj_close"),
+    between = (
+        ((F.col("e.ex_local") > F.col("b.price_ts")) & (F.col("e.ex_local") <= F.col("b.target")))
+        | ((F.col("e.ex_local") > F.col("b.target")) & (F.col("e.ex_local") <= F.col("b.price_ts")))
     )
+    j = best.alias("b").join(near.alias("e"), (F.col("b.code") == F.col("e.code")) & between, "left")
+    before, after = F.col("b.price_ts") < F.col("b.target"), F.col("b.price_ts") > F.col("b.target")
+    closes = j.groupBy(F.col("b.code").alias("code"), F.col("b.k").alias("k"), F.col("b.close").alias("close")).agg(
+        F.coalesce(F.product(F.when(before, F.col("e.ratio"))), F.lit(1.0)).alias("_div"),
+        F.coalesce(F.product(F.when(after, F.col("e.ratio"))), F.lit(1.0)).alias("_mul"),
+    ).select("code", "k", (F.col("close").cast("double") / F.col("_div") * F.col("_mul")).alias("adj_close"))
 
     in_period = ev.where(F.col("ratio").isNotNull() & (F.col("ex_local") >= wall(period_start))
                          & (F.col("ex_local") <= wall(last_week + " 00:00:00")))
@@ -221,30 +219,55 @@ def weekly_marks(securities: DataFrame, splits: DataFrame, prices: DataFrame, fi
 
 
 def weekly_trend(holdings: DataFrame, securities: DataFrame, splits: DataFrame, prices: DataFrame,
-                 first_week: str, last_week: str, window_days: int = 5, zone: str = MARKET_ZONE) -> DataFrame:
-    """Weekly portfolio value, P&L, week-on-week change and four-week moving average."""
-    weeks = fridays(first_week, last_week)
-    marks = weekly_marks(securities, splits, prices, first_week, last_week, window_days, zone=zone).drop("week")
+                 first_week: str, last_week: str, window_days: int = 5, zone: str = MARKET_ZONE,
+                 marks_rows: int | None = None) -> DataFrame:
+    """Weekly portfolio value, P&L, week-on-week change and four-week moving average.
+
+    The week dimension is small and fixed, so it is pivoted: each code gets
+    one row holding its value multiplier (split factor times restated close)
+    for every week, each position meets that row once, and one grouped
+    aggregate per portfolio sums all weeks side by side. Positions are never
+    multiplied by the number of weeks, and change and moving average are
+    plain column arithmetic on the aggregated row, so no window or sort is
+    needed. The weekly rows are unpivoted at the end.
+    """
+    n = len(fridays(first_week, last_week))
+    marks = weekly_marks(securities, splits, prices, first_week, last_week, window_days, zone=zone)
+    priceable = ~F.coalesce(F.col("has_anomaly"), F.lit(False)) & F.col("adj_close").isNotNull() & (F.col("adj_close") != 0)
+    mult = F.when(priceable, F.coalesce("factor", F.lit(1.0)) * F.col("adj_close"))
+    wide = marks.select("code", "k", mult.alias("mult")).groupBy("code").pivot("k", list(range(n))).agg(F.first("mult"))
+    wide = wide.select("code", *[F.col(f"`{k}`").alias(f"m{k}") for k in range(n)])
     pos = positions(holdings).select("portfolio_id", "code", "quantity", "base_value")
-    expanded = pos.select("*", F.explode(F.sequence(F.lit(0), F.lit(len(weeks) - 1))).alias("k"))
-    j = lookup_join(expanded, marks, ["code", "k"], "left", salt_by=["portfolio_id"])
-    status = status_of(F.col("has_anomaly"), F.col("quantity"), F.col("adj_close"))
-    is_valued = status == VALUED
-    value = F.col("quantity").cast("double") * F.coalesce("factor", F.lit(1.0)) * F.col("adj_close")
-    agg = j.groupBy("portfolio_id", "k").agg(
-        F.sum(F.when(is_valued, value)).alias("value"),
-        F.sum(F.when(is_valued, F.col("base_value").cast("double"))).alias("base_value"),
-        F.count_if(~is_valued).alias("n_unvalued"),
-    )
-    w = Window.partitionBy("portfolio_id").orderBy("k")
-    return agg.select(
-        "portfolio_id",
-        week_date(first_week, F.col("k")).alias("week"),
-        "value", "base_value", (F.col("value") - F.col("base_value")).alias("pnl"),
-        (F.col("value") - F.lag("value").over(w)).alias("change"),
-        F.avg("value").over(w.rowsBetween(-3, 0)).alias("ma4"),
-        "n_unvalued",
-    )
+    j = lookup_join(pos, wide, ["code"], "left", salt_by=["portfolio_id"], lookup_rows=marks_rows)
+    q, base = F.col("quantity").cast("double"), F.col("base_value").cast("double")
+    aggs = []
+    for k in range(n):
+        valued = F.col("quantity").isNotNull() & F.col(f"m{k}").isNotNull()
+        aggs += [
+            F.sum(F.when(valued, q * F.col(f"m{k}"))).alias(f"v{k}"),
+            F.sum(F.when(valued, base)).alias(f"b{k}"),
+            F.count_if(~valued).alias(f"u{k}"),
+        ]
+    agg = j.groupBy("portfolio_id").agg(*aggs)
+
+    def ma4(k: int):
+        cols = [F.col(f"v{i}") for i in range(max(0, k - 3), k + 1)]
+        present = sum((c.isNotNull().cast("int") for c in cols), F.lit(0))
+        total = sum((F.coalesce(c, F.lit(0.0)) for c in cols), F.lit(0.0))
+        return F.when(present > 0, total / present)
+
+    weekly = F.array(*[
+        F.struct(
+            F.lit(k).alias("k"), F.col(f"v{k}").alias("value"), F.col(f"b{k}").alias("base_value"),
+            (F.col(f"v{k}") - F.col(f"b{k}")).alias("pnl"),
+            (F.col(f"v{k}") - F.col(f"v{k - 1}") if k > 0 else F.lit(None).cast("double")).alias("change"),
+            ma4(k).alias("ma4"), F.col(f"u{k}").alias("n_unvalued"),
+        )
+        for k in range(n)
+    ])
+    rows = agg.select("portfolio_id", F.inline(weekly))
+    return rows.select("portfolio_id", week_date(first_week, F.col("k")).alias("week"), "value", "base_value",
+                       "pnl", "change", "ma4", "n_unvalued")
 
 
 def weekly_report(trend: DataFrame, concentration: DataFrame, returns: DataFrame, report_week: str) -> DataFrame:

@@ -106,18 +106,19 @@ def restate_to_target(best: DataFrame, splits: DataFrame, window_days: int, targ
         .where(valid_ratio("ratio", lo, hi)).select("code", "ex_local", "ratio")
     )
     t = wall(target)
-    b = best.select("code", "price_ts").where(F.col("price_ts").isNotNull())
-    between = b.join(ev, "code").where(
-        ((F.col("ex_local") > F.col("price_ts")) & (F.col("ex_local") <= t))
-        | ((F.col("ex_local") > t) & (F.col("ex_local") <= F.col("price_ts")))
+    between = (
+        ((F.col("e.ex_local") > F.col("b.price_ts")) & (F.col("e.ex_local") <= t))
+        | ((F.col("e.ex_local") > t) & (F.col("e.ex_local") <= F.col("b.price_ts")))
     )
-    adj = between.groupBy("code").agg(
-        F.coalesce(F.product(F.when(F.col("price_ts") < t, F.col("ratio"))), F.lit(1.0)).alias("_div"),
-        F.coalesce(F.product(F.when(F.col("price_ts") > t, F.col("ratio"))), F.lit(1.0)).alias("_mul"),
+    j = best.alias("b").join(ev.alias("e"), (F.col("b.code") == F.col("e.code")) & between, "left")
+    ratio = F.col("e.ratio")
+    keep = [F.col(f"b.{c}").alias(c) for c in best.columns]
+    grouped = j.groupBy(*keep).agg(
+        F.coalesce(F.product(F.when(F.col("price_ts") < t, ratio)), F.lit(1.0)).alias("_div"),
+        F.coalesce(F.product(F.when(F.col("price_ts") > t, ratio)), F.lit(1.0)).alias("_mul"),
     )
     return (
-        best.join(adj, "code", "left")
-        .withColumn("adj_close", F.col("close").cast("double") / F.coalesce("_div", F.lit(1.0)) * F.coalesce("_mul", F.lit(1.0)))
+        grouped.withColumn("adj_close", F.col("close").cast("double") / F.col("_div") * F.col("_mul"))
         .drop("_div", "_mul")
     )
 
