@@ -173,7 +173,8 @@ def weekly_marks(securities: DataFrame, splits: DataFrame, prices: DataFrame, fi
     step = 7 * DAY_MICROS
     first_ts = wall(first_week + " 00:00:00")
 
-    bars = price_history(prices, plus_days(first_week, -window_days), plus_days(last_week, window_days + 1), zone)
+    bars = price_history(prices, plus_days(first_week, -window_days), plus_days(last_week, window_days + 1), zone,
+                         ["close"])
     off = micros_between(F.col("bar_ts"), first_ts)
     k_lo = F.greatest(F.lit(0), F.ceil((off - window_days * DAY_MICROS) / step).cast("int"))
     k_hi = F.least(F.lit(n - 1), F.floor((off + window_days * DAY_MICROS) / step).cast("int"))

@@ -22,19 +22,25 @@ from kabuledger.operators.splits import split_events, valid_ratio
 BAR_COLUMNS = ["open", "high", "low", "close", "volume"]
 
 
-def _bars(prices: DataFrame, zone: str) -> DataFrame:
-    return prices.select("code", local_time("ts", zone).alias("bar_ts"), *BAR_COLUMNS, "received_at")
+def _needed(columns: list[str]) -> list[str]:
+    return ["close"] + [c for c in columns if c != "close"]
 
 
-def merge_bars_by_ts(prices: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
-    """One bar per ``(code, bar_ts)``: latest delivery, then larger close."""
-    return latest_per_key(_bars(prices, zone), ["code", "bar_ts"], ["received_at", "close"])
+def merge_bars_by_ts(prices: DataFrame, zone: str = MARKET_ZONE, columns: list[str] = BAR_COLUMNS) -> DataFrame:
+    """One bar per ``(code, bar_ts)``: latest delivery, then larger close.
+
+    Only ``columns`` (plus the close that breaks ties) are carried, so the
+    Parquet scan reads nothing else.
+    """
+    rows = prices.select("code", local_time("ts", zone).alias("bar_ts"), *_needed(columns), "received_at")
+    return latest_per_key(rows, ["code", "bar_ts"], ["received_at", "close"])
 
 
-def price_history(prices: DataFrame, start: str, end: str, zone: str = MARKET_ZONE) -> DataFrame:
+def price_history(prices: DataFrame, start: str, end: str, zone: str = MARKET_ZONE,
+                  columns: list[str] = BAR_COLUMNS) -> DataFrame:
     """Merged bars with market date in ``[start, end)``; the bounds reach the scan."""
     scoped = prices.where(instant_range("ts", start, end, zone))
-    return merge_bars_by_ts(scoped, zone).select("code", "bar_ts", *BAR_COLUMNS)
+    return merge_bars_by_ts(scoped, zone, columns).select("code", "bar_ts", *columns)
 
 
 def price_bar_merge(prices: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
@@ -62,9 +68,9 @@ def price_bar_merge(prices: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
     )
 
 
-def merged_daily_bars(prices: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
+def merged_daily_bars(prices: DataFrame, zone: str = MARKET_ZONE, columns: list[str] = BAR_COLUMNS) -> DataFrame:
     """Current bar per ``(code, bar_date)`` without the bookkeeping columns."""
-    rows = prices.select("code", local_date("ts", zone).alias("bar_date"), *BAR_COLUMNS, "received_at")
+    rows = prices.select("code", local_date("ts", zone).alias("bar_date"), *_needed(columns), "received_at")
     return latest_per_key(rows, ["code", "bar_date"], ["received_at", "close"])
 
 
@@ -75,7 +81,7 @@ def nearest_bars(prices: DataFrame, lookup: CloseLookup = CloseLookup(), zone: s
     wins, the earlier bar on a tie; the close is not looked at, so it may
     be null or zero.
     """
-    bars = price_history(prices, lookup.scan_start, lookup.scan_end, zone)
+    bars = price_history(prices, lookup.scan_start, lookup.scan_end, zone, ["close"])
     target = wall(lookup.target)
     dist = F.abs(micros_between(F.col("bar_ts"), target))
     cand = bars.select("code", "bar_ts", "close", dist.alias("dist")).where(F.col("dist") <= lookup.window_days * DAY_MICROS)
@@ -132,7 +138,7 @@ def adjusted_close(prices: DataFrame, splits: DataFrame, as_of: str, lo: float =
     all later events' ratios; each bar falls in at most one interval, found
     by an equi-join on code plus a range condition.
     """
-    bars = merge_bars_by_ts(prices, zone).select("code", "bar_ts", "close")
+    bars = merge_bars_by_ts(prices, zone, ["close"]).select("code", "bar_ts", "close")
     ev = split_events(splits, zone).where(valid_ratio("ratio", lo, hi) & (F.col("ex_local") <= wall(as_of)))
     w = Window.partitionBy("code").orderBy("ex_local", "ratio")
     intervals = ev.select(
@@ -206,7 +212,10 @@ def price_quality_flags(prices: DataFrame, zone: str = MARKET_ZONE) -> DataFrame
 
 def usable_bars(prices: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
     """Merged daily bars with a non-null, non-zero close."""
-    return merged_daily_bars(prices, zone).where(F.col("close").isNotNull() & (F.col("close") != 0)).select("code", "bar_date", "close")
+    return (
+        merged_daily_bars(prices, zone, ["close"])
+        .where(F.col("close").isNotNull() & (F.col("close") != 0)).select("code", "bar_date", "close")
+    )
 
 
 def unrecorded_split_check(prices: DataFrame, splits: DataFrame, jump: float = 1.5,
