@@ -60,8 +60,7 @@ def valuation_from_saved_report(spark: SparkSession, root: str) -> DataFrame:
 def write_split_reports(spark: SparkSession, root: str, out: str) -> DataFrame:
     """One TSV per watch list (rows in list order) and the run counts per list."""
     rep = _split_report(Tables(spark, root)).cache()
-    export_tsv(rep.select("list_id", "ord", *REPORT_COLUMNS), out,
-               ("ord",) + C.SPLIT_REPORT_HEADERS, order_by=["ord"], partition_by=["list_id"])
+    export_tsv(rep, out, C.SPLIT_REPORT_HEADERS, order_by=["ord"], partition_by=["list_id"], columns=REPORT_COLUMNS)
     return R.run_summary(rep)
 
 
@@ -84,14 +83,17 @@ def write_valuation_sheets(spark: SparkSession, root: str, out: str) -> None:
             F.coalesce("note", F.lit("")).alias("note"),
         )
     )
-    export_tsv(sheet, out, C.VALUATION_HEADERS, order_by=["code"], partition_by=["portfolio_id"])
+    export_tsv(sheet, out, C.VALUATION_HEADERS, order_by=["code"], partition_by=["portfolio_id"],
+               columns=["code", "name", "quantity", "base_value", "history", "quantity_text", "value_text",
+                        "pnl_text", "pct_text", "note"])
 
 
 def write_dividend_screens(spark: SparkSession, root: str, out: str) -> None:
     """One dividend-screen TSV per watch list, rows in list order."""
     t = Tables(spark, root)
     screen = SC.dividend_screen(t.watchlist, t.fundamentals, t.benefit_pages)
-    export_tsv(screen, out, None, order_by=["ord"], partition_by=["list_id"])
+    export_tsv(screen, out, None, order_by=["ord"], partition_by=["list_id"],
+               columns=[c for c in screen.columns if c not in ("list_id", "ord")])
 
 
 def write_weekly_charts(spark: SparkSession, root: str, out: str) -> None:
@@ -110,3 +112,26 @@ def write_quarantine(spark: SparkSession, root: str, out: str) -> None:
     Q.holdings_validation(t.holdings, t.securities).write.mode("overwrite").parquet(f"{out}/holdings_rejected")
     Q.accepted_holdings(t.holdings, t.securities).write.mode("overwrite").parquet(f"{out}/holdings_accepted")
     PR.price_quality_flags(t.prices).write.mode("overwrite").parquet(f"{out}/bars_flagged")
+
+
+def merge_current_fundamentals(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Upsert the landed snapshots into the current fundamentals table keyed by code."""
+    from kabuledger.streaming.streams import read_table
+    from kabuledger.streaming.upsert import merge_latest
+
+    cols = ["code", "fetched_at", "received_at", "price", "dps", "market_cap", "per", "pbr", "roe",
+            "yield_pct", "equity_ratio", "operating_margin"]
+    merge_latest(Tables(spark, root).fundamentals.select(*cols), table, ["code"], ["fetched_at", "received_at", "price"])
+    return read_table(spark, table)
+
+
+def merge_current_bars(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Upsert the landed bars into the current bar table keyed by code and market date."""
+    from kabuledger.functions.timecols import local_date
+    from kabuledger.streaming.streams import read_table
+    from kabuledger.streaming.upsert import merge_latest
+
+    bars = Tables(spark, root).prices.select(
+        "code", local_date("ts").alias("bar_date"), "open", "high", "low", "close", "volume", "received_at")
+    merge_latest(bars, table, ["code", "bar_date"], ["received_at", "close"])
+    return read_table(spark, table)

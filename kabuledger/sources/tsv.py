@@ -24,16 +24,17 @@ BOM = "﻿"
 
 def export_tsv(df: DataFrame, folder: str, headers: Sequence[str] | None = None, *,
                order_by: Sequence[str] | None = None, single_file: bool = False,
-               partition_by: Sequence[str] | None = None) -> None:
+               partition_by: Sequence[str] | None = None, columns: Sequence[str] | None = None) -> None:
     """Write ``df`` as TSV into ``folder``, replacing its earlier content.
 
-    ``headers`` renames the columns for the header line. ``order_by`` sorts
-    rows within each file; ``single_file`` writes one file (for a report a
-    person opens). ``partition_by`` writes one sub-folder per value, for
-    example one file per watch list when combined with ``order_by``.
+    ``columns`` picks the written columns (default: all but ``partition_by``)
+    and ``headers`` renames them for the header line. ``order_by`` sorts rows
+    within each file and may use columns that are not written; ``single_file``
+    writes one file (for a report a person opens). ``partition_by`` writes
+    one sub-folder per value, for example one file per watch list.
     """
     out = df
-    data_cols = [c for c in df.columns if not partition_by or c not in partition_by]
+    data_cols = list(columns) if columns else [c for c in df.columns if not partition_by or c not in partition_by]
     names = list(headers) if headers else data_cols
     if len(names) != len(data_cols):
         raise ValueError("headers must name every exported column")
