@@ -100,3 +100,20 @@ def watchlist_cleanup(spark: SparkSession, root: str) -> DataFrame:
     """Watch-list rows that needed cleaning or are unusable."""
     t = Tables(spark, root)
     return Q.watchlist_cleanup(t.watchlist, t.securities)
+
+
+def position_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Each valued position's weight in its portfolio."""
+    return A.position_weights(_valuation(Tables(spark, root)))
+
+
+def security_weekly_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly split-consistent returns of every security over the trend weeks."""
+    t = Tables(spark, root)
+    return A.security_weekly_returns(t.securities, t.splits, t.prices, C.TREND_FIRST_WEEK, C.TREND_LAST_WEEK)
+
+
+def data_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Which inputs each security has before a report run."""
+    t = Tables(spark, root)
+    return Q.data_coverage(t.securities, t.splits, t.prices, t.fundamentals, t.benefit_pages, t.fetch_errors)

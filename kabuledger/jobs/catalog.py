@@ -80,6 +80,9 @@ JOBS = {
     "split_report_export": exports.split_report_export,
     "parse_split_history": exports.parse_split_history,
     "valuation_from_saved_report": exports.valuation_from_saved_report,
+    "position_weights": analytics.position_weights,
+    "security_weekly_returns": analytics.security_weekly_returns,
+    "data_coverage": analytics.data_coverage,
 }
 
 CHECKED_SQL = {
@@ -148,4 +151,7 @@ CHECKED_SQL = {
     "split_report_export": market_sql.SPLIT_REPORT_EXPORT_SQL,
     "parse_split_history": market_sql.PARSE_SPLIT_HISTORY_SQL,
     "valuation_from_saved_report": market_sql.VALUATION_FROM_SAVED_REPORT_SQL,
+    "position_weights": analytics_sql.POSITION_WEIGHTS_SQL,
+    "security_weekly_returns": analytics_sql.SECURITY_WEEKLY_RETURNS_SQL,
+    "data_coverage": analytics_sql.DATA_COVERAGE_SQL,
 }

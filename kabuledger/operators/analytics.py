@@ -282,3 +282,38 @@ def weekly_report(trend: DataFrame, concentration: DataFrame, returns: DataFrame
         F.when(F.col("base_value") != 0, 100.0 * F.col("pnl") / F.col("base_value")).alias("pnl_pct"),
         "change", "ma4", "top_sector", "hhi", "market_contribution",
     )
+
+
+def position_weights(valuation: DataFrame) -> DataFrame:
+    """Each valued position's share of its portfolio's valued total, for the diversification review.
+
+    Portfolio totals are a grouped aggregate joined back with ``lookup_join``
+    (broadcast when the number of portfolios allows, else salted by code),
+    so a portfolio with very many positions is not gathered into one task.
+    """
+    v = valued(valuation).select("portfolio_id", "code", "value")
+    totals = v.groupBy("portfolio_id").agg(F.sum("value").alias("_total"))
+    j = lookup_join(v, totals, ["portfolio_id"], "left", salt_by=["code"])
+    return j.select("portfolio_id", "code", "value",
+                    F.when(F.col("_total") != 0, F.col("value") / F.col("_total")).alias("weight"))
+
+
+def security_weekly_returns(securities: DataFrame, splits: DataFrame, prices: DataFrame, first_week: str,
+                            last_week: str, window_days: int = 5, zone: str = MARKET_ZONE) -> DataFrame:
+    """Per security and Friday: restated close, value of one originally held share, and weekly return.
+
+    ``share_value`` is the split factor to date times the close restated to
+    the week, i.e. what one share held since the period start is worth, so
+    consecutive weeks compare across splits. Each security has one row per
+    week, so the ordering window per security stays small.
+    """
+    marks = weekly_marks(securities, splits, prices, first_week, last_week, window_days, zone=zone)
+    priceable = ~F.coalesce(F.col("has_anomaly"), F.lit(False)) & F.col("adj_close").isNotNull() & (F.col("adj_close") != 0)
+    rows = marks.where(F.col("adj_close").isNotNull()).select(
+        "code", "k", "week", "adj_close",
+        F.when(priceable, F.coalesce("factor", F.lit(1.0)) * F.col("adj_close")).alias("share_value"),
+    )
+    w = Window.partitionBy("code").orderBy("k")
+    prev_k, prev_v = F.lag("k").over(w), F.lag("share_value").over(w)
+    ret = F.when((prev_k == F.col("k") - 1) & (prev_v != 0), F.col("share_value") / prev_v - 1)
+    return rows.select("code", "week", F.col("adj_close").alias("close"), "share_value", ret.alias("weekly_return"))

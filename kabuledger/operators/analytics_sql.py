@@ -216,3 +216,44 @@ SELECT t.portfolio_id, t.value, t.pnl, CASE WHEN t.base_value <> 0 THEN 100.0 *
 FROM trend t LEFT JOIN conc c ON c.portfolio_id = t.portfolio_id LEFT JOIN mc m ON m.portfolio_id = t.portfolio_id
 WHERE t.week = DATE '2026-06-19'
 """
+
+POSITION_WEIGHTS_SQL = f"""
+WITH hv AS ({HOLD_VALUATION_SQL})
+SELECT portfolio_id, code, value,
+       CASE WHEN sum(value) OVER (PARTITION BY portfolio_id) <> 0
+            THEN value / sum(value) OVER (PARTITION BY portfolio_id) END AS weight
+FROM hv WHERE status = 'valued'
+"""
+
+SECURITY_WEEKLY_RETURNS_SQL = f"""
+WITH {_WEEKLY},
+r AS (
+  SELECT code, k, adj_close,
+         CASE WHEN NOT has_anomaly AND adj_close <> 0 THEN factor * adj_close END AS share_value
+  FROM wmarks WHERE adj_close IS NOT NULL
+),
+l AS (
+  SELECT *, lag(k) OVER (PARTITION BY code ORDER BY k) AS pk, lag(share_value) OVER (PARTITION BY code ORDER BY k) AS pv
+  FROM r
+)
+SELECT code, CAST(DATE '2026-01-02' + INTERVAL (7 * k) DAY AS DATE) AS week, adj_close AS close, share_value,
+       CASE WHEN pk = k - 1 AND pv <> 0 THEN share_value / pv - 1 END AS weekly_return
+FROM l
+"""
+
+DATA_COVERAGE_SQL = """
+WITH bars AS (
+  SELECT DISTINCT code FROM prices
+  WHERE timezone('Asia/Tokyo', ts) >= TIMESTAMP '2026-06-15 00:00:00'
+    AND timezone('Asia/Tokyo', ts) < TIMESTAMP '2026-06-21 00:00:00'
+    AND abs(epoch_us(timezone('Asia/Tokyo', ts)) - epoch_us(TIMESTAMP '2026-06-19 00:00:00')) <= 432000000000
+),
+sp AS (SELECT code, count(*) AS n FROM (SELECT DISTINCT code, ex_ts, ratio FROM splits) GROUP BY code),
+fu AS (SELECT code, max(fetched_at) AS latest_snapshot FROM fundamentals GROUP BY code),
+pg AS (SELECT code, count(*) AS n FROM benefit_pages WHERE status = 200 GROUP BY code),
+er AS (SELECT code, count(*) AS n FROM fetch_errors GROUP BY code)
+SELECT s.code, b.code IS NOT NULL AS has_target_bar, coalesce(sp.n, 0) AS n_split_events, fu.latest_snapshot,
+       coalesce(pg.n, 0) AS n_good_pages, coalesce(er.n, 0) AS n_fetch_errors
+FROM securities s LEFT JOIN bars b ON b.code = s.code LEFT JOIN sp ON sp.code = s.code
+     LEFT JOIN fu ON fu.code = s.code LEFT JOIN pg ON pg.code = s.code LEFT JOIN er ON er.code = s.code
+"""

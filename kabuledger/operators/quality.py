@@ -70,3 +70,31 @@ def watchlist_cleanup(watchlist: DataFrame, securities: DataFrame) -> DataFrame:
         .when(F.col("clean_code") != F.col("code"), "reformatted")
     )
     return j.select("list_id", "ord", "code", "clean_code", issue.alias("issue")).where(F.col("issue").isNotNull())
+
+
+def data_coverage(securities: DataFrame, splits: DataFrame, prices: DataFrame, fundamentals: DataFrame,
+                  benefit_pages: DataFrame, fetch_errors: DataFrame) -> DataFrame:
+    """Per security: which inputs the reports can use, before a run.
+
+    Every count is a grouped aggregate per code joined to the securities, so
+    the check scans each table once.
+    """
+    from kabuledger.operators.prices import nearest_bars
+
+    near = nearest_bars(prices).select("code", F.lit(True).alias("has_target_bar"))
+    n_splits = splits.select("code", "ex_ts", "ratio").dropDuplicates().groupBy("code").agg(F.count("*").alias("n_split_events"))
+    fund = fundamentals.groupBy("code").agg(F.max("fetched_at").alias("latest_snapshot"))
+    pages = benefit_pages.where(F.col("status") == 200).groupBy("code").agg(F.count("*").alias("n_good_pages"))
+    errs = fetch_errors.groupBy("code").agg(F.count("*").alias("n_fetch_errors"))
+    j = (
+        securities.select("code").join(near, "code", "left").join(n_splits, "code", "left")
+        .join(fund, "code", "left").join(pages, "code", "left").join(errs, "code", "left")
+    )
+    return j.select(
+        "code",
+        F.coalesce("has_target_bar", F.lit(False)).alias("has_target_bar"),
+        F.coalesce("n_split_events", F.lit(0)).alias("n_split_events"),
+        "latest_snapshot",
+        F.coalesce("n_good_pages", F.lit(0)).alias("n_good_pages"),
+        F.coalesce("n_fetch_errors", F.lit(0)).alias("n_fetch_errors"),
+    )
