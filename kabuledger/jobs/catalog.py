@@ -154,4 +154,5 @@ CHECKED_SQL = {
     "position_weights": analytics_sql.POSITION_WEIGHTS_SQL,
     "security_weekly_returns": analytics_sql.SECURITY_WEEKLY_RETURNS_SQL,
     "data_coverage": analytics_sql.DATA_COVERAGE_SQL,
+    "benefit_qualification": screening_sql.BENEFIT_QUALIFICATION_SQL,
 }

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kabuledger.functions.text import clean_code, strip_all_space
+from kabuledger.plans.joins import lookup_join
 
 HOLDING_COLUMNS = ["portfolio_id", "account", "code", "name", "quantity", "base_value"]
 
@@ -18,7 +19,7 @@ def holdings_validation(holdings: DataFrame, securities: DataFrame) -> DataFrame
     """Distinct holdings rows with at least one issue, their copy count and sorted issues."""
     rows = holdings.groupBy(*HOLDING_COLUMNS).agg(F.count("*").alias("copies"))
     known = securities.select("code", F.lit(True).alias("_known"))
-    j = rows.join(known, "code", "left")
+    j = lookup_join(rows, known, ["code"], "left", salt_by=["portfolio_id"])
     checks = [
         ("unknown_code", F.col("_known").isNull()),
         ("null_quantity", F.col("quantity").isNull()),

@@ -89,19 +89,20 @@ def dividend_report(securities: DataFrame, fundamentals: DataFrame, benefit_page
 def rankings(report: DataFrame, k: int = 50) -> DataFrame:
     """Top-``k`` of the dividend, benefit and overall rankings; code breaks ties.
 
-    Each ranking keeps its ``k`` best rows per partition before the global
-    window, so the final window only sees ``k`` rows per partition.
+    Each report row is read once and emits one candidate per ranking it is
+    eligible for. ``row_number() <= k`` lets Spark keep only ``k`` rows per
+    ranking in each partition before the shuffle, so the final window sees
+    at most ``k`` rows per partition.
     """
     cost = F.col("price").cast("double") * F.col("min_shares").cast("double")
-    parts = [
-        report.where("dividend_ok").select(F.lit("dividend").alias("ranking"), "code", F.col("yield_pct").alias("metric"),
-                                           (-F.col("yield_pct")).alias("_key")),
-        report.where("overall_ok").select(F.lit("overall").alias("ranking"), "code", F.col("yield_pct").alias("metric"),
-                                          (-F.col("yield_pct")).alias("_key")),
-        report.where("benefit_ok").select(F.lit("benefit").alias("ranking"), "code", cost.alias("metric"),
-                                          cost.alias("_key")),
-    ]
-    cand = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    y = F.col("yield_pct")
+    entries = F.array(
+        F.when(F.col("dividend_ok"), F.struct(F.lit("dividend").alias("ranking"), y.alias("metric"), (-y).alias("_key"))),
+        F.when(F.col("overall_ok"), F.struct(F.lit("overall").alias("ranking"), y.alias("metric"), (-y).alias("_key"))),
+        F.when(F.col("benefit_ok"), F.struct(F.lit("benefit").alias("ranking"), cost.alias("metric"), cost.alias("_key"))),
+    )
+    cand = report.select("code", F.explode(entries).alias("e")).where(F.col("e").isNotNull()).select(
+        "code", "e.ranking", "e.metric", "e._key")
     w = Window.partitionBy("ranking").orderBy(F.col("_key").asc_nulls_last(), F.col("code"))
     return (
         cand.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)

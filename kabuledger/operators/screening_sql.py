@@ -201,3 +201,28 @@ SELECT u.list_id, u.ord, u.code, r.price, r.dps, r.yield_pct, r.per, r.pbr, r.ma
        r.benefit_text, r.min_shares, r.yield_flag, r.dividend_ok, r.benefit_ok, r.overall_ok, r.publication
 FROM uni u JOIN rep r ON r.code = u.code
 """
+
+BENEFIT_QUALIFICATION_SQL = f"""
+WITH {_BEN},
+ev AS (
+  SELECT DISTINCT code, timezone('Asia/Tokyo', ex_ts) AS ex_local, ratio FROM splits WHERE ratio IS NOT NULL
+),
+fac AS (
+  SELECT code, product(ratio) FILTER (WHERE NOT isnan(ratio) AND ratio >= 0.001 AND ratio <= 1000) AS factor
+  FROM ev WHERE ex_local BETWEEN TIMESTAMP '2014-12-31 00:00:00' AND TIMESTAMP '2026-06-19 00:00:00'
+  GROUP BY code
+),
+pos AS (
+  SELECT portfolio_id, code, sum(quantity) AS quantity
+  FROM (SELECT DISTINCT portfolio_id, account, code, name, quantity, base_value FROM holdings)
+  GROUP BY portfolio_id, code
+),
+adj AS (
+  SELECT p.portfolio_id, p.code, p.quantity::DOUBLE * coalesce(f.factor, 1.0) AS adj_quantity
+  FROM pos p LEFT JOIN fac f ON f.code = p.code WHERE p.quantity IS NOT NULL
+)
+SELECT a.portfolio_id, a.code, a.adj_quantity, b.min_shares,
+       CASE WHEN b.min_shares IS NOT NULL THEN a.adj_quantity >= b.min_shares END AS qualifies,
+       CASE WHEN b.min_shares IS NOT NULL THEN greatest(b.min_shares - a.adj_quantity, 0.0) END AS shares_short
+FROM adj a JOIN ben b ON b.code = a.code AND b.has_benefit
+"""
