@@ -237,36 +237,33 @@ def weekly_trend(holdings: DataFrame, securities: DataFrame, splits: DataFrame,
     priceable = ~F.coalesce(F.col("has_anomaly"), F.lit(False)) & F.col("adj_close").isNotNull() & (F.col("adj_close") != 0)
     mult = F.when(priceable, F.coalesce("factor", F.lit(1.0)) * F.col("adj_close"))
     wide = marks.select("code", "k", mult.alias("mult")).groupBy("code").pivot("k", list(range(n))).agg(F.first("mult"))
-    wide = wide.select("code", *[F.col(f"`{k}`").alias(f"m{k}") for k in range(n)])
+    wide = wide.selectExpr("code", *[f"`{k}` AS m{k}" for k in range(n)])
     pos = positions(holdings).select("portfolio_id", "code", "quantity", "base_value")
     j = lookup_join(pos, wide, ["code"], "left", salt_by=["portfolio_id"], lookup_rows=marks_rows)
-    q, base = F.col("quantity").cast("double"), F.col("base_value").cast("double")
+    # One sum per week for value and base, one count of unvalued positions; written as
+    # SQL expressions so the wide aggregate is built in a few calls.
     aggs = []
     for k in range(n):
-        valued = F.col("quantity").isNotNull() & F.col(f"m{k}").isNotNull()
+        valued = f"quantity IS NOT NULL AND m{k} IS NOT NULL"
         aggs += [
-            F.sum(F.when(valued, q * F.col(f"m{k}"))).alias(f"v{k}"),
-            F.sum(F.when(valued, base)).alias(f"b{k}"),
-            F.count_if(~valued).alias(f"u{k}"),
+            F.expr(f"sum(CASE WHEN {valued} THEN CAST(quantity AS DOUBLE) * m{k} END) AS v{k}"),
+            F.expr(f"sum(CASE WHEN {valued} THEN CAST(base_value AS DOUBLE) END) AS b{k}"),
+            F.expr(f"count_if(NOT ({valued})) AS u{k}"),
         ]
     agg = j.groupBy("portfolio_id").agg(*aggs)
 
-    def ma4(k: int):
-        cols = [F.col(f"v{i}") for i in range(max(0, k - 3), k + 1)]
-        present = sum((c.isNotNull().cast("int") for c in cols), F.lit(0))
-        total = sum((F.coalesce(c, F.lit(0.0)) for c in cols), F.lit(0.0))
-        return F.when(present > 0, total / present)
-
-    weekly = F.array(*[
-        F.struct(
-            F.lit(k).alias("k"), F.col(f"v{k}").alias("value"), F.col(f"b{k}").alias("base_value"),
-            (F.col(f"v{k}") - F.col(f"b{k}")).alias("pnl"),
-            (F.col(f"v{k}") - F.col(f"v{k - 1}") if k > 0 else F.lit(None).cast("double")).alias("change"),
-            ma4(k).alias("ma4"), F.col(f"u{k}").alias("n_unvalued"),
-        )
+    def ma4(k: int) -> str:
+        ks = range(max(0, k - 3), k + 1)
+        present = " + ".join(f"CAST(v{i} IS NOT NULL AS INT)" for i in ks)
+        total = " + ".join(f"coalesce(v{i}, 0D)" for i in ks)
+        return f"({total}) / nullif({present}, 0)"
+
+    weeks = ", ".join(
+        f"named_struct('k', {k}, 'value', v{k}, 'base_value', b{k}, 'pnl', v{k} - b{k}, "
+        f"'change', {f'v{k} - v{k - 1}' if k > 0 else 'CAST(NULL AS DOUBLE)'}, 'ma4', {ma4(k)}, 'n_unvalued', u{k})"
         for k in range(n)
-    ])
-    rows = agg.select("portfolio_id", F.inline(weekly))
+    )
+    rows = agg.selectExpr("portfolio_id", f"inline(array({weeks}))")
     return rows.select("portfolio_id", week_date(first_week, F.col("k")).alias("week"), "value", "base_value",
                        "pnl", "change", "ma4", "n_unvalued")
 
