@@ -60,11 +60,8 @@ def resume_market_split_report(spark: SparkSession, root: str, store: str, batch
                                max_batches: int | None = None) -> int:
     """Continue the market-wide split report in ``store``; failed rows are retried."""
     t = Tables(spark, root)
-    codes = t.securities.select("code")
-    prev = _committed(spark, store)
-    if prev is not None:
-        finished = prev.where(~F.col("name").startswith(FETCH_FAILED)).select("code").distinct()
-        codes = codes.join(finished, "code", "left_anti")
+    codes = R.pending_keys(t.securities.select("code"), _committed(spark, store), ["code"],
+                           ~F.col("name").startswith(FETCH_FAILED))
 
     def compute(part: DataFrame) -> DataFrame:
         return R.code_report(part, t.securities, t.splits, t.prices, t.fetch_errors).select(*REPORT_COLUMNS)
@@ -85,10 +82,7 @@ def resume_dividend_screen(spark: SparkSession, root: str, store: str, batches:
                            max_batches: int | None = None) -> int:
     """Continue the dividend screen in ``store``; entries with a written row are skipped."""
     t = Tables(spark, root)
-    uni = R.watchlist_universe(t.watchlist)
-    prev = _committed(spark, store)
-    if prev is not None:
-        uni = uni.join(prev.select("list_id", "code").distinct(), ["list_id", "code"], "left_anti")
+    uni = R.pending_keys(R.watchlist_universe(t.watchlist), _committed(spark, store), ["list_id", "code"])
 
     def compute(part: DataFrame) -> DataFrame:
         rows = SC.screen_rows(part.select("code").distinct(), t.fundamentals, t.benefit_pages)

@@ -13,7 +13,7 @@ end, so a code that sits on many lists is computed once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kabuledger.config import FETCH_FAILED, MARKET_ZONE, MISSING, NO_SPLITS, SYMBOL_SUFFIX, UNKNOWN_NAME, CloseLookup, Period
@@ -158,3 +158,23 @@ def close_texts(securities: DataFrame, prices: DataFrame, lookup: CloseLookup =
     """Per security: the nearest close and its report text."""
     best = nearest_bars(prices, lookup, zone).select("code", "close")
     return securities.select("code").join(best, "code", "left").select("code", "close", close_text("close").alias("close_text"))
+
+
+def pending_keys(universe: DataFrame, previous: DataFrame | None, keys: list[str],
+                 finished: Column | None = None) -> DataFrame:
+    """Keys of ``universe`` without a finished row in ``previous`` (all keys when there is none)."""
+    if previous is None:
+        return universe
+    done = previous if finished is None else previous.where(finished)
+    return universe.join(done.select(*keys).distinct(), keys, "left_anti")
+
+
+def resume_pending(previous: DataFrame, fresh: DataFrame, keys: list[str], finished: Column | None = None) -> DataFrame:
+    """Finished rows of an earlier run, and fresh rows for every other key.
+
+    A restart computes ``fresh`` only for :func:`pending_keys`; combining the
+    two gives the same rows as an uninterrupted run, one per key.
+    """
+    done = previous if finished is None else previous.where(finished)
+    new = fresh.join(done.select(*keys).distinct(), keys, "left_anti")
+    return done.unionByName(new)

@@ -150,3 +150,16 @@ def test_repeated_holdings_rows_count_once(spark):
     holdings = table(spark, "holdings", [holding(1, "1000A", 10, 500)] * 3 + [holding(1, "1000A", 5, 100, account="NISA")])
     pos = V.positions(holdings).first()
     assert float(pos.quantity) == 15.0 and float(pos.base_value) == 600.0
+
+
+def test_resume_keeps_finished_rows_and_retries_the_rest(spark):
+    from kabuledger.operators.reports import pending_keys, resume_pending
+
+    universe = spark.createDataFrame([("A",), ("B",), ("C",)], "code string")
+    previous = spark.createDataFrame([("A", "ok-1"), ("B", "failed")], "code string, name string")
+    finished = F.col("name") != "failed"
+    todo = sorted(r.code for r in pending_keys(universe, previous, ["code"], finished).collect())
+    assert todo == ["B", "C"]
+    fresh = spark.createDataFrame([("B", "ok-2"), ("C", "ok-2")], "code string, name string")
+    got = sorted(tuple(r) for r in resume_pending(previous, fresh, ["code"], finished).collect())
+    assert got == [("A", "ok-1"), ("B", "ok-2"), ("C", "ok-2")]
