@@ -15,7 +15,12 @@ def main(argv: list[str]) -> int:
     if len(argv) == 4 and argv[0] == "run" and argv[1] in JOBS:
         from pyspark.sql import SparkSession
 
-        spark = SparkSession.builder.appName(f"kabuledger-{argv[1]}").getOrCreate()
+        from kabuledger.plans.session import RECOMMENDED_CONF
+
+        builder = SparkSession.builder.appName(f"kabuledger-{argv[1]}")
+        for key, value in RECOMMENDED_CONF.items():
+            builder = builder.config(key, value)
+        spark = builder.getOrCreate()
         JOBS[argv[1]](spark, argv[2]).write.mode("overwrite").parquet(argv[3])
         return 0
     print(__doc__, file=sys.stderr)

@@ -23,10 +23,5 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return df.groupBy(*keys).agg(F.max(packed).alias("_w")).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in rest])
 
 
-def null_safe_distinct(df: DataFrame) -> DataFrame:
-    """Exact repeated rows once (nulls compare equal)."""
-    return df.dropDuplicates()
-
-
 def coalesce_false(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))

@@ -13,7 +13,7 @@ end, so a code that sits on many lists is computed once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kabuledger.config import FETCH_FAILED, MARKET_ZONE, MISSING, NO_SPLITS, SYMBOL_SUFFIX, UNKNOWN_NAME, CloseLookup, Period
@@ -21,6 +21,7 @@ from kabuledger.functions.text import clean_code, close_text, resolve_name
 from kabuledger.operators.common import coalesce_false
 from kabuledger.operators.prices import nearest_bars
 from kabuledger.operators.splits import error_flags, histories_by_code, split_events, splits_in_range
+from kabuledger.plans.ordering import dense_positions
 
 
 def watchlist_universe(watchlist: DataFrame) -> DataFrame:
@@ -137,15 +138,12 @@ def run_summary(report: DataFrame) -> DataFrame:
 def input_order(watchlist: DataFrame) -> DataFrame:
     """Each list's codes in list order with a dense 1-based position, sorted for output.
 
-    The position is a window per list; a watch list is typed by hand, so a
-    list is small.
+    Positions are computed over range-partitioned chunks of each list, so a
+    very long list is numbered by many tasks.
     """
     uni = watchlist_universe(watchlist)
-    w = Window.partitionBy("list_id").orderBy("ord", "code")
-    return (
-        uni.select("list_id", "code", "ord", F.row_number().over(w).cast("int").alias("position"))
-        .orderBy("list_id", "position")
-    )
+    return dense_positions(uni, "list_id", ["ord", "code"]).select("list_id", "code", "ord", "position").orderBy(
+        "list_id", "position")
 
 
 def exchange_symbol(securities: DataFrame, suffix: str = SYMBOL_SUFFIX) -> DataFrame:

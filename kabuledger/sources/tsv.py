@@ -28,10 +28,11 @@ def export_tsv(df: DataFrame, folder: str, headers: Sequence[str] | None = None,
     """Write ``df`` as TSV into ``folder``, replacing its earlier content.
 
     ``columns`` picks the written columns (default: all but ``partition_by``)
-    and ``headers`` renames them for the header line. ``order_by`` sorts rows
-    within each file and may use columns that are not written; ``single_file``
-    writes one file (for a report a person opens). ``partition_by`` writes
-    one sub-folder per value, for example one file per watch list.
+    and ``headers`` renames them for the header line. ``order_by`` orders the
+    rows (part files of a folder follow each other in that order) and may use
+    columns that are not written; ``single_file`` writes one file (for a
+    report a person opens). ``partition_by`` writes one sub-folder per value,
+    for example one folder per watch list.
     """
     out = df
     data_cols = list(columns) if columns else [c for c in df.columns if not partition_by or c not in partition_by]
@@ -41,10 +42,12 @@ def export_tsv(df: DataFrame, folder: str, headers: Sequence[str] | None = None,
     if order_by:
         if single_file:
             out = out.coalesce(1).sortWithinPartitions(*order_by)
-        elif partition_by:
-            out = out.repartition(*partition_by).sortWithinPartitions(*partition_by, *order_by)
         else:
-            out = out.sortWithinPartitions(*order_by)
+            # Range partitioning keeps each folder's rows in order across its part
+            # files (part-00000, part-00001, …) while a long list is written by
+            # several tasks.
+            keys = [*(partition_by or []), *order_by]
+            out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
     elif single_file:
         out = out.coalesce(1)
     renamed = [F.col(c).alias((BOM + n) if i == 0 else n) for i, (c, n) in enumerate(zip(data_cols, names))]

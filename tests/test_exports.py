@@ -16,19 +16,18 @@ def _files(folder: Path, suffix: str = ".csv") -> list[Path]:
     return sorted(p for p in folder.rglob(f"*{suffix}") if not p.name.startswith("."))
 
 
-def test_split_reports_one_file_per_list_in_list_order(spark, small_root, tmp_path):
+def test_split_reports_one_folder_per_list_in_list_order(spark, small_root, tmp_path):
     out = tmp_path / "reports"
     summary = {r.list_id: r for r in exports.write_split_reports(spark, small_root, str(out)).collect()}
     universe = market.security_universe(spark, small_root).collect()
     lists = {r.list_id for r in universe}
     assert set(summary) == lists
     for list_id in lists:
-        files = _files(out / f"list_id={list_id}")
-        assert len(files) == 1
-        text = files[0].read_text(encoding="utf-8")
-        lines = text.split("\n")
-        assert lines[0] == BOM + "\t".join(SPLIT_REPORT_HEADERS)
-        rows = [ln.split("\t") for ln in lines[1:] if ln]
+        rows = []
+        for part in _files(out / f"list_id={list_id}"):
+            lines = part.read_text(encoding="utf-8").split("\n")
+            assert lines[0] == BOM + "\t".join(SPLIT_REPORT_HEADERS)
+            rows += [ln.split("\t") for ln in lines[1:] if ln]
         expected = sorted((r.ord, r.code) for r in universe if r.list_id == list_id)
         assert [r[0] for r in rows] == [code for _, code in expected]
         assert summary[list_id].total == len(rows)

@@ -123,3 +123,16 @@ def test_oracle_harness_sees_differences(spark, small_root):
     except AssertionError:
         return
     raise AssertionError("a differing row was not detected")
+
+
+def test_dense_positions_match_a_window_when_a_group_is_hot(spark):
+    from pyspark.sql import Window
+
+    from kabuledger.plans.ordering import dense_positions
+
+    hot = [(1, i * 10, f"c{i}") for i in range(1000)]
+    small = [(g, o, f"c{o}") for g in range(2, 6) for o in (30, 10, 20)]
+    df = spark.createDataFrame(hot + small, "list_id long, ord long, code string")
+    got = dense_positions(df, "list_id", ["ord", "code"], chunks=7)
+    want = df.withColumn("position", F.row_number().over(Window.partitionBy("list_id").orderBy("ord", "code")))
+    assert _rows(got.select("list_id", "ord", "code", "position")) == _rows(want)
