@@ -24,7 +24,7 @@ from kabuledger.operators import splits as S
 from kabuledger.operators import valuation as V
 from kabuledger.plans.session import scratch_folder
 from kabuledger.sources.tables import Tables
-from kabuledger.sources.tsv import SPLIT_REPORT_SCHEMA, export_tsv, scan_tsv
+from kabuledger.sources.tsv import SPLIT_REPORT_SCHEMA, tsv_export, tsv_scan
 
 
 def _market_report(t: Tables) -> DataFrame:
@@ -34,7 +34,7 @@ def _market_report(t: Tables) -> DataFrame:
 def split_report_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the market-wide split report as TSV and return what a reader of the file sees."""
     folder = scratch_folder(spark, "split-report")
-    export_tsv(_market_report(Tables(spark, root)), folder, C.SPLIT_REPORT_HEADERS, order_by=["code"])
+    tsv_export(_market_report(Tables(spark, root)), folder, C.SPLIT_REPORT_HEADERS, order_by=["code"])
     return (
         spark.read.schema(SPLIT_REPORT_SCHEMA).option("sep", "\t").option("header", True)
         .option("enforceSchema", True).option("quote", '"').option("escape", '"')
@@ -52,15 +52,15 @@ def valuation_from_saved_report(spark: SparkSession, root: str) -> DataFrame:
     """Holdings valued from a saved split report, read back with its schema."""
     t = Tables(spark, root)
     folder = scratch_folder(spark, "saved-report")
-    export_tsv(_market_report(t), folder, C.SPLIT_REPORT_HEADERS, order_by=["code"])
-    saved = scan_tsv(spark, folder, SPLIT_REPORT_SCHEMA)
+    tsv_export(_market_report(t), folder, C.SPLIT_REPORT_HEADERS, order_by=["code"])
+    saved = tsv_scan(spark, folder, SPLIT_REPORT_SCHEMA)
     return SR.valuation_from_report(t.holdings, saved)
 
 
 def write_split_reports(spark: SparkSession, root: str, out: str) -> DataFrame:
     """One TSV per watch list (rows in list order) and the run counts per list."""
     rep = _split_report(Tables(spark, root)).cache()
-    export_tsv(rep, out, C.SPLIT_REPORT_HEADERS, order_by=["ord"], partition_by=["list_id"], columns=REPORT_COLUMNS)
+    tsv_export(rep, out, C.SPLIT_REPORT_HEADERS, order_by=["ord"], partition_by=["list_id"], columns=REPORT_COLUMNS)
     return R.run_summary(rep)
 
 
@@ -83,7 +83,7 @@ def write_valuation_sheets(spark: SparkSession, root: str, out: str) -> None:
             F.coalesce("note", F.lit("")).alias("note"),
         )
     )
-    export_tsv(sheet, out, C.VALUATION_HEADERS, order_by=["code"], partition_by=["portfolio_id"],
+    tsv_export(sheet, out, C.VALUATION_HEADERS, order_by=["code"], partition_by=["portfolio_id"],
                columns=["code", "name", "quantity", "base_value", "history", "quantity_text", "value_text",
                         "pnl_text", "pct_text", "note"])
 
@@ -92,7 +92,7 @@ def write_dividend_screens(spark: SparkSession, root: str, out: str) -> None:
     """One dividend-screen TSV per watch list, rows in list order."""
     t = Tables(spark, root)
     screen = SC.dividend_screen(t.watchlist, t.fundamentals, t.benefit_pages)
-    export_tsv(screen, out, None, order_by=["ord"], partition_by=["list_id"],
+    tsv_export(screen, out, None, order_by=["ord"], partition_by=["list_id"],
                columns=[c for c in screen.columns if c not in ("list_id", "ord")])
 
 

@@ -22,7 +22,7 @@ from kabuledger.config import MISSING
 BOM = "﻿"
 
 
-def export_tsv(df: DataFrame, folder: str, headers: Sequence[str] | None = None, *,
+def tsv_export(df: DataFrame, folder: str, headers: Sequence[str] | None = None, *,
                order_by: Sequence[str] | None = None, single_file: bool = False,
                partition_by: Sequence[str] | None = None, columns: Sequence[str] | None = None) -> None:
     """Write ``df`` as TSV into ``folder``, replacing its earlier content.
@@ -63,7 +63,7 @@ def export_tsv(df: DataFrame, folder: str, headers: Sequence[str] | None = None,
     writer.csv(folder)
 
 
-def scan_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def tsv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read TSV files with ``schema`` (by position), ``N/A`` as missing, BOM and CRLF tolerated."""
     df = (
         spark.read.schema(schema)
