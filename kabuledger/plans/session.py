@@ -13,10 +13,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Session settings the jobs are written for. Shuffles start wide and adaptive
+# execution merges small partitions to about 256 MB, so the same jobs fit a
+# laptop and a thousand-executor cluster; scans read 256 MB splits; joins whose
+# partitions turn out skewed at run time are split further.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.ansi.enabled": "true",
 }
 

@@ -136,3 +136,17 @@ def test_dense_positions_match_a_window_when_a_group_is_hot(spark):
     got = dense_positions(df, "list_id", ["ord", "code"], chunks=7)
     want = df.withColumn("position", F.row_number().over(Window.partitionBy("list_id").orderBy("ord", "code")))
     assert _rows(got.select("list_id", "ord", "code", "position")) == _rows(want)
+
+
+def test_reports_do_not_depend_on_the_session_time_zone(spark, small_root):
+    from kabuledger.jobs import catalog
+
+    names = ["nearest_close", "split_history", "price_bar_merge", "missing_bars", "stale_prices", "split_calendar",
+             "grade_changes", "hold_valuation"]
+    results = {}
+    for zone in ["UTC", "Pacific/Kiritimati"]:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        results[zone] = {n: _rows(catalog.JOBS[n](spark, small_root)) for n in names}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    for n in names:
+        assert results["UTC"][n] == results["Pacific/Kiritimati"][n], n
