@@ -163,3 +163,16 @@ def test_resume_keeps_finished_rows_and_retries_the_rest(spark):
     fresh = spark.createDataFrame([("B", "ok-2"), ("C", "ok-2")], "code string, name string")
     got = sorted(tuple(r) for r in resume_pending(previous, fresh, ["code"], finished).collect())
     assert got == [("A", "ok-1"), ("B", "ok-2"), ("C", "ok-2")]
+
+
+def test_input_order_rows_leave_in_list_then_position_order(spark):
+    from kabuledger.operators.reports import input_order
+
+    # Hand-typed codes with padding, lower case and a repeat, made up for the test.
+    watchlist = table(spark, "watchlist", [
+        {"list_id": 2, "ord": 10, "code": "1000B"}, {"list_id": 1, "ord": 30, "code": " 1000a "},
+        {"list_id": 1, "ord": 10, "code": "1000C"}, {"list_id": 1, "ord": 20, "code": "1000A"},
+        {"list_id": 2, "ord": 5, "code": "1000C"}, {"list_id": 1, "ord": 40, "code": "1000D"},
+    ])
+    got = [(r.list_id, r.code, r.ord, r.position) for r in input_order(watchlist).collect()]
+    assert got == [(1, "1000C", 10, 1), (1, "1000A", 20, 2), (1, "1000D", 40, 3), (2, "1000C", 5, 1), (2, "1000B", 10, 2)]
