@@ -5,7 +5,8 @@ all portfolios. A plain shuffle join on ``code`` would send all of those rows
 to one task. ``lookup_join`` therefore
 
 * broadcasts the lookup when its row count, measured before the join, is
-  within ``max_broadcast_rows`` (so the broadcast size is proven, not
+  within ``max_broadcast_rows`` and that count times the schema's row width
+  is within ``max_broadcast_bytes`` (so the broadcast size is proven, not
   assumed), and
 * otherwise salts the join: every lookup row is replicated into
   ``salt_buckets`` copies and each fact row picks one copy by a hash of its
@@ -19,11 +20,36 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 DEFAULT_SALT_BUCKETS = 32
 
 
+def row_width(schema: T.StructType) -> int:
+    """Rough bytes per row: fixed widths for scalars, 32 for strings, 8 elements for arrays and maps."""
+    def width(dt: T.DataType) -> int:
+        if isinstance(dt, T.StructType):
+            return sum(width(f.dataType) for f in dt.fields)
+        if isinstance(dt, T.ArrayType):
+            return 8 * width(dt.elementType)
+        if isinstance(dt, T.MapType):
+            return 8 * (width(dt.keyType) + width(dt.valueType))
+        if isinstance(dt, (T.StringType, T.BinaryType)):
+            return 32
+        if isinstance(dt, T.DecimalType):
+            return 8 if dt.precision <= 18 else 16
+        if isinstance(dt, (T.BooleanType, T.ByteType)):
+            return 1
+        if isinstance(dt, (T.ShortType,)):
+            return 2
+        if isinstance(dt, (T.IntegerType, T.FloatType, T.DateType)):
+            return 4
+        return 8
+    return width(schema)
+
+
 def _conf_int(df: DataFrame, key: str, default: int) -> int:
     try:
         return int(df.sparkSession.conf.get(key, str(default)))
@@ -54,8 +80,10 @@ def lookup_join(
         max_broadcast_rows = _conf_int(facts, "spark.kabuledger.broadcastMaxRows", DEFAULT_MAX_BROADCAST_ROWS)
     if salt_buckets is None:
         salt_buckets = _conf_int(facts, "spark.kabuledger.saltBuckets", DEFAULT_SALT_BUCKETS)
+    max_bytes = _conf_int(facts, "spark.kabuledger.broadcastMaxBytes", DEFAULT_MAX_BROADCAST_BYTES)
     n = lookup.count() if lookup_rows is None else lookup_rows
-    if n <= max_broadcast_rows:
+    width = row_width(lookup.schema)
+    if n <= max_broadcast_rows and n * width <= max_bytes:
         return facts.join(F.broadcast(lookup), on, how)
     if how not in ("left", "inner", "left_semi", "left_anti"):
         return facts.join(lookup, on, how)
