@@ -111,7 +111,9 @@ def portfolio_grade_score(valuation: DataFrame, grades: DataFrame) -> DataFrame:
         F.sum("value").alias("_v"),
     )
     score = F.col("_ws") / F.col("_wv")
-    return agg.select("portfolio_id", score.alias("score"), overall_from_score(score).alias("grade"),
+    # A weighted mean of equal scores is that score mathematically; rounding away
+    # the last bits of summation noise keeps such a portfolio in its band.
+    return agg.select("portfolio_id", score.alias("score"), overall_from_score(F.round(score, 9)).alias("grade"),
                       (F.coalesce("_wv", F.lit(0.0)) / F.col("_v")).alias("coverage"))
 
 

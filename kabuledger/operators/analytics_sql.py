@@ -86,8 +86,8 @@ a AS (
   FROM j GROUP BY portfolio_id
 )
 SELECT portfolio_id, score,
-       CASE WHEN score IS NULL THEN NULL WHEN score >= 4.5 THEN 'S' WHEN score >= 3.5 THEN 'A'
-            WHEN score >= 2.5 THEN 'B' WHEN score >= 1.5 THEN 'C' ELSE 'D' END AS grade,
+       CASE WHEN score IS NULL THEN NULL WHEN round(score, 9) >= 4.5 THEN 'S' WHEN round(score, 9) >= 3.5 THEN 'A'
+            WHEN round(score, 9) >= 2.5 THEN 'B' WHEN round(score, 9) >= 1.5 THEN 'C' ELSE 'D' END AS grade,
        coverage
 FROM a
 """
