@@ -21,7 +21,7 @@ def main(argv: list[str]) -> int:
         for key, value in RECOMMENDED_CONF.items():
             builder = builder.config(key, value)
         spark = builder.getOrCreate()
-        JOBS[argv[1]](spark, argv[2]).write.mode("overwrite").parquet(argv[3])
+        JOBS[argv[1]](spark, argv[2]).write.mode("errorifexists").parquet(argv[3])
         return 0
     print(__doc__, file=sys.stderr)
     return 2

@@ -100,18 +100,18 @@ def write_weekly_charts(spark: SparkSession, root: str, out: str) -> None:
     """The chart tables of the weekly report: sector allocation, sector returns and weekly trend."""
     t = Tables(spark, root)
     alloc = A.sector_allocation(_valuation(t), t.securities).cache()
-    alloc.write.mode("overwrite").parquet(f"{out}/sector_allocation")
-    A.sector_returns(alloc, t.sector_moves, C.REPORT_WEEK).write.mode("overwrite").parquet(f"{out}/sector_returns")
+    alloc.write.mode("errorifexists").parquet(f"{out}/sector_allocation")
+    A.sector_returns(alloc, t.sector_moves, C.REPORT_WEEK).write.mode("errorifexists").parquet(f"{out}/sector_returns")
     A.weekly_trend(t.holdings, t.securities, t.splits, t.prices, C.TREND_FIRST_WEEK, C.TREND_LAST_WEEK) \
-        .write.mode("overwrite").partitionBy("week").parquet(f"{out}/weekly_trend")
+        .write.mode("errorifexists").partitionBy("week").parquet(f"{out}/weekly_trend")
 
 
 def write_quarantine(spark: SparkSession, root: str, out: str) -> None:
     """Rejected holdings and suspect bars to quarantine tables; accepted holdings beside them."""
     t = Tables(spark, root)
-    Q.holdings_validation(t.holdings, t.securities).write.mode("overwrite").parquet(f"{out}/holdings_rejected")
-    Q.accepted_holdings(t.holdings, t.securities).write.mode("overwrite").parquet(f"{out}/holdings_accepted")
-    PR.price_quality_flags(t.prices).write.mode("overwrite").parquet(f"{out}/bars_flagged")
+    Q.holdings_validation(t.holdings, t.securities).write.mode("errorifexists").parquet(f"{out}/holdings_rejected")
+    Q.accepted_holdings(t.holdings, t.securities).write.mode("errorifexists").parquet(f"{out}/holdings_accepted")
+    PR.price_quality_flags(t.prices).write.mode("errorifexists").parquet(f"{out}/bars_flagged")
 
 
 def merge_current_fundamentals(spark: SparkSession, root: str, table: str) -> DataFrame:

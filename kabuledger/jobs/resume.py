@@ -51,7 +51,7 @@ def _run_batches(pending: DataFrame, keys: list[str], compute, store: str, batch
         if max_batches is not None and done >= max_batches:
             break
         part = tagged.where(F.col("_group") == g).drop("_group")
-        compute(part).write.mode("overwrite").parquet(f"{store}/run={run}/batch={g}")
+        compute(part).write.mode("errorifexists").parquet(f"{store}/run={run}/batch={g}")
         done += 1
     return done
 

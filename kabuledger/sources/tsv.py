@@ -53,7 +53,7 @@ def tsv_export(df: DataFrame, folder: str, headers: Sequence[str] | None = None,
     renamed = [F.col(c).alias((BOM + n) if i == 0 else n) for i, (c, n) in enumerate(zip(data_cols, names))]
     out = out.select(*renamed, *[F.col(c) for c in (partition_by or [])])
     writer = (
-        out.write.mode("overwrite")
+        out.write.mode("errorifexists")
         .option("sep", "\t").option("header", True).option("encoding", "UTF-8")
         .option("nullValue", MISSING).option("emptyValue", "")
         .option("quote", '"').option("escape", '"').option("escapeQuotes", True)

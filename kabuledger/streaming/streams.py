@@ -18,7 +18,7 @@ from kabuledger.operators.screening import extract_benefits
 from kabuledger.operators.splits import valid_ratio
 from kabuledger.plans.session import durable
 from kabuledger.sources.tables import SCHEMAS
-from kabuledger.streaming.upsert import append_new, merge_latest
+from kabuledger.streaming.upsert import BUCKET, append_new, merge_latest, read_current
 
 
 def _source(spark: SparkSession, table: str, folder: str, files_per_batch: int) -> DataFrame:
@@ -96,6 +96,8 @@ def incremental_refresh(spark: SparkSession, source: str, benefit_pages: DataFra
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """A table written by one of the streams, without its bucket column."""
-    df = spark.read.parquet(table)
-    return df.drop("bucket") if "bucket" in df.columns else df
+    """A table written by one of the streams: its current rows, without bucket bookkeeping."""
+    df = read_current(spark, table)
+    if df is None:
+        raise FileNotFoundError(f"no table has been written at {table}")
+    return df.drop(BUCKET) if BUCKET in df.columns else df

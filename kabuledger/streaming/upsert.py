@@ -1,9 +1,12 @@
 """Keeping a current-row table up to date from a stream of deliveries.
 
-The current table is Parquet, partitioned into hash buckets of the key.
-Each micro-batch is first reduced to one row per key, then merged with the
-stored rows of only the buckets it touches; those buckets are rewritten
-with dynamic partition overwrite and every other bucket is left alone.
+The current table is Parquet, partitioned into hash buckets of the key and,
+inside each bucket, into versions: ``<table>/bucket=<b>/version=<v>/``. Each
+micro-batch is reduced to one row per key, merged with the latest version of
+only the buckets it touches, and written as a new version of those buckets.
+Nothing is deleted or rewritten in place: readers take, per bucket, the
+highest version, so a reader never sees a half-replaced bucket, and old
+versions stay until an operator compacts them.
 
 The merge keeps, per key, the row with the largest ordering tuple (for
 example the latest ``fetched_at``, then the latest ``received_at``). That
@@ -14,6 +17,7 @@ a micro-batch after a failure gives the same table.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,48 +25,64 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from kabuledger.operators.common import latest_per_key
-from kabuledger.plans.session import durable
 
 BUCKET = "bucket"
+VERSION = "version"
 
 
 def bucket_of(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
-def read_current(spark, table: str) -> DataFrame | None:
-    """The stored current table, or ``None`` before the first write."""
+def _stored(spark, table: str) -> DataFrame | None:
     try:
         return spark.read.parquet(table)
     except AnalysisException:
         return None
 
 
+def _latest_versions(stored: DataFrame) -> DataFrame:
+    newest = stored.groupBy(BUCKET).agg(F.max(VERSION).alias("_newest"))
+    return (
+        stored.join(F.broadcast(newest), BUCKET)
+        .where(F.col(VERSION) == F.col("_newest")).drop("_newest")
+    )
+
+
+def read_current(spark, table: str) -> DataFrame | None:
+    """The current rows of a versioned table (with its bucket column), or ``None`` before the first write."""
+    stored = _stored(spark, table)
+    if stored is None:
+        return None
+    if VERSION not in stored.columns:
+        return stored
+    return _latest_versions(stored).drop(VERSION)
+
+
 def merge_latest(batch: DataFrame, table: str, keys: Sequence[str], order: Sequence[str],
                  buckets: int = 64) -> None:
-    """Upsert ``batch`` into the bucketed table at ``table``, keeping the latest row per key."""
+    """Upsert ``batch`` into the table at ``table``, keeping the latest row per key."""
     spark = batch.sparkSession
     keys, order = list(keys), list(order)
     incoming = latest_per_key(batch, keys, order).withColumn(BUCKET, bucket_of(keys, buckets))
     touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
     if not touched:
         return
-    current = read_current(spark, table)
-    if current is not None:
-        stored = current.where(F.col(BUCKET).isin(touched)).select(*incoming.columns)
-        both = stored.unionByName(incoming)
+    stored = _stored(spark, table)
+    version = int(time.time() * 1000)
+    if stored is not None:
+        last = stored.agg(F.max(VERSION)).first()[0]
+        version = max(version, (last or 0) + 1)
+        current = _latest_versions(stored.where(F.col(BUCKET).isin(touched))).select(*incoming.columns)
+        both = current.unionByName(incoming)
     else:
         both = incoming
-    merged = durable(latest_per_key(both.drop(BUCKET), keys, order).withColumn(BUCKET, bucket_of(keys, buckets)))
-    (
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET).parquet(table)
-    )
+    merged = latest_per_key(both.drop(BUCKET), keys, order).withColumn(BUCKET, bucket_of(keys, buckets))
+    merged.withColumn(VERSION, F.lit(version)).write.mode("append").partitionBy(BUCKET, VERSION).parquet(table)
 
 
 def append_new(rows: DataFrame, table: str, keys: Sequence[str]) -> None:
     """Append the rows whose key is not in ``table`` yet; a replayed batch adds nothing twice."""
-    spark = rows.sparkSession
-    current = read_current(spark, table)
+    current = _stored(rows.sparkSession, table)
     fresh = rows if current is None else rows.join(current.select(*keys), list(keys), "left_anti")
-    durable(fresh).write.mode("append").parquet(table)
+    fresh.write.mode("append").parquet(table)

@@ -58,3 +58,27 @@ def test_current_table_merge_is_idempotent_and_keeps_latest(spark, small_root, t
     again = exports.merge_current_fundamentals(spark, small_root, table).select("code", "fetched_at", "price").collect()
     want = FU.latest_fundamentals(Tables(spark, small_root).fundamentals).select("code", "fetched_at", "price").collect()
     assert sorted(first) == sorted(again) == sorted(want)
+
+
+def test_upsert_keeps_latest_across_batches_and_never_rewrites_a_version(spark, tmp_path):
+    from datetime import datetime
+
+    from kabuledger.streaming.streams import read_table
+    from kabuledger.streaming.upsert import merge_latest
+
+    schema = "code string, fetched_at timestamp, received_at timestamp, price double"
+    # Made-up deliveries: a newer snapshot, then a late older one, then an exact re-delivery.
+    t1, t2, t3 = datetime(2026, 6, 1, 9), datetime(2026, 6, 2, 9), datetime(2026, 6, 3, 9)
+    batches = [
+        [("1000", t2, t2, 10.0), ("2000", t1, t1, 5.0), ("2000", t1, t2, 6.0)],
+        [("1000", t1, t3, 99.0), ("3000", None, t1, 7.0)],
+        [("1000", t2, t2, 10.0)],
+    ]
+    table = str(tmp_path / "current")
+    for rows in batches:
+        merge_latest(spark.createDataFrame(rows, schema), table, ["code"], ["fetched_at", "received_at", "price"],
+                     buckets=4)
+    got = sorted((r.code, r.price) for r in read_table(spark, table).collect())
+    assert got == [("1000", 10.0), ("2000", 6.0), ("3000", 7.0)]
+    versions = {p.name for p in tmp_path.glob("current/bucket=*/version=*")}
+    assert len(versions) == 3
