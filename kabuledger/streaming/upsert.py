@@ -41,12 +41,18 @@ def _stored(spark, table: str) -> DataFrame | None:
         return None
 
 
-def _latest_versions(stored: DataFrame) -> DataFrame:
-    newest = stored.groupBy(BUCKET).agg(F.max(VERSION).alias("_newest"))
-    return (
-        stored.join(F.broadcast(newest), BUCKET)
-        .where(F.col(VERSION) == F.col("_newest")).drop("_newest")
-    )
+def _newest_versions(stored: DataFrame) -> dict[int, int]:
+    """The newest version of every bucket: at most one entry per bucket, read from partition values."""
+    return {b: v for b, v in stored.groupBy(BUCKET).agg(F.max(VERSION)).collect()}
+
+
+def _latest_versions(stored: DataFrame, newest: dict[int, int]) -> DataFrame:
+    # A filter on partition columns only, so the scan skips the folders of
+    # superseded versions and a read does not grow with the table's history.
+    if not newest:
+        return stored.where(F.lit(False))
+    pairs = [F.lit(x) for b, v in sorted(newest.items()) for x in (b, v)]
+    return stored.where(F.col(VERSION) == F.create_map(*pairs)[F.col(BUCKET)])
 
 
 def read_current(spark, table: str) -> DataFrame | None:
@@ -56,7 +62,7 @@ def read_current(spark, table: str) -> DataFrame | None:
         return None
     if VERSION not in stored.columns:
         return stored
-    return _latest_versions(stored).drop(VERSION)
+    return _latest_versions(stored, _newest_versions(stored)).drop(VERSION)
 
 
 def merge_latest(batch: DataFrame, table: str, keys: Sequence[str], order: Sequence[str],
@@ -71,9 +77,10 @@ def merge_latest(batch: DataFrame, table: str, keys: Sequence[str], order: Seque
     stored = _stored(spark, table)
     version = int(time.time() * 1000)
     if stored is not None:
-        last = stored.agg(F.max(VERSION)).first()[0]
-        version = max(version, (last or 0) + 1)
-        current = _latest_versions(stored.where(F.col(BUCKET).isin(touched))).select(*incoming.columns)
+        newest = _newest_versions(stored)
+        version = max(version, max(newest.values(), default=0) + 1)
+        touched_newest = {b: newest[b] for b in touched if b in newest}
+        current = _latest_versions(stored, touched_newest).select(*incoming.columns)
         both = current.unionByName(incoming)
     else:
         both = incoming

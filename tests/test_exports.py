@@ -82,3 +82,8 @@ def test_upsert_keeps_latest_across_batches_and_never_rewrites_a_version(spark,
     assert got == [("1000", 10.0), ("2000", 6.0), ("3000", 7.0)]
     versions = {p.name for p in tmp_path.glob("current/bucket=*/version=*")}
     assert len(versions) == 3
+    # A read prunes to one version folder per bucket instead of scanning the history.
+    from kabuledger.streaming.upsert import read_current
+
+    read = {f.split("/bucket=")[1].split("/")[0] for f in read_current(spark, table).inputFiles()}
+    assert len(read) == len({f.split("/")[0] for f in read})
