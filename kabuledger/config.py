@@ -47,10 +47,12 @@ VALUATION_HEADERS = (
     "2026年数量", "2026年評価額", "損益", "損益率(%)", "備考",
 )
 
-# Weekly report: first and last Friday of the trend, and the report week.
+# Weekly report: first and last Friday of the trend, the report week, and the
+# earlier Friday that sector drift is measured from.
 TREND_FIRST_WEEK = "2026-01-02"
 TREND_LAST_WEEK = "2026-06-19"
 REPORT_WEEK = "2026-06-19"
+DRIFT_FROM_WEEK = "2026-06-12"
 
 
 @dataclass(frozen=True)

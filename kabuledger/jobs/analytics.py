@@ -76,6 +76,14 @@ def weekly_trend(spark: SparkSession, root: str) -> DataFrame:
     return _trend(Tables(spark, root))
 
 
+def sector_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Change of each portfolio's sector weights from the week before the report week to the report week."""
+    t = Tables(spark, root)
+    securities = t.securities
+    return A.sector_drift(t.holdings, securities, t.splits, t.prices, C.DRIFT_FROM_WEEK, C.REPORT_WEEK,
+                          marks_rows=securities.count())
+
+
 def weekly_report(spark: SparkSession, root: str) -> DataFrame:
     """The weekly portfolio report for the report week."""
     t = Tables(spark, root)

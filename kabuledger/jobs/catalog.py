@@ -83,6 +83,7 @@ JOBS = {
     "position_weights": analytics.position_weights,
     "security_weekly_returns": analytics.security_weekly_returns,
     "data_coverage": analytics.data_coverage,
+    "sector_drift": analytics.sector_drift,
 }
 
 CHECKED_SQL = {
@@ -154,5 +155,6 @@ CHECKED_SQL = {
     "position_weights": analytics_sql.POSITION_WEIGHTS_SQL,
     "security_weekly_returns": analytics_sql.SECURITY_WEEKLY_RETURNS_SQL,
     "data_coverage": analytics_sql.DATA_COVERAGE_SQL,
+    "sector_drift": analytics_sql.SECTOR_DRIFT_SQL,
     "benefit_qualification": screening_sql.BENEFIT_QUALIFICATION_SQL,
 }

@@ -270,6 +270,44 @@ def weekly_trend(holdings: DataFrame, securities: DataFrame, splits: DataFrame,
                        "pnl", "change", "ma4", "n_unvalued")
 
 
+def sector_drift(holdings: DataFrame, securities: DataFrame, splits: DataFrame, prices: DataFrame,
+                 from_week: str, to_week: str, window_days: int = 5, zone: str = MARKET_ZONE,
+                 marks_rows: int | None = None) -> DataFrame:
+    """Per portfolio and sector: valued weight in two report weeks and the change between them.
+
+    Holdings are held as of the base date, so a drift comes from price moves
+    and splits alone: it is the rebalancing a portfolio needs to get back to
+    its earlier sector mix. Each code's sector and its value multiplier in
+    both weeks form one per-code lookup, joined once to the positions; the
+    portfolio totals come from the grouped sector rows, a handful per
+    portfolio. Weights are null when the portfolio has no valued value that
+    week, and 0 for a sector valued only in the other week.
+    """
+    n = len(fridays(from_week, to_week))
+    marks = weekly_marks(securities, splits, prices, from_week, to_week, window_days, zone=zone)
+    marks = marks.where(F.col("k").isin(0, n - 1))
+    priceable = ~F.coalesce(F.col("has_anomaly"), F.lit(False)) & F.col("adj_close").isNotNull() & (F.col("adj_close") != 0)
+    mult = F.when(priceable, F.coalesce("factor", F.lit(1.0)) * F.col("adj_close"))
+    per_code = marks.groupBy("code").agg(
+        F.max(F.when(F.col("k") == 0, mult)).alias("m_from"),
+        F.max(F.when(F.col("k") == n - 1, mult)).alias("m_to"),
+    ).join(securities.select("code", "sector"), "code", "left")
+    pos = positions(holdings).select("portfolio_id", "code", "quantity")
+    j = lookup_join(pos, per_code, ["code"], "inner", salt_by=["portfolio_id"], lookup_rows=marks_rows)
+    q = F.col("quantity").cast("double")
+    agg = j.groupBy("portfolio_id", "sector").agg(
+        F.sum(q * F.col("m_from")).alias("value_from"),
+        F.sum(q * F.col("m_to")).alias("value_to"),
+    ).where(F.col("value_from").isNotNull() | F.col("value_to").isNotNull())
+    by_portfolio = Window.partitionBy("portfolio_id")
+    t_from, t_to = F.sum("value_from").over(by_portfolio), F.sum("value_to").over(by_portfolio)
+    w_from = F.when(t_from != 0, F.coalesce("value_from", F.lit(0.0)) / t_from)
+    w_to = F.when(t_to != 0, F.coalesce("value_to", F.lit(0.0)) / t_to)
+    out = agg.select("portfolio_id", "sector", "value_from", "value_to", w_from.alias("weight_from"),
+                     w_to.alias("weight_to"))
+    return out.withColumn("drift", F.col("weight_to") - F.col("weight_from"))
+
+
 def weekly_report(trend: DataFrame, concentration: DataFrame, returns: DataFrame, report_week: str) -> DataFrame:
     """One row per portfolio for the report week: value, P&L, trend, sector exposure and market contribution."""
     wk = trend.where(F.col("week") == F.lit(report_week).cast("date"))

@@ -241,6 +241,31 @@ SELECT code, CAST(DATE '2026-01-02' + INTERVAL (7 * k) DAY AS DATE) AS week, adj
 FROM l
 """
 
+# Weeks 23 and 24 of the trend weeks are the Fridays 2026-06-12 and 2026-06-19.
+SECTOR_DRIFT_SQL = f"""
+WITH {_WEEKLY},
+pv AS (
+  SELECT p.portfolio_id, s.sector, m.k, p.quantity::DOUBLE * coalesce(m.factor, 1.0) * m.adj_close AS v
+  FROM wpos p JOIN wmarks m ON m.code = p.code AND m.k IN (23, 24)
+       LEFT JOIN securities s ON s.code = p.code
+  WHERE NOT coalesce(m.has_anomaly, false) AND p.quantity IS NOT NULL
+    AND m.adj_close IS NOT NULL AND m.adj_close <> 0
+),
+sv AS (
+  SELECT portfolio_id, sector, sum(v) FILTER (WHERE k = 23) AS value_from, sum(v) FILTER (WHERE k = 24) AS value_to
+  FROM pv GROUP BY portfolio_id, sector
+),
+w AS (
+  SELECT portfolio_id, sector, value_from, value_to,
+         CASE WHEN sum(value_from) OVER (PARTITION BY portfolio_id) <> 0
+              THEN coalesce(value_from, 0) / sum(value_from) OVER (PARTITION BY portfolio_id) END AS weight_from,
+         CASE WHEN sum(value_to) OVER (PARTITION BY portfolio_id) <> 0
+              THEN coalesce(value_to, 0) / sum(value_to) OVER (PARTITION BY portfolio_id) END AS weight_to
+  FROM sv
+)
+SELECT *, weight_to - weight_from AS drift FROM w
+"""
+
 DATA_COVERAGE_SQL = """
 WITH bars AS (
   SELECT DISTINCT code FROM prices

@@ -176,3 +176,33 @@ def test_input_order_rows_leave_in_list_then_position_order(spark):
     ])
     got = [(r.list_id, r.code, r.ord, r.position) for r in input_order(watchlist).collect()]
     assert got == [(1, "1000C", 10, 1), (1, "1000A", 20, 2), (1, "1000D", 40, 3), (2, "1000C", 5, 1), (2, "1000B", 10, 2)]
+
+
+def test_sector_drift_follows_price_moves_and_splits(spark):
+    from kabuledger.operators.analytics import sector_drift
+
+    securities = table(spark, "securities", [security("1000", "Bank", sector="銀行業"),
+                                             security("2000", "Retail", sector="小売業"),
+                                             security("3000", "Shipping", sector="海運業")])
+    # Bank doubles in price; Retail halves its price through a 1:2 split (value unchanged);
+    # Shipping is priced only in the later week; portfolio 2 holds a code without a quantity.
+    prices = table(spark, "prices", [
+        bar("1000", "2026-06-12", 100), bar("1000", "2026-06-19", 200),
+        bar("2000", "2026-06-12", 100), bar("2000", "2026-06-19", 50),
+        bar("3000", "2026-06-19", 100),
+    ])
+    splits = table(spark, "splits", [split("2000", "2026-06-15 00:00:00", 2.0)])
+    holdings = table(spark, "holdings", [
+        holding(1, "1000", 1, 1), holding(1, "2000", 1, 1), holding(1, "3000", 1, 1),
+        holding(2, "1000", None, 1),
+    ])
+    got = {(r.portfolio_id, r.sector): r for r in
+           sector_drift(holdings, securities, splits, prices, "2026-06-12", "2026-06-19").collect()}
+    assert set(got) == {(1, "銀行業"), (1, "小売業"), (1, "海運業")}
+    bank, retail, ship = got[(1, "銀行業")], got[(1, "小売業")], got[(1, "海運業")]
+    assert (bank.value_from, bank.value_to) == (100.0, 200.0)
+    assert (retail.value_from, retail.value_to) == (100.0, 100.0)
+    assert ship.value_from is None and ship.weight_from == 0.0 and ship.value_to == 100.0
+    assert bank.weight_from == pytest.approx(0.5) and bank.weight_to == pytest.approx(0.5)
+    assert retail.drift == pytest.approx(0.25 - 0.5)
+    assert ship.drift == pytest.approx(0.25)
