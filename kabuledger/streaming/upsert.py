@@ -77,6 +77,8 @@ def merge_latest(batch: DataFrame, table: str, keys: Sequence[str], order: Seque
     stored = _stored(spark, table)
     version = int(time.time() * 1000)
     if stored is not None:
+        if VERSION not in stored.columns:
+            raise ValueError(f"{table} has no {VERSION} folders; copy its rows (read_current) to a new table first")
         newest = _newest_versions(stored)
         version = max(version, max(newest.values(), default=0) + 1)
         touched_newest = {b: newest[b] for b in touched if b in newest}
