@@ -25,7 +25,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -130,3 +130,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     groups = rooted.join(named, "root").select("bits", "component_id")
     return seen.join(groups, "bits").select(
         F.col("id").alias(doc_id), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """The rows of ``docs`` that name their group, with all their columns: one document of each group.
+
+    Of rows that repeat both id and text one stays; different texts under one id stay
+    together. Documents without an id stay too, once for each text.
+    """
+    groups = near_duplicates(docs, doc_id, text, shingle_words)
+    first = groups.where(F.col(doc_id) == F.col("component_id")).select(F.col("component_id").alias("id")).distinct().withColumn("names", F.lit(True))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("of_text"))
+    stay = rows.join(first, "id", "left").where("names or id is null")
+    return stay.withColumn("nth", F.row_number().over(Window.partitionBy("id", "of_text").orderBy("of_text"))).where("nth = 1").select("row.*")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,8 +16,8 @@ from kabuledger.plans.session import scratch_folder
 #: What separates words: ASCII white space only, which is also what ``bytes.split()`` takes.
 WORD = r"[^\x20\x09-\x0D]+"
 
-#: Texts handed to Python code at a time, so that a task holds a few megabytes of them.
-TEXTS_AT_ONCE = 500
+#: Bytes of text handed to Python code at a time, so that a task's memory does not follow its rows.
+BYTES_AT_ONCE = 2 << 20
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -28,29 +30,41 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with about ``BYTES_AT_ONCE`` in the column, at least one row each."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    at = 0
+    while at < batch.num_rows:
+        start = ends[at - 1] if at else 0
+        until = max(at + 1, int(np.searchsorted(ends, start + BYTES_AT_ONCE, "right")))
+        yield batch.slice(at, until - at)
+        at = until
+
+
 def map_texts(
     docs: DataFrame,
     keep: Sequence[str],
     text: str,
     fields: Sequence[tuple[str, T.DataType, pa.DataType]],
-    compute: Callable[[list[bytes | None]], Sequence],
+    compute: Callable[..., Sequence],
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """One output row per input row: the ``keep`` columns untouched, then ``fields``.
 
-    ``compute`` gets a list of texts as UTF-8 bytes (None for null) and returns one
-    sequence of values per field. No row leaves its partition.
+    ``compute`` gets a list of texts as UTF-8 bytes (None for null), then a list for each column in
+    ``also``, and returns one sequence of values per field. No row leaves its partition.
     """
-    schema = T.StructType([docs.schema[c] for c in keep] + [T.StructField(n, t) for n, t, _ in fields])
+    schema, n = T.StructType([docs.schema[c] for c in keep] + [T.StructField(n, t) for n, t, _ in fields]), len(keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
-                columns = compute(part.column(len(keep)).to_pylist())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(i) for i in range(len(keep))]
-                    + [pa.array(values, kind) for values, (_, _, kind) in zip(columns, fields, strict=True)],
-                    names=schema.names,
-                )
-
-    return docs.select(*keep, F.col(text).cast("binary").alias("_text_bytes")).mapInArrow(run, schema)
+        for part in (part for batch in batches for part in _slices(batch, n)):
+            columns = compute(*(part.column(i).to_pylist() for i in range(n, part.num_columns)))
+            yield pa.RecordBatch.from_arrays(
+                [part.column(i) for i in range(n)]
+                + [values if isinstance(values, pa.Array) else pa.array(values, kind) for values, (_, _, kind) in zip(columns, fields, strict=True)],
+                names=schema.names,
+            )
+
+    # Positional names: the same column may be kept and handed over.
+    sent = [F.col(c).alias(f"_{i}") for i, c in enumerate(keep)] + [F.col(text).cast("binary").alias("_text_bytes")] + [F.col(c).alias(f"_also_{c}") for c in also]
+    return docs.select(*sent).mapInArrow(run, schema)
