@@ -4,7 +4,7 @@ All ways to cut a word into pieces of the vocabulary form a lattice. Forward fil
 sums the weight of all paths to each position; going backward from the word's end,
 pieces are drawn in proportion to the paths through them, so every segmentation comes up
 with its exact probability. Draws depend on the row's key, the word's place in the text and
-the position alone: a row gets the same pieces in every run and partitioning.
+the number of pieces drawn alone: a row gets the same pieces in every run and partitioning.
 
 No piece runs past the start of a word (with the spaces before it), so words are sampled
 independently, and lattices are built once for the distinct words of a few megabytes, all of
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -78,31 +79,49 @@ def load_vocabulary(model_file: str, smoothing: float) -> Vocabulary:
     return Vocabulary(np.array(hashes, np.uint64), np.array([found[h][0] for h in hashes], np.int32), np.array([found[h][1] - total for h in hashes]), byte_ids, texts)
 
 
-def _edges(words: list[str], v: Vocabulary) -> tuple[np.ndarray, ...]:
-    """Of the words' joint lattice: each edge's start, end, log weight and piece; each node's place in its word; each word's last node.
+class _Lattice(NamedTuple):
+    """Lattices of many words side by side.
 
-    A word of n characters has n + 1 nodes in a row.
+    Nodes are the places before, between and after a word's characters. They are numbered by place, then
+    by word with the longest first, so all that is reached after n characters lies together.
     """
+
+    offset: np.ndarray  #: first node of each place
+    last: np.ndarray  #: last node of each word
+    start: np.ndarray  #: of each edge, in order of ``end``
+    end: np.ndarray
+    weight: np.ndarray
+    piece: np.ndarray
+
+
+def _lattice(words: list[str], v: Vocabulary) -> _Lattice:
+    """All pieces in the words; a character that is no piece is spelled in bytes."""
     lengths = np.fromiter(map(len, words), np.int64, len(words))
-    last = np.cumsum(lengths + 1) - 1
-    place = np.arange(last[-1] + 1) - np.repeat(last - lengths, lengths + 1)
-    letters = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le"), np.uint32)  # one per node; the last node of a word has none
-    is_end = np.zeros(len(letters), bool)
-    is_end[last] = True
+    order = np.argsort(-lengths, kind="stable")
+    rank, length = np.empty_like(order), lengths[order]
+    rank[order] = np.arange(len(order))
+    as_long = np.bincount(length)[::-1].cumsum()[::-1]  # words with n characters or more
+    offset = np.append(0, np.cumsum(as_long))
+    place = np.repeat(np.arange(len(as_long)), as_long)
+    word = np.arange(len(place)) - offset[place]
+    is_end, following = length[word] == place, offset[place + 1] + word
+    flat = np.frombuffer("".join([*words, " "]).encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
+    letters = flat[(np.cumsum(lengths) - lengths)[order][word] + place]
     start = np.nonzero(~is_end)[0]
-    end, value, parts, alone = start, np.zeros(len(start), np.uint64), [], None
+    end, value, parts = start, np.zeros(len(start), np.uint64), []
     while len(start):
-        value = value * _BASE + letters[end] + np.uint64(1)
+        value = value * _BASE + letters[end]
         at = np.minimum(np.searchsorted(v.hashes, value), len(v.hashes) - 1)
-        known, end = v.hashes[at] == value, end + 1
-        piece = np.where(known, v.piece[at], -1)
-        if alone is None:
-            alone = piece < 0
-            parts.append((start[alone], end[alone], np.full(alone.sum(), BYTES_WEIGHT), _SPELLED + letters[start[alone]].astype(np.int64)))
-        parts.append((start[piece >= 0], end[piece >= 0], v.weight[at[piece >= 0]], piece[piece >= 0].astype(np.int64)))
-        onward = known & ~is_end[end]
-        start, end, value = start[onward], end[onward], value[onward]
-    return *map(np.concatenate, zip(*parts)), place, last
+        known, end = v.hashes[at] == value, following[end]
+        whole = known & (v.piece[at] >= 0)
+        if not parts:
+            parts.append((start[~whole], end[~whole], np.full((~whole).sum(), BYTES_WEIGHT), _SPELLED - 1 + letters[start[~whole]].astype(np.int64)))
+        parts.append((start[whole], end[whole], v.weight[at[whole]], v.piece[at[whole]].astype(np.int64)))
+        known &= ~is_end[end]
+        start, end, value = start[known], end[known], value[known]
+    edges = [np.concatenate(column) for column in zip(*parts)]
+    by_end = np.argsort(edges[1], kind="stable")  # few sorted runs
+    return _Lattice(offset, offset[lengths] + rank, *(column[by_end] for column in edges))
 
 
 def sample_words(words: list[str], tokens: np.ndarray, keys: np.ndarray, v: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -111,36 +130,31 @@ def sample_words(words: list[str], tokens: np.ndarray, keys: np.ndarray, v: Voca
     ``tokens``: indices into ``words``; ``keys``: what each token's draws depend on. Returns the
     pieces of all tokens in a row and how many each has.
     """
-    start, end, weight, piece, place, last = _edges(words, v)
-    order = np.lexsort((end, place[end]))  # all first characters, then all second ones, ...
-    start, end, weight, piece = start[order], end[order], weight[order], piece[order]
-    total, share = np.zeros(len(place)), np.zeros(len(start))
-    bounds = np.searchsorted(place[end], np.arange(1, place.max() + 2))
-    firsts = np.nonzero(np.diff(end, prepend=-1))[0]  # where the edges into a node begin
-    first_edge = np.zeros(len(place), np.int64)
-    first_edge[end[firsts]] = firsts
-    for a, b in zip(bounds, bounds[1:]):
-        into, groups = end[a:b], firsts[np.searchsorted(firsts, a):np.searchsorted(firsts, b)] - a
-        paths = np.exp(total[start[a:b]] - total[into - 1] + weight[a:b])
+    offset, last, start, end, weight, piece = _lattice(words, v)
+    first_edge = np.searchsorted(end, np.arange(offset[-1] + 1))  # of each node; the next node's is where they stop
+    total, share = np.zeros(offset[-1]), np.empty(len(start))
+    for before, here, after in zip(offset, offset[1:], offset[2:]):
+        a, b = first_edge[here], first_edge[after]
+        level = total[before:before + after - here]  # of each word, one character back
+        paths = np.exp(total[start[a:b]] - level[end[a:b] - here] + weight[a:b])
+        groups = first_edge[here:after] - a
         sums = np.add.reduceat(paths, groups)
-        total[into[groups]] = np.log(sums) + total[into[groups] - 1]
-        share[a:b] = paths / np.repeat(sums, np.diff(groups, append=b - a))
-    running = np.cumsum(share)  # grows by 1 from node to node
+        total[here:after] = np.log(sums) + level
+        share[a:b] = paths / sums[end[a:b] - here]
+    running = np.append(0.0, np.cumsum(share))  # grows by 1 from node to node
     node, token, drawn, counts = last[tokens], np.arange(len(tokens)), [], np.zeros(len(tokens), np.int64)
-    final = np.append(firsts[1:], len(end)) - 1
-    last_edge = np.zeros(len(place), np.int64)
-    last_edge[end[firsts]] = final
     while len(token):
-        edge, stop = first_edge[node], last_edge[node]
-        aim = np.where(edge > 0, running[edge - 1], 0.0) + _uniform(keys[token] + place[node].astype(np.uint64) * _STEP)
-        pending = np.nonzero((running[edge] <= aim) & (edge < stop))[0]
+        edge, final = first_edge[node], first_edge[node + 1] - 1
+        aim = running[edge] + _uniform(keys[token] + _STEP * np.uint64(len(drawn)))
+        pending = np.nonzero((running[edge + 1] <= aim) & (edge < final))[0]
         while len(pending):
             edge[pending] += 1
-            pending = pending[(running[edge[pending]] <= aim[pending]) & (edge[pending] < stop[pending])]
+            pending = pending[(running[edge[pending] + 1] <= aim[pending]) & (edge[pending] < final[pending])]
         drawn.append((token, piece[edge]))
         counts[token] += 1
-        onward = place[start[edge]] > 0
-        node, token = start[edge][onward], token[onward]
+        node = start[edge]
+        onward = node >= offset[1]
+        node, token = node[onward], token[onward]
     ends, ids = np.cumsum(counts), np.zeros(counts.sum(), np.int64)
     for back, (which, what) in enumerate(drawn):
         ids[ends[which] - 1 - back] = what
@@ -172,18 +186,16 @@ def _spell(ids: np.ndarray, counts: np.ndarray, v: Vocabulary) -> tuple[np.ndarr
 
 def sample_texts(texts: list[bytes | None], keys: list[int], v: Vocabulary) -> list[np.ndarray]:
     """The pieces of each text. As in training such models, a space is put before a text that is not empty."""
-    index: dict[str, int] = {}
-    tokens, sizes = [], []
-    for text in texts:
-        words = _WORDS.findall(" " + text.decode()) if text else []
-        tokens += [index.setdefault(w, len(index)) for w in words]
-        sizes.append(len(words))
-    if not tokens:
+    words = [_WORDS.findall(" " + text.decode()) if text else [] for text in texts]
+    size = np.array(list(map(len, words)))
+    if not size.any():
         return [np.zeros(0, np.int32) for _ in texts]
-    size = np.array(sizes)
+    tokens = list(chain.from_iterable(words))
+    index = dict.fromkeys(tokens)
+    index = dict(zip(index, range(len(index))))
     ordinal = np.arange(len(tokens)) - np.repeat(np.cumsum(size) - size, size)
     token_keys = _mixed(np.repeat(np.array(keys, np.int64).view(np.uint64), size) + ordinal.astype(np.uint64) * _BASE)
-    ids, counts = sample_words(list(index), np.array(tokens), token_keys, v)
+    ids, counts = sample_words(list(index), np.fromiter(map(index.__getitem__, tokens), np.int64, len(tokens)), token_keys, v)
     ends = np.append(0, np.cumsum(counts))[np.append(0, np.cumsum(size))]
     return np.split(ids.astype(np.int32), ends[1:-1])
 
