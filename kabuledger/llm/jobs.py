@@ -20,7 +20,7 @@ def simhash_components(spark: SparkSession, root: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of the sources, weighted 5, 2, 1 in turn, takes of each document."""
-    taken = mixing.copies_to_take(_table(spark, root, "documents").select("doc_id", "text", "source"))
+    taken = mixing.copies_to_take(_table(spark, root, "documents"), carry=["doc_id"])
     return taken.select("row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 

@@ -50,10 +50,11 @@ def copies_to_take(
     weights: Sequence[int] = (5, 2, 1),
     most: int = 3,
     seed: int = 42,
+    carry: Sequence[str] | None = None,
 ) -> DataFrame:
     """How often the mix takes each document.
 
-    Returns every input row as the struct ``row``, with ``size`` (its words; 0 for a
+    Returns the columns ``carry`` of every input row (all by default) as the struct ``row``, with ``size`` (its words; 0 for a
     null or blank text), ``source_size``, ``target`` (words wanted from its source) and
     ``copies`` (0 to ``most``). ``weights`` are dealt to the sources in code point order,
     over and over; null is a source of its own and comes last. Reruns give the same
@@ -61,7 +62,7 @@ def copies_to_take(
     identical rows is taken is open.
     """
     sized = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(source).alias("source"),
+        F.struct(*[F.col(f"`{c}`") for c in carry or docs.columns]).alias("row"), F.col(source).alias("source"),
         F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(F.col(doc_id), F.lit(seed)).alias("draw"))
     sized = sized.select(
