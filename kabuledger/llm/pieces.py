@@ -104,10 +104,10 @@ def _lattice(words: list[str], v: Vocabulary) -> _Lattice:
     offset = np.append(0, np.cumsum(as_long))
     place = np.repeat(np.arange(len(as_long)), as_long)
     word = np.arange(len(place)) - offset[place]
-    is_end, following = length[word] == place, offset[place + 1] + word
+    is_end, following = length[word] == place, (offset[place + 1] + word).astype(np.int32)
     flat = np.frombuffer("".join([*words, " "]).encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
     letters = flat[(np.cumsum(lengths) - lengths)[order][word] + place]
-    start = np.nonzero(~is_end)[0]
+    start = np.nonzero(~is_end)[0].astype(np.int32)  # a few megabytes of words have far fewer nodes than fit
     end, value, parts = start, np.zeros(len(start), np.uint64), []
     while len(start):
         value = value * _BASE + letters[end]
@@ -115,8 +115,8 @@ def _lattice(words: list[str], v: Vocabulary) -> _Lattice:
         known, end = v.hashes[at] == value, following[end]
         whole = known & (v.piece[at] >= 0)
         if not parts:
-            parts.append((start[~whole], end[~whole], np.full((~whole).sum(), BYTES_WEIGHT), _SPELLED - 1 + letters[start[~whole]].astype(np.int64)))
-        parts.append((start[whole], end[whole], v.weight[at[whole]], v.piece[at[whole]].astype(np.int64)))
+            parts.append((start[~whole], end[~whole], np.full((~whole).sum(), BYTES_WEIGHT), (_SPELLED - 1 + letters[start[~whole]].astype(np.int64)).astype(np.int32)))
+        parts.append((start[whole], end[whole], v.weight[at[whole]], v.piece[at[whole]]))
         known &= ~is_end[end]
         start, end, value = start[known], end[known], value[known]
     edges = [np.concatenate(column) for column in zip(*parts)]
@@ -145,7 +145,7 @@ def sample_words(words: list[str], tokens: np.ndarray, keys: np.ndarray, v: Voca
     node, token, drawn, counts = last[tokens], np.arange(len(tokens)), [], np.zeros(len(tokens), np.int64)
     while len(token):
         edge, final = first_edge[node], first_edge[node + 1] - 1
-        aim = running[edge] + _uniform(keys[token] + _STEP * np.uint64(len(drawn)))
+        aim = running[edge] + _uniform(keys[token] + np.uint64(len(drawn) * int(_STEP) % 2**64))
         pending = np.nonzero((running[edge + 1] <= aim) & (edge < final))[0]
         while len(pending):
             edge[pending] += 1
