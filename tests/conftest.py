@@ -13,6 +13,7 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+os.environ["PYTHONPATH"] = os.pathsep.join([str(Path(__file__).resolve().parents[1]), os.environ.get("PYTHONPATH", "")])  # of Spark's Python workers
 
 
 def data_dir() -> Path:
