@@ -1,4 +1,9 @@
-"""Command line: ``python -m kabuledger list`` or ``python -m kabuledger run NAME ROOT OUT``."""
+"""Command line.
+
+``python -m kabuledger list`` names the reports. ``python -m kabuledger run NAME ROOT OUT`` writes one as Parquet;
+``python -m kabuledger write FILES ROOT OUT`` writes files for people: split_reports and dividend_screens (a TSV per watch
+list), valuation_sheets (a TSV per portfolio), weekly_charts or quarantine.
+"""
 
 from __future__ import annotations
 
@@ -6,13 +11,15 @@ import sys
 
 
 def main(argv: list[str]) -> int:
+    from kabuledger.jobs import exports
     from kabuledger.jobs.catalog import JOBS
 
     if len(argv) >= 1 and argv[0] == "list":
         for name, fn in sorted(JOBS.items()):
             print(f"{name}\t{(fn.__doc__ or '').strip().splitlines()[0]}")
         return 0
-    if len(argv) == 4 and argv[0] == "run" and argv[1] in JOBS:
+    writer = getattr(exports, f"write_{argv[1]}", None) if len(argv) == 4 and argv[0] == "write" else None
+    if len(argv) == 4 and argv[0] == "run" and argv[1] in JOBS or writer:
         from pyspark.sql import SparkSession
 
         from kabuledger.plans.session import RECOMMENDED_CONF
@@ -21,7 +28,10 @@ def main(argv: list[str]) -> int:
         for key, value in RECOMMENDED_CONF.items():
             builder = builder.config(key, value)
         spark = builder.getOrCreate()
-        JOBS[argv[1]](spark, argv[2]).write.mode("errorifexists").parquet(argv[3])
+        if writer:
+            writer(spark, argv[2], argv[3])
+        else:
+            JOBS[argv[1]](spark, argv[2]).write.mode("errorifexists").parquet(argv[3])
         return 0
     print(__doc__, file=sys.stderr)
     return 2

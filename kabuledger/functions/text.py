@@ -20,10 +20,27 @@ def _c(x: Column | str) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+def _below_ties(x: Column) -> Column:
+    """``x``, moved slightly down where its seventh digit is a last 5 that C rounds down and Java up.
+
+    C looks at the binary value, which is seldom exactly half-way: it is compared with the
+    seven-digit decimal in whole numbers. True ties go to the even digit. Only ratios from 1/1024 to
+    9999 can be told apart this way; they include all valid ones.
+    """
+    shown = F.format_string("%.6e", x)
+    shift = 52 - F.floor(F.log2(x))
+    power = F.when(x.between(1 / 1024, 9999), F.pow(F.lit(2.0), shift)).otherwise(1.0)
+    binary = F.when(x.between(1 / 1024, 9999), x * power).cast("bigint").cast("decimal(19,0)")
+    written = shown.cast("double").try_cast("decimal(16,12)") * power.cast("bigint").cast("decimal(19,0)")
+    even = F.regexp_extract(shown, r"(\d)5e", 1).isin("0", "2", "4", "6", "8")
+    tie = shown.rlike("5e") & (shown.cast("double") == x)
+    return F.when(tie & ((binary < written) | ((binary == written) & even)), x * (1 - 1e-10)).otherwise(x)
+
+
 def g_format(x: Column | str) -> Column:
     """A double in C ``%g`` form: ``2.0`` gives ``2``, ``1.60382e-07`` stays in exponent form."""
     x = _c(x)
-    body = F.regexp_replace(F.format_string("%g", x), _TRAILING_ZEROS, "$1")
+    body = F.regexp_replace(F.format_string("%g", _below_ties(x)), _TRAILING_ZEROS, "$1")
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(x), F.lit("nan"))
@@ -74,7 +91,7 @@ def resolve_name(code: Column | str, long_name: Column | str, short_name: Column
 
 def clean_code(code: Column | str) -> Column:
     """A hand-typed code with surrounding white space removed and letters upper-cased."""
-    return F.upper(F.trim(_c(code)))
+    return F.upper(strip_all_space(code))
 
 
 def strip_all_space(x: Column | str) -> Column:

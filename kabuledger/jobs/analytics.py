@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kabuledger import config as C
+from kabuledger.functions.timecols import plus_days
 from kabuledger.jobs.portfolio import _valuation
 from kabuledger.operators import analytics as A
 from kabuledger.operators import fundamentals as FU
@@ -65,9 +66,9 @@ def return_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return A.return_percentiles(V.portfolio_totals(_valuation(Tables(spark, root))))
 
 
-def _trend(t: Tables) -> DataFrame:
+def _trend(t: Tables, first_week: str = C.TREND_FIRST_WEEK, last_week: str = C.TREND_LAST_WEEK) -> DataFrame:
     securities = t.securities
-    return A.weekly_trend(t.holdings, securities, t.splits, t.prices, C.TREND_FIRST_WEEK, C.TREND_LAST_WEEK,
+    return A.weekly_trend(t.holdings, securities, t.splits, t.prices, first_week, last_week,
                           marks_rows=securities.count())
 
 
@@ -88,7 +89,8 @@ def weekly_report(spark: SparkSession, root: str) -> DataFrame:
     """The weekly portfolio report for the report week."""
     t = Tables(spark, root)
     alloc = _allocation(t)
-    return A.weekly_report(_trend(t), A.sector_concentration(alloc),
+    trend = _trend(t, plus_days(C.REPORT_WEEK, -21), C.REPORT_WEEK)  # the weeks of its moving average
+    return A.weekly_report(trend, A.sector_concentration(alloc),
                            A.sector_returns(alloc, t.sector_moves, C.REPORT_WEEK), C.REPORT_WEEK)
 
 

@@ -1,6 +1,6 @@
 """File outputs: spreadsheet TSV reports, saved-report round trips and chart tables.
 
-Functions named ``write_*`` take an output folder and replace its content;
+Functions named ``write_*`` take an output folder that must not exist yet;
 the others return a DataFrame and keep their files in a fresh folder under
 the session's checkpoint directory.
 """
@@ -22,7 +22,7 @@ from kabuledger.operators import saved_report as SR
 from kabuledger.operators import screening as SC
 from kabuledger.operators import splits as S
 from kabuledger.operators import valuation as V
-from kabuledger.plans.session import scratch_folder
+from kabuledger.plans.session import durable, scratch_folder
 from kabuledger.sources.tables import Tables
 from kabuledger.sources.tsv import SPLIT_REPORT_SCHEMA, tsv_export, tsv_scan
 
@@ -35,11 +35,8 @@ def split_report_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the market-wide split report as TSV and return what a reader of the file sees."""
     folder = scratch_folder(spark, "split-report")
     tsv_export(_market_report(Tables(spark, root)), folder, C.SPLIT_REPORT_HEADERS, order_by=["code"])
-    return (
-        spark.read.schema(SPLIT_REPORT_SCHEMA).option("sep", "\t").option("header", True)
-        .option("enforceSchema", True).option("quote", '"').option("escape", '"')
-        .option("emptyValue", "").csv(folder)
-    )
+    # The report writes a missing close as N/A, and a reader of the file sees that text.
+    return tsv_scan(spark, folder, SPLIT_REPORT_SCHEMA).fillna(C.MISSING, ["close"])
 
 
 def parse_split_history(spark: SparkSession, root: str) -> DataFrame:
@@ -59,7 +56,7 @@ def valuation_from_saved_report(spark: SparkSession, root: str) -> DataFrame:
 
 def write_split_reports(spark: SparkSession, root: str, out: str) -> DataFrame:
     """One TSV per watch list (rows in list order) and the run counts per list."""
-    rep = _split_report(Tables(spark, root)).cache()
+    rep = durable(_split_report(Tables(spark, root)))
     tsv_export(rep, out, C.SPLIT_REPORT_HEADERS, order_by=["ord"], partition_by=["list_id"], columns=REPORT_COLUMNS)
     return R.run_summary(rep)
 
@@ -99,8 +96,8 @@ def write_dividend_screens(spark: SparkSession, root: str, out: str) -> None:
 def write_weekly_charts(spark: SparkSession, root: str, out: str) -> None:
     """The chart tables of the weekly report: sector allocation, sector returns and weekly trend."""
     t = Tables(spark, root)
-    alloc = A.sector_allocation(_valuation(t), t.securities).cache()
-    alloc.write.mode("errorifexists").parquet(f"{out}/sector_allocation")
+    A.sector_allocation(_valuation(t), t.securities).write.mode("errorifexists").parquet(f"{out}/sector_allocation")
+    alloc = spark.read.parquet(f"{out}/sector_allocation")
     A.sector_returns(alloc, t.sector_moves, C.REPORT_WEEK).write.mode("errorifexists").parquet(f"{out}/sector_returns")
     A.weekly_trend(t.holdings, t.securities, t.splits, t.prices, C.TREND_FIRST_WEEK, C.TREND_LAST_WEEK) \
         .write.mode("errorifexists").partitionBy("week").parquet(f"{out}/weekly_trend")

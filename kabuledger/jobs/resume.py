@@ -19,22 +19,24 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from kabuledger.config import FETCH_FAILED
 from kabuledger.jobs.market import REPORT_COLUMNS
 from kabuledger.operators import reports as R
 from kabuledger.operators import screening as SC
+from kabuledger.plans.session import durable, read_if_present
 from kabuledger.sources.tables import Tables
 
 SCREEN_COLUMNS = ["list_id", "ord", "code", "yield_pct", "yield_flag", "has_benefit", "min_shares", "publication"]
 
 
 def _committed(spark: SparkSession, store: str) -> DataFrame | None:
-    try:
-        return spark.read.option("basePath", store).parquet(f"{store}/run=*/batch=*")
-    except AnalysisException:
-        return None
+    return read_if_present(spark, f"{store}/run=*/batch=*", basePath=store)
+
+
+def _of(codes: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """The rows of each table that belong to ``codes``, so that finished codes are not aggregated again."""
+    return [table.join(codes, "code", "left_semi") for table in tables]
 
 
 def _new_run_id() -> str:
@@ -64,7 +66,8 @@ def resume_market_split_report(spark: SparkSession, root: str, store: str, batch
                            ~F.col("name").startswith(FETCH_FAILED))
 
     def compute(part: DataFrame) -> DataFrame:
-        return R.code_report(part, t.securities, t.splits, t.prices, t.fetch_errors).select(*REPORT_COLUMNS)
+        codes = durable(part.select("code").distinct())
+        return R.code_report(part, *_of(codes, t.securities, t.splits, t.prices, t.fetch_errors)).select(*REPORT_COLUMNS)
 
     return _run_batches(codes, ["code"], compute, store, batches, max_batches)
 
@@ -85,7 +88,8 @@ def resume_dividend_screen(spark: SparkSession, root: str, store: str, batches:
     uni = R.pending_keys(R.watchlist_universe(t.watchlist), _committed(spark, store), ["list_id", "code"])
 
     def compute(part: DataFrame) -> DataFrame:
-        rows = SC.screen_rows(part.select("code").distinct(), t.fundamentals, t.benefit_pages)
+        codes = durable(part.select("code").distinct())
+        rows = SC.screen_rows(codes, *_of(codes, t.fundamentals, t.benefit_pages))
         return part.join(rows, "code", "left").select(*SCREEN_COLUMNS)
 
     return _run_batches(uni, ["list_id", "code"], compute, store, batches, max_batches)

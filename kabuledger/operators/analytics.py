@@ -69,15 +69,16 @@ def sector_concentration(allocation: DataFrame) -> DataFrame:
 def portfolio_top_movers(valuation: DataFrame, k: int = 3) -> DataFrame:
     """Each portfolio's ``k`` best and ``k`` worst positions by return.
 
-    ``row_number() <= k`` lets Spark keep only ``k`` rows per portfolio in
+    Each position stands once on either side, so one ranking serves both.
+    ``row_number() <= k`` lets Spark keep only ``k`` rows per portfolio and side in
     each partition before the shuffle, so a huge portfolio stays cheap.
     """
     v = valuation.where(F.col("pnl_pct").isNotNull()).select("portfolio_id", "code", "pnl_pct")
-    best = Window.partitionBy("portfolio_id").orderBy(F.col("pnl_pct").desc(), "code")
-    worst = Window.partitionBy("portfolio_id").orderBy(F.col("pnl_pct").asc(), "code")
-    b = v.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).withColumn("side", F.lit("best"))
-    w = v.withColumn("rank", F.row_number().over(worst)).where(F.col("rank") <= k).withColumn("side", F.lit("worst"))
-    return b.unionByName(w).select("portfolio_id", "side", F.col("rank").cast("int").alias("rank"), "code", "pnl_pct")
+    sides = v.select("*", F.explode(F.array(F.lit("best"), F.lit("worst"))).alias("side"))
+    key = F.when(F.col("side") == "best", -F.col("pnl_pct")).otherwise(F.col("pnl_pct"))
+    ranked = sides.withColumn("key", key).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("portfolio_id", "side").orderBy("key", "code")))
+    return ranked.where(F.col("rank") <= k).select("portfolio_id", "side", F.col("rank").cast("int").alias("rank"), "code", "pnl_pct")
 
 
 def portfolio_dividend_income(valuation: DataFrame, fundamentals: DataFrame) -> DataFrame:
@@ -132,9 +133,14 @@ def holder_counts(holdings: DataFrame) -> DataFrame:
     )
 
 
-def approx_holder_counts(holdings: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog estimate of distinct portfolios per code; repeats never inflate it."""
-    return holdings.groupBy("code").agg(F.approx_count_distinct("portfolio_id", rsd).cast("double").alias("holders_est"))
+def approx_holder_counts(holdings: DataFrame, log_registers: int = 16) -> DataFrame:
+    """HyperLogLog estimate of distinct portfolios per code; repeats never inflate it.
+
+    The sketch of a code with few holders takes a few bytes and that of any other 64 KB
+    (a standard error of 0.4% with 2^16 registers), so map tasks stay small.
+    """
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("portfolio_id", log_registers))
+    return holdings.groupBy("code").agg(F.coalesce(estimate, F.lit(0)).cast("double").alias("holders_est"))
 
 
 def return_percentiles(totals: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -324,14 +330,12 @@ def weekly_report(trend: DataFrame, concentration: DataFrame, returns: DataFrame
 def position_weights(valuation: DataFrame) -> DataFrame:
     """Each valued position's share of its portfolio's valued total, for the diversification review.
 
-    Portfolio totals are a grouped aggregate joined back with ``lookup_join``
-    (broadcast when the number of portfolios allows, else salted by code),
-    so a portfolio with very many positions is not gathered into one task.
+    A portfolio has one row per code at most, so its total is a window over a bounded number of rows and the
+    valuation is computed once.
     """
     v = valued(valuation).select("portfolio_id", "code", "value")
-    totals = v.groupBy("portfolio_id").agg(F.sum("value").alias("_total"))
-    j = lookup_join(v, totals, ["portfolio_id"], "left", salt_by=["code"])
-    return j.select("portfolio_id", "code", "value",
+    totals = v.withColumn("_total", F.sum("value").over(Window.partitionBy("portfolio_id")))
+    return totals.select("portfolio_id", "code", "value",
                     F.when(F.col("_total") != 0, F.col("value") / F.col("_total")).alias("weight"))
 
 

@@ -253,11 +253,14 @@ def split_price_check(prices: DataFrame, splits: DataFrame, tolerance: float = 0
         .select("code", local_date("ex_ts", zone).alias("d"), "ratio").dropDuplicates()
         .select("code", "d", F.lit(0).alias("kind"), F.lit(None).cast("decimal(18,4)").alias("close"), "ratio")
     )
+    # Both neighbours are running values, one in each direction: a frame that ends at the
+    # last row would be evaluated anew for every row.
     w = Window.partitionBy("code").orderBy("d", "kind")
+    back = Window.partitionBy("code").orderBy(F.desc("d"), F.desc("kind"))
     both = bars.unionByName(ev).select(
         "*",
         F.last("close", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("before_close"),
-        F.first("close", ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing)).alias("after_close"),
+        F.last("close", ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, -1)).alias("after_close"),
     )
     checked = both.where((F.col("kind") == 0) & F.col("before_close").isNotNull() & F.col("after_close").isNotNull())
     implied = F.try_divide(F.col("before_close").cast("double"), F.col("after_close").cast("double"))

@@ -19,41 +19,59 @@ from kabuledger.operators.reports import watchlist_universe
 _BENEFIT_CELL = r"(?s)<th[^>]*>\s*優待内容\s*</th>\s*<td[^>]*>(.*?)</td>"
 _SHARES_CELL = r"(?s)<th[^>]*>\s*必要株数\s*</th>\s*<td[^>]*>(.*?)</td>"
 _SECTION = r"""id\s*=\s*["']yutai["']"""
-# HTML entities decoded in benefit text.
-_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&nbsp;", " "), ("&amp;", "&")]
+# Named HTML entities decoded in benefit text; the ampersand comes last, so that no text is decoded twice.
+_ENTITIES = {
+    "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": " ", "yen": "¥", "copy": "©", "reg": "®", "trade": "™", "deg": "°",
+    "times": "×", "middot": "·", "bull": "•", "hellip": "…", "ndash": "–", "mdash": "—", "lsquo": "‘", "rsquo": "’", "ldquo": "“",
+    "rdquo": "”", "laquo": "«", "raquo": "»", "ensp": " ", "emsp": " ", "thinsp": " ", "amp": "&",
+}
+
+
+def _numbered(text: Column, pattern: str, base: int) -> Column:
+    """Decode numeric entities; ``pattern`` captures the number. Numbers beyond Unicode stay as they are."""
+    def decoded(done: Column, entity: Column) -> Column:
+        number = F.conv(F.regexp_extract(entity, pattern, 1), base, 10).try_cast("bigint")
+        letter = F.decode(F.unhex(F.lpad(F.hex(number), 8, "0")), "UTF-32")
+        return F.when(number.between(1, 0xD7FF) | number.between(0xE000, 0x10FFFF), F.replace(done, entity, letter)).otherwise(done)
+
+    return F.aggregate(F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0))), text, decoded)
 
 
 def html_text(cell: Column) -> Column:
     """Visible text of an HTML fragment: ``<br>`` as a space, tags dropped, entities decoded, spaces collapsed."""
     t = F.regexp_replace(cell, r"(?i)<br\s*/?>", " ")
     t = F.regexp_replace(t, r"<[^>]*>", "")
-    for ent, ch in _ENTITIES:
-        t = F.replace(t, F.lit(ent), F.lit(ch))
+    t = _numbered(_numbered(t, r"&#([0-9]{1,7});", 10), r"&#[xX]([0-9a-fA-F]{1,6});", 16)
+    for name, ch in _ENTITIES.items():
+        t = F.replace(t, F.lit(f"&{name};"), F.lit(ch))
     t = F.regexp_replace(t, r"[\s　]+", " ")
     return F.regexp_replace(t, r"^ | $", "")
 
 
 def share_count(cell: Column) -> Column:
     """Integer in a minimum-holding cell such as ``1,000株以上`` or ``１００株以上``; null without digits."""
-    t = F.translate(cell, "０１２３４５６７８９，", "0123456789,")
+    t = F.translate(F.regexp_replace(cell, r"<[^>]*>", ""), "０１２３４５６７８９，", "0123456789,")
     t = F.regexp_replace(t, ",", "")
     digits = F.regexp_extract(t, r"(\d+)", 1)
     return F.when(digits != "", digits.try_cast("int"))
 
 
 def extract_benefits(benefit_pages: DataFrame) -> DataFrame:
-    """Benefit fields from each code's latest status-200 page."""
+    """Benefit fields from each code's latest status-200 page.
+
+    Pages are parsed where they are read, so only the few fields of a page are shuffled, not its HTML.
+    """
     ok = benefit_pages.where(F.col("status") == 200)
-    latest = ok.groupBy("code").agg(F.max(F.struct("fetched_at", "page_id", "html")).alias("p")).select(
-        "code", F.col("p.page_id").alias("page_id"), F.col("p.html").alias("html"))
     has_section = F.col("html").rlike(_SECTION)
     has_row = F.col("html").rlike(_BENEFIT_CELL)
     benefit = F.when(has_section & has_row, True).when(has_section, False)
     text = F.when(has_section & has_row, html_text(F.regexp_extract("html", _BENEFIT_CELL, 1)))
     shares = F.when(has_section & has_row & F.col("html").rlike(_SHARES_CELL),
                     share_count(F.regexp_extract("html", _SHARES_CELL, 1)))
-    return latest.select("code", "page_id", benefit.alias("has_benefit"), text.alias("benefit_text"),
-                         shares.alias("min_shares"))
+    fields = ["has_benefit", "benefit_text", "min_shares"]
+    parsed = ok.select("code", "fetched_at", "page_id", benefit.alias("has_benefit"), text.alias("benefit_text"), shares.alias("min_shares"))
+    latest = parsed.groupBy("code").agg(F.max(F.struct("fetched_at", "page_id", *fields)).alias("p"))
+    return latest.select("code", *[F.col(f"p.{c}").alias(c) for c in ["page_id", *fields]])
 
 
 def screen_rows(codes: DataFrame, fundamentals: DataFrame, benefit_pages: DataFrame,

@@ -73,17 +73,18 @@ def status_of(has_anomaly: Column, quantity: Column, close: Column) -> Column:
 def value_positions(pos: DataFrame, marks: DataFrame, marks_rows: int | None = None) -> DataFrame:
     """Join positions to per-code marks and compute status and measures."""
     j = lookup_join(pos, marks, ["code"], "left", salt_by=["portfolio_id"], lookup_rows=marks_rows)
-    status = status_of(F.col("has_anomaly"), F.col("quantity"), F.col("adj_close"))
+    close = F.col("adj_close").cast("decimal(18,4)")
+    status = status_of(F.col("has_anomaly"), F.col("quantity"), close)
     valued = status == VALUED
     factor = F.coalesce("factor", F.lit(1.0))
     adj_q = F.when(valued, F.col("quantity").cast("double") * factor)
-    value = adj_q * F.col("adj_close")
+    value = adj_q * close.cast("double")
     pnl = value - F.col("base_value").cast("double")
     pct = F.when(F.col("base_value") != 0, F.lit(100.0) * pnl / F.col("base_value").cast("double"))
     return j.select(
         "portfolio_id", "code", "name", "quantity", "base_value",
         factor.alias("factor"),
-        F.col("adj_close").cast("decimal(18,4)").alias("close"),
+        close.alias("close"),
         status.alias("status"),
         adj_q.alias("adj_quantity"), value.alias("value"), pnl.alias("pnl"), pct.alias("pnl_pct"),
     )
@@ -155,15 +156,30 @@ def position_notes(valuation: DataFrame, remarks: DataFrame) -> DataFrame:
     return j.select("portfolio_id", "code", "status", F.coalesce("note", F.lit("")).alias("note"))
 
 
+def rounded_quotient(n: Column, d: Column, places: int) -> Column:
+    """``n / d`` rounded once, half-even, to ``places``: from the whole quotient and its remainder."""
+    n = n * F.lit(10**places)
+    rest = n % d
+    whole = ((n - rest) / d).cast("decimal(30,0)")
+    twice, size = F.abs(rest) * 2, F.abs(d)
+    away = (twice > size) | ((twice == size) & (whole % 2 != 0))
+    step = F.when((rest < 0) != (d < 0), -1).otherwise(1)
+    return ((whole + F.when(away, step).otherwise(0)) / F.lit(10**places)).cast(f"decimal(38,{places})")
+
+
 def exact_measures(valuation: DataFrame) -> DataFrame:
-    """Valuation measures recomputed in exact decimal arithmetic for the report text."""
+    """Valuation measures recomputed in exact decimal arithmetic for the report text.
+
+    The types hold share counts up to 10^17 after splits; a larger one has no text. ``x_pct`` is rounded to one place.
+    """
     valued = F.col("status") == VALUED
     adj_q = F.bround(
-        F.col("quantity").cast("decimal(24,6)") * F.col("factor").cast("decimal(20,10)"), 6
-    ).try_cast("decimal(21,6)")
-    value = adj_q * F.col("close").cast("decimal(16,4)")
-    pnl = value - F.col("base_value")
-    pct = F.try_divide(F.lit(100) * pnl, F.nullif(F.col("base_value"), F.lit(0)))
+        F.col("quantity").try_cast("decimal(20,6)") * F.col("factor").try_cast("decimal(24,10)"), 6
+    ).try_cast("decimal(23,6)")
+    value = (adj_q * F.col("close").try_cast("decimal(14,4)")).try_cast("decimal(33,10)")
+    pnl = (value - F.col("base_value").try_cast("decimal(26,4)")).try_cast("decimal(33,10)")
+    base = F.nullif(F.col("base_value").try_cast("decimal(26,4)"), F.lit(0))
+    pct = rounded_quotient(pnl * F.lit(100), base, 1)
     return valuation.select(
         "*",
         F.when(valued, adj_q).alias("x_quantity"),

@@ -79,7 +79,7 @@ hv AS (
   SELECT portfolio_id, code, name, quantity, base_value, factor,
          adj_close::DECIMAL(18,4) AS close, status,
          CASE WHEN status = 'valued' THEN quantity::DOUBLE * factor END AS adj_quantity,
-         CASE WHEN status = 'valued' THEN quantity::DOUBLE * factor * adj_close END AS value,
+         CASE WHEN status = 'valued' THEN quantity::DOUBLE * factor * adj_close::DECIMAL(18,4)::DOUBLE END AS value,
          adj_close AS adj_close_d
   FROM st
 )

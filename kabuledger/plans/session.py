@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the jobs are written for. Shuffles start wide and adaptive
@@ -58,3 +59,13 @@ def durable(df: DataFrame) -> DataFrame:
     """Materialise ``df`` into the reliable checkpoint directory and cut its lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def read_if_present(spark: SparkSession, path: str, **options: str) -> DataFrame | None:
+    """The Parquet rows at ``path``, or ``None`` if nothing has been written there. Any other failure is raised."""
+    try:
+        return spark.read.options(**options).parquet(path)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in (error.getCondition() or ""):
+            raise
+        return None

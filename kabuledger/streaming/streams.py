@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kabuledger.functions.timecols import local_date, local_time
+from kabuledger.operators.common import latest_per_key
 from kabuledger.operators.fundamentals import dividend_yield, yield_flag
 from kabuledger.operators.screening import extract_benefits
 from kabuledger.operators.splits import valid_ratio
@@ -36,7 +37,7 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def fundamentals_upsert(spark: SparkSession, source: str, table: str, checkpoint: str,
-                        buckets: int = 64, files_per_batch: int = 1) -> None:
+                        buckets: int = 64, files_per_batch: int = 100) -> None:
     """Keep one current fundamentals row per code: latest ``fetched_at``, then ``received_at``, then price."""
     cols = ["code", "fetched_at", "received_at", "price", "dps", "market_cap", "per", "pbr", "roe",
             "yield_pct", "equity_ratio", "operating_margin"]
@@ -48,7 +49,7 @@ def fundamentals_upsert(spark: SparkSession, source: str, table: str, checkpoint
 
 
 def bar_upsert(spark: SparkSession, source: str, table: str, checkpoint: str,
-               buckets: int = 64, files_per_batch: int = 1) -> None:
+               buckets: int = 64, files_per_batch: int = 100) -> None:
     """Keep one current bar per code and market date: latest delivery, then larger close."""
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
@@ -59,7 +60,7 @@ def bar_upsert(spark: SparkSession, source: str, table: str, checkpoint: str,
 
 
 def split_alerts(spark: SparkSession, source: str, holdings: DataFrame, table: str, checkpoint: str,
-                 files_per_batch: int = 1) -> None:
+                 files_per_batch: int = 100) -> None:
     """Append one alert per newly delivered split event of a held security.
 
     The holder counts are computed once from the static holdings and kept
@@ -74,30 +75,43 @@ def split_alerts(spark: SparkSession, source: str, holdings: DataFrame, table: s
             "code", local_time("ex_ts").alias("ex_local"), "ratio", "n_portfolios",
             (~valid_ratio("ratio")).alias("is_anomalous"), "first_received_at",
         )
-        append_new(alerts, table, ["code", "ex_local", "ratio"])
+        append_new(alerts.withColumn("ex_year", F.year("ex_local")), table, ["code", "ex_local", "ratio"], "ex_year")
 
     _run(_source(spark, "splits", source, files_per_batch), handle, checkpoint)
 
 
+#: What a refreshed snapshot adds to its key.
+REFRESHED = ["yield_pct", "yield_flag", "has_benefit", "min_shares"]
+
+
 def incremental_refresh(spark: SparkSession, source: str, benefit_pages: DataFrame, table: str,
-                        checkpoint: str, files_per_batch: int = 1) -> None:
-    """Screen arriving fundamentals snapshots: yield, outlier flag and benefit fields, appended once each."""
+                        checkpoint: str, files_per_batch: int = 100) -> None:
+    """Screen arriving fundamentals snapshots: yield, outlier flag and benefit fields.
+
+    Every micro-batch appends its rows with the measures they came from, without looking at earlier ones.
+    ``read_refreshed`` returns one row per snapshot, that with the larger price, in whatever order they arrived.
+    """
     benefits = durable(extract_benefits(benefit_pages).select("code", "has_benefit", "min_shares"))
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         keys = ["code", "fetched_at", "received_at"]
         best = batch.groupBy(*keys).agg(F.max(F.struct("price", "dps")).alias("m"))
         y = dividend_yield(F.col("m.dps"), F.col("m.price"))
-        rows = best.select(*keys, y.alias("yield_pct")).withColumn("yield_flag", yield_flag("yield_pct"))
+        rows = best.select(*keys, "m.price", "m.dps", y.alias("yield_pct")).withColumn("yield_flag", yield_flag("yield_pct"))
         rows = rows.join(benefits, "code", "left")
-        append_new(rows.select(*keys, "yield_pct", "yield_flag", "has_benefit", "min_shares"), table, keys)
+        rows.select(*keys, "price", "dps", *REFRESHED).write.mode("append").parquet(table)
 
     _run(_source(spark, "fundamentals", source, files_per_batch), handle, checkpoint)
 
 
+def read_refreshed(spark: SparkSession, table: str) -> DataFrame:
+    """One row per snapshot written by ``incremental_refresh``; repeats keep the larger price, then the larger dividend."""
+    return latest_per_key(spark.read.parquet(table), ["code", "fetched_at", "received_at"], ["price", "dps"]).drop("price", "dps")
+
+
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """A table written by one of the streams: its current rows, without bucket bookkeeping."""
+    """The current rows of a table kept by one of the upserts, without bucket bookkeeping."""
     df = read_current(spark, table)
     if df is None:
         raise FileNotFoundError(f"no table has been written at {table}")
-    return df.drop(BUCKET) if BUCKET in df.columns else df
+    return df.drop(BUCKET)

@@ -2,11 +2,15 @@
 
 The current table is Parquet, partitioned into hash buckets of the key and,
 inside each bucket, into versions: ``<table>/bucket=<b>/version=<v>/``. Each
-micro-batch is reduced to one row per key, merged with the latest version of
-only the buckets it touches, and written as a new version of those buckets.
-Nothing is deleted or rewritten in place: readers take, per bucket, the
-highest version, so a reader never sees a half-replaced bucket, and old
-versions stay until an operator compacts them.
+micro-batch is reduced to one row per key, merged with the current version of
+only the buckets it touches, and written as a new version of those buckets, one
+file each. Only when that write has succeeded is the version recorded under
+``<table>/_commits``, in a file that appears at once or not at all. Readers take,
+per bucket, the last recorded version: what an interrupted merge left behind
+is never read, and its replay starts from the same rows as before.
+
+Nothing is deleted or rewritten in place. ``compact`` writes the current rows to
+a new table, after which the old folder can be removed.
 
 The merge keeps, per key, the row with the largest ordering tuple (for
 example the latest ``fetched_at``, then the latest ``received_at``). That
@@ -18,13 +22,14 @@ a micro-batch after a failure gives the same table.
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from kabuledger.operators.common import latest_per_key
+from kabuledger.plans.session import read_if_present
 
 BUCKET = "bucket"
 VERSION = "version"
@@ -34,35 +39,27 @@ def bucket_of(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
-def _stored(spark, table: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table)
-    except AnalysisException:
-        return None
+def _committed_versions(spark: SparkSession, table: str) -> dict[int, str]:
+    """The last recorded version of every bucket: at most one entry per bucket."""
+    commits = read_if_present(spark, f"{table}/_commits")
+    return {} if commits is None else {b: v for b, v in commits.groupBy(BUCKET).agg(F.max(VERSION)).collect()}
 
 
-def _newest_versions(stored: DataFrame) -> dict[int, int]:
-    """The newest version of every bucket: at most one entry per bucket, read from partition values."""
-    return {b: v for b, v in stored.groupBy(BUCKET).agg(F.max(VERSION)).collect()}
+def _rows_of(spark: SparkSession, table: str, versions: dict[int, str]) -> DataFrame:
+    """The rows of these versions; the scan lists their folders and no others."""
+    folders = [f"{table}/{BUCKET}={b}/{VERSION}={v}" for b, v in sorted(versions.items())]
+    return spark.read.option("basePath", table).parquet(*folders).drop(VERSION)
 
 
-def _latest_versions(stored: DataFrame, newest: dict[int, int]) -> DataFrame:
-    # A filter on partition columns only, so the scan skips the folders of
-    # superseded versions and a read does not grow with the table's history.
-    if not newest:
-        return stored.where(F.lit(False))
-    pairs = [F.lit(x) for b, v in sorted(newest.items()) for x in (b, v)]
-    return stored.where(F.col(VERSION) == F.create_map(*pairs)[F.col(BUCKET)])
+def read_current(spark: SparkSession, table: str) -> DataFrame | None:
+    """The current rows of a versioned table (with its bucket column), or ``None`` before the first merge."""
+    versions = _committed_versions(spark, table)
+    return _rows_of(spark, table, versions) if versions else None
 
 
-def read_current(spark, table: str) -> DataFrame | None:
-    """The current rows of a versioned table (with its bucket column), or ``None`` before the first write."""
-    stored = _stored(spark, table)
-    if stored is None:
-        return None
-    if VERSION not in stored.columns:
-        return stored
-    return _latest_versions(stored, _newest_versions(stored)).drop(VERSION)
+def _commit(spark: SparkSession, table: str, buckets: Sequence[int], version: str) -> None:
+    rows = spark.createDataFrame([(b, version) for b in buckets], f"{BUCKET} int, {VERSION} string")
+    rows.coalesce(1).write.mode("append").parquet(f"{table}/_commits")
 
 
 def merge_latest(batch: DataFrame, table: str, keys: Sequence[str], order: Sequence[str],
@@ -74,24 +71,38 @@ def merge_latest(batch: DataFrame, table: str, keys: Sequence[str], order: Seque
     touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
     if not touched:
         return
-    stored = _stored(spark, table)
-    version = int(time.time() * 1000)
-    if stored is not None:
-        if VERSION not in stored.columns:
-            raise ValueError(f"{table} has no {VERSION} folders; copy its rows (read_current) to a new table first")
-        newest = _newest_versions(stored)
-        version = max(version, max(newest.values(), default=0) + 1)
-        touched_newest = {b: newest[b] for b in touched if b in newest}
-        current = _latest_versions(stored, touched_newest).select(*incoming.columns)
-        both = current.unionByName(incoming)
-    else:
-        both = incoming
+    committed = _committed_versions(spark, table)
+    before = {b: committed[b] for b in touched if b in committed}
+    both = _rows_of(spark, table, before).select(*incoming.columns).unionByName(incoming) if before else incoming
+    # Versions sort by time; a clock set back must not put a new one before the last.
+    last = max((int(v.split("-")[0]) for v in committed.values()), default=0)
+    version = f"{max(int(time.time() * 1000), last + 1):015d}-{uuid.uuid4().hex[:8]}"
     merged = latest_per_key(both.drop(BUCKET), keys, order).withColumn(BUCKET, bucket_of(keys, buckets))
-    merged.withColumn(VERSION, F.lit(version)).write.mode("append").partitionBy(BUCKET, VERSION).parquet(table)
-
-
-def append_new(rows: DataFrame, table: str, keys: Sequence[str]) -> None:
-    """Append the rows whose key is not in ``table`` yet; a replayed batch adds nothing twice."""
-    current = _stored(rows.sparkSession, table)
-    fresh = rows if current is None else rows.join(current.select(*keys), list(keys), "left_anti")
-    fresh.write.mode("append").parquet(table)
+    merged.withColumn(VERSION, F.lit(version)).repartition(len(touched), BUCKET) \
+        .write.mode("append").partitionBy(BUCKET, VERSION).parquet(table)
+    _commit(spark, table, touched, version)
+
+
+def compact(spark: SparkSession, table: str, into: str) -> None:
+    """Write the current rows of ``table`` to a new table at ``into``, one version per bucket."""
+    versions = _committed_versions(spark, table)
+    if versions:
+        version = max(versions.values())
+        _rows_of(spark, table, versions).withColumn(VERSION, F.lit(version)).repartition(len(versions), BUCKET) \
+            .write.mode("errorifexists").partitionBy(BUCKET, VERSION).parquet(into)
+        _commit(spark, into, sorted(versions), version)
+
+
+def append_new(rows: DataFrame, table: str, keys: Sequence[str], part: str) -> None:
+    """Append the rows whose key is not in ``table`` yet; a replayed batch adds nothing twice.
+
+    ``part`` is a coarse column that follows from the key, such as a year. The table is partitioned by
+    it and only the batch's own partitions are searched.
+    """
+    spark = rows.sparkSession
+    current = read_if_present(spark, table)
+    if current is not None:
+        parts = [r[0] for r in rows.select(part).distinct().collect()]
+        seen = current.where(F.col(part).isin(parts)).select(*keys)
+        rows = rows.join(seen, list(keys), "left_anti")
+    rows.write.mode("append").partitionBy(part).parquet(table)

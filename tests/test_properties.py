@@ -100,15 +100,12 @@ def test_return_percentiles_are_within_rank_error(spark, small_root):
         assert ranks and min(abs(r - exact_rank) for r in ranks) <= 0.01 * n
 
 
-def _is_c_tie(x: float) -> bool:
-    digits = repr(abs(x)).split("e")[0].replace(".", "").lstrip("0")
-    return len(digits) == 7 and digits.endswith("5")
-
-
 @settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.floats(min_value=1e-12, max_value=1e12, allow_nan=False), min_size=150, max_size=150))
-def test_ratio_text_matches_c_printf(spark, values):
-    values = [v for v in values if not _is_c_tie(v)]
+@given(st.lists(st.floats(min_value=0.001, max_value=1000, allow_nan=False), min_size=100, max_size=100),
+       st.lists(st.tuples(st.integers(100_000, 999_999), st.integers(-9, -4)), min_size=100, max_size=100))
+def test_ratio_text_matches_c_printf(spark, values, digits):
+    # Beside any ratios, those whose seventh and last digit is a 5.
+    values += [v for n, e in digits if 0.001 <= (v := float(f"{n}5e{e}")) <= 1000]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r.t for r in df.select(g_format("x").alias("t")).collect()]
     assert got == ["%g" % v for v in values]
