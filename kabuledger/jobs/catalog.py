@@ -19,6 +19,10 @@ JOBS = {
     "unvalued_positions": portfolio.unvalued_positions,
     "position_notes": portfolio.position_notes,
     "valuation_text": portfolio.valuation_text,
+    "dividend_income_by_month": portfolio.dividend_income_by_month,
+    "hold_total_return": portfolio.hold_total_return,
+    "dca_simulation": portfolio.dca_simulation,
+    "hold_vs_actual": portfolio.hold_vs_actual,
     "security_universe": market.security_universe,
     "security_master": market.security_master,
     "resolve_name": market.resolve_name,

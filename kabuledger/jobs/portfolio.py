@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kabuledger import config as C
+from kabuledger.operators import income as I
 from kabuledger.operators import valuation as V
 from kabuledger.sources.tables import Tables
 
@@ -57,3 +59,27 @@ def position_notes(spark: SparkSession, root: str) -> DataFrame:
 def valuation_text(spark: SparkSession, root: str) -> DataFrame:
     """The valuation measures as spreadsheet text."""
     return V.valuation_text(_valuation(Tables(spark, root)))
+
+
+def dividend_income_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Expected dividend cash of each portfolio per payment month."""
+    t = Tables(spark, root)
+    return I.dividend_income_by_month(t.holdings, t.splits, t.dividends, C.PERIOD_START[:10], C.TARGET[:10])
+
+
+def hold_total_return(spark: SparkSession, root: str) -> DataFrame:
+    """What each portfolio has earned with dividends counted, beside the price gain."""
+    t = Tables(spark, root)
+    return I.hold_total_return(_valuation(t), t.splits, t.dividends, C.PERIOD_START[:10], C.TARGET[:10])
+
+
+def dca_simulation(spark: SparkSession, root: str) -> DataFrame:
+    """Buying each security for a fixed sum every month against investing everything at the start."""
+    t = Tables(spark, root)
+    return I.dca_simulation(t.securities, t.prices, t.splits)
+
+
+def hold_vs_actual(spark: SparkSession, root: str) -> DataFrame:
+    """What each portfolio would be worth untraded, beside what its owner has after all trades."""
+    t = Tables(spark, root)
+    return I.hold_vs_actual(_valuation(t), t.trades, t.securities, t.splits, t.prices)

@@ -114,11 +114,12 @@ def adjusted_quantity(holdings: DataFrame, splits: DataFrame, period: Period = P
                     (F.col("quantity").cast("double") * factor).alias("adj_quantity"))
 
 
-def portfolio_totals(valuation: DataFrame) -> DataFrame:
+def portfolio_totals(valuation: DataFrame, *more: Column) -> DataFrame:
     """Per portfolio: value of the valued positions against their base, and the unvalued rest.
 
     Return is measured over valued positions only; unvalued positions are
     counted and their base value reported beside it, never written down.
+    ``more`` aggregates are computed in the same pass and returned after the others.
     """
     valued = F.col("status") == VALUED
     agg = valuation.groupBy("portfolio_id").agg(
@@ -129,11 +130,12 @@ def portfolio_totals(valuation: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(valued, F.col("pnl"))), F.lit(0.0)).alias("pnl"),
         F.count_if(~valued).alias("n_unvalued"),
         F.coalesce(F.sum(F.when(~valued, F.col("base_value"))).cast("double"), F.lit(0.0)).alias("base_unvalued"),
+        *more,
     )
     return agg.select(
         "portfolio_id", "n_positions", "n_valued", "base_value", "value", "pnl",
         F.when(F.col("base_value") != 0, F.lit(100.0) * F.col("pnl") / F.col("base_value")).alias("pnl_pct"),
-        "n_unvalued", "base_unvalued",
+        "n_unvalued", "base_unvalued", *agg.columns[8:],
     )
 
 

@@ -67,6 +67,16 @@ SCHEMAS: dict[str, T.StructType] = {
         ("code", T.StringType()), ("note", T.StringType()),
         ("noted_at", T.TimestampType()),
     ),
+    "dividends": _schema(
+        ("code", T.StringType()), ("record_on", T.DateType()), ("pay_on", T.DateType()),
+        ("amount", T.DecimalType(18, 4)), ("announced_at", T.TimestampType()),
+    ),
+    "trades": _schema(
+        ("trade_id", T.LongType()), ("portfolio_id", T.LongType()), ("account", T.StringType()),
+        ("code", T.StringType()), ("side", T.StringType()), ("traded_at", T.TimestampType()),
+        ("quantity", T.DecimalType(18, 6)), ("price", T.DecimalType(18, 4)),
+        ("fee", T.DecimalType(18, 4)), ("tax", T.DecimalType(18, 4)),
+    ),
 }
 
 
