@@ -35,6 +35,9 @@ BYTES_WEIGHT = -20.0
 #: Multiplier of the rolling hash that finds pieces, and of the draws' counter.
 _BASE, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1B54A32D192ED03)
 
+#: Leading bits by which hashes are looked up; few hashes share them.
+_LEADING = 17
+
 #: From here on, a number in a lattice means a character spelled in bytes.
 _SPELLED = 1 << 24
 
@@ -42,7 +45,8 @@ _SPELLED = 1 << 24
 class Vocabulary(NamedTuple):
     """Pieces of a model with byte fallback, by the hash of their text and of all its beginnings."""
 
-    hashes: np.ndarray  #: ascending
+    hashes: np.ndarray  #: ascending, with a last one that no text has
+    first: np.ndarray  #: where the hashes begin that share their leading ``_LEADING`` bits
     piece: np.ndarray  #: the piece's id, or -1 for a mere beginning
     weight: np.ndarray  #: log weight
     byte_ids: np.ndarray  #: the piece of each byte
@@ -72,11 +76,24 @@ def load_vocabulary(model_file: str, smoothing: float) -> Vocabulary:
             continue  # never drawn: it would run into the next word
         value = 0
         for c in text:
-            value = (value * int(_BASE) + ord(c) + 1) % 2**64
+            value = (value + ord(c) + 1) * int(_BASE) % 2**64
             found.setdefault(value, (-1, 0.0))
         found[value] = (i, -smoothing * float(np.log1p(max(0.0, -model.get_score(i)))))
+    found[2**64 - 1] = (-1, 0.0)
     hashes, total = sorted(found), float(np.log(sum(np.exp(w) for i, w in found.values() if i >= 0)))
-    return Vocabulary(np.array(hashes, np.uint64), np.array([found[h][0] for h in hashes], np.int32), np.array([found[h][1] - total for h in hashes]), byte_ids, texts)
+    ordered = np.array(hashes, np.uint64)
+    first = np.searchsorted(ordered, np.arange(1 << _LEADING, dtype=np.uint64) << np.uint64(64 - _LEADING))
+    return Vocabulary(ordered, first, np.array([found[h][0] for h in hashes], np.int32), np.array([found[h][1] - total for h in hashes]), byte_ids, texts)
+
+
+def _find(value: np.ndarray, v: Vocabulary) -> np.ndarray:
+    """Position of the first hash that is not below each value."""
+    at = v.first[value >> np.uint64(64 - _LEADING)]
+    below = np.nonzero(v.hashes[at] < value)[0]
+    while len(below):
+        at[below] += 1
+        below = below[v.hashes[at[below]] < value[below]]
+    return at
 
 
 class _Lattice(NamedTuple):
@@ -110,8 +127,8 @@ def _lattice(words: list[str], v: Vocabulary) -> _Lattice:
     start = np.nonzero(~is_end)[0].astype(np.int32)  # a few megabytes of words have far fewer nodes than fit
     end, value, parts = start, np.zeros(len(start), np.uint64), []
     while len(start):
-        value = value * _BASE + letters[end]
-        at = np.minimum(np.searchsorted(v.hashes, value), len(v.hashes) - 1)
+        value = (value + letters[end]) * _BASE
+        at = _find(value, v)
         known, end = v.hashes[at] == value, following[end]
         whole = known & (v.piece[at] >= 0)
         if not parts:

@@ -17,7 +17,7 @@ from kabuledger.plans.session import scratch_folder
 WORD = r"[^\x20\x09-\x0D]+"
 
 #: Bytes of text handed to Python code at a time, so that a task's memory does not follow its rows.
-BYTES_AT_ONCE = 2 << 20
+BYTES_AT_ONCE = 1 << 20
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
