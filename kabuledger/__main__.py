@@ -1,8 +1,8 @@
 """Command line.
 
 ``python -m kabuledger list`` names the reports. ``python -m kabuledger run NAME ROOT OUT`` writes one as Parquet;
-``python -m kabuledger write FILES ROOT OUT`` writes files for people: split_reports and dividend_screens (a TSV per watch
-list), valuation_sheets (a TSV per portfolio), weekly_charts or quarantine.
+``python -m kabuledger write FILES ROOT OUT`` writes files for people: split_report_files (a spreadsheet file per
+watch list), split_reports and dividend_screens (TSV folders per watch list), valuation_sheets (a TSV per portfolio), weekly_charts or quarantine.
 """
 
 from __future__ import annotations

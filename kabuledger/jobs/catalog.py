@@ -82,6 +82,7 @@ JOBS = {
     "name_mismatch": analytics.name_mismatch,
     "watchlist_cleanup": analytics.watchlist_cleanup,
     "split_report_export": exports.split_report_export,
+    "split_report_files": exports.split_report_files,
     "parse_split_history": exports.parse_split_history,
     "valuation_from_saved_report": exports.valuation_from_saved_report,
     "position_weights": analytics.position_weights,

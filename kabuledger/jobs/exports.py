@@ -7,6 +7,8 @@ the session's checkpoint directory.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from kabuledger.operators import splits as S
 from kabuledger.operators import valuation as V
 from kabuledger.plans.session import durable, scratch_folder
 from kabuledger.sources.tables import Tables
-from kabuledger.sources.tsv import SPLIT_REPORT_SCHEMA, tsv_export, tsv_scan
+from kabuledger.sources.tsv import BOM, SPLIT_REPORT_SCHEMA, tsv_export, tsv_scan
 
 
 def _market_report(t: Tables) -> DataFrame:
@@ -61,6 +63,34 @@ def write_split_reports(spark: SparkSession, root: str, out: str) -> DataFrame:
     return R.run_summary(rep)
 
 
+def write_split_report_files(spark: SparkSession, root: str, out: str) -> None:
+    """One spreadsheet file per watch list under ``out``, rows in list order.
+
+    A run writes ``run=<time>/list_id=<list>/`` and leaves earlier runs alone; ``read_report_files`` returns the
+    files of the last one.
+    """
+    quoted = lambda c: F.when(F.col(c).rlike(r'[\t"\r\n]'), F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(F.coalesce(c, F.lit("")))
+    rows = durable(_split_report(Tables(spark, root))).select("list_id", "ord", F.concat_ws("\t", *map(quoted, REPORT_COLUMNS)).alias("line"))
+    heads = rows.select("list_id").distinct().select("list_id", F.lit(None).cast("long").alias("ord"), F.lit(BOM + "\t".join(C.SPLIT_REPORT_HEADERS)).alias("line"))
+    lists = heads.unionByName(rows).repartition("list_id").sortWithinPartitions("list_id", F.col("ord").asc_nulls_first())
+    lists.select("list_id", "line").write.mode("errorifexists").partitionBy("list_id").text(f"{out}/run={int(time.time() * 1000):015d}")
+
+
+def read_report_files(spark: SparkSession, out: str) -> DataFrame:
+    """The files of the last run: list, whole text and number of records after the header."""
+    files = spark.read.option("basePath", out).text(f"{out}/run=*/list_id=*", wholetext=True)
+    last = files.agg(F.max("run")).first()[0]
+    breaks = F.length(F.regexp_replace(F.regexp_replace("value", r'"(?:[^"]|"")*"', ""), r"[^\n]", ""))
+    return files.where(F.col("run") == last).select(F.col("list_id").cast("long").alias("list_id"), F.col("value").alias("content"), (breaks - 1).cast("long").alias("n_rows"))
+
+
+def split_report_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write one split-report file per watch list and return the files as a reader finds them."""
+    folder = scratch_folder(spark, "split-report-files")
+    write_split_report_files(spark, root, folder)
+    return read_report_files(spark, folder)
+
+
 def write_valuation_sheets(spark: SparkSession, root: str, out: str) -> None:
     """One valuation TSV per portfolio with the ten report headers."""
     t = Tables(spark, root)

@@ -53,17 +53,20 @@ def sector_returns(allocation: DataFrame, sector_moves: DataFrame, week: str) ->
 
 
 def sector_concentration(allocation: DataFrame) -> DataFrame:
-    """Per portfolio: sector count, Herfindahl index and the largest sector."""
+    """Per portfolio: sector count, Herfindahl index and the largest sector.
+
+    Weights are shares of the sectors with a positive value, so they sum to 1.
+    """
     pos = allocation.where(F.col("value") > 0)
-    top = F.min(F.struct((-F.col("weight")).alias("_w"), F.col("sector").isNull().alias("_n"),
-                         F.col("sector"), F.col("weight")))
+    top = F.min(F.struct((-F.col("value")).alias("_v"), F.col("sector").isNull().alias("_n"), F.col("sector")))
     agg = pos.groupBy("portfolio_id").agg(
         F.count("*").alias("n_sectors"),
-        F.sum(F.col("weight") * F.col("weight")).alias("hhi"),
+        F.sum("value").alias("_total"),
+        F.sum(F.col("value") * F.col("value")).alias("_squares"),
         top.alias("_t"),
     )
-    return agg.select("portfolio_id", "n_sectors", "hhi", F.col("_t.sector").alias("top_sector"),
-                      F.col("_t.weight").alias("top_weight"))
+    return agg.select("portfolio_id", "n_sectors", (F.col("_squares") / (F.col("_total") * F.col("_total"))).alias("hhi"),
+                      F.col("_t.sector").alias("top_sector"), (-F.col("_t._v") / F.col("_total")).alias("top_weight"))
 
 
 def portfolio_top_movers(valuation: DataFrame, k: int = 3) -> DataFrame:
@@ -224,7 +227,8 @@ def weekly_marks(securities: DataFrame, splits: DataFrame, prices: DataFrame, fi
     )
     known = securities.select("code")
     marks = factors.join(closes, ["code", "k"], "full").join(known, "code", "left_semi")
-    return marks.select("code", "k", week_date(first_week, F.col("k")).alias("week"), "factor", "has_anomaly", "adj_close")
+    return marks.select("code", "k", week_date(first_week, F.col("k")).alias("week"), "factor", "has_anomaly",
+                        F.col("adj_close").cast("decimal(18,4)").cast("double").alias("adj_close"))  # as reports show it
 
 
 def weekly_trend(holdings: DataFrame, securities: DataFrame, splits: DataFrame, prices: DataFrame,

@@ -40,7 +40,7 @@ conc AS (
     SELECT portfolio_id, count(*) OVER w AS n_sectors, sum(weight * weight) OVER w AS hhi,
            sector AS top_sector, weight AS top_weight,
            row_number() OVER (PARTITION BY portfolio_id ORDER BY weight DESC, sector ASC NULLS LAST) AS rn
-    FROM alloc WHERE value > 0
+    FROM (SELECT portfolio_id, sector, value / sum(value) OVER (PARTITION BY portfolio_id) AS weight FROM alloc WHERE value > 0)
     WINDOW w AS (PARTITION BY portfolio_id)
   ) WHERE rn = 1
 )"""
@@ -175,7 +175,8 @@ wfac AS (
   GROUP BY e.code, w.k
 ),
 wmarks AS (
-  SELECT s.code, w.k, coalesce(f.factor, 1.0) AS factor, coalesce(f.has_anomaly, false) AS has_anomaly, r.adj_close
+  SELECT s.code, w.k, coalesce(f.factor, 1.0) AS factor, coalesce(f.has_anomaly, false) AS has_anomaly,
+         r.adj_close::DECIMAL(18,4)::DOUBLE AS adj_close
   FROM securities s CROSS JOIN weeks w
        LEFT JOIN wfac f ON f.code = s.code AND f.k = w.k LEFT JOIN wrest r ON r.code = s.code AND r.k = w.k
 ),

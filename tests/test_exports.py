@@ -87,3 +87,16 @@ def test_upsert_keeps_latest_across_batches_and_never_rewrites_a_version(spark,
 
     read = {f.split("/bucket=")[1].split("/")[0] for f in read_current(spark, table).inputFiles()}
     assert len(read) == len({f.split("/")[0] for f in read})
+
+
+def test_report_files_hold_the_lists_exactly(spark, odd_root, tmp_path):
+    rows = market.split_report(spark, odd_root).collect()
+    quoted = lambda v: '"' + v.replace('"', '""') + '"' if set(v) & set('\t"\r\n') else v
+    exports.write_split_report_files(spark, odd_root, str(tmp_path))
+    exports.write_split_report_files(spark, odd_root, str(tmp_path))  # the later run is the one that counts
+    files = {r.list_id: r for r in exports.read_report_files(spark, str(tmp_path)).collect()}
+    assert set(files) == {r.list_id for r in rows}
+    for list_id, found in files.items():
+        own = sorted((r for r in rows if r.list_id == list_id), key=lambda r: r.ord)
+        lines = [BOM + "\t".join(SPLIT_REPORT_HEADERS)] + ["\t".join(map(quoted, (r.code, r.name, r.history, r.close))) for r in own]
+        assert found.content == "\n".join(lines) + "\n" and found.n_rows == len(own)
