@@ -23,6 +23,8 @@ JOBS = {
     "hold_total_return": portfolio.hold_total_return,
     "dca_simulation": portfolio.dca_simulation,
     "hold_vs_actual": portfolio.hold_vs_actual,
+    "realized_gains": portfolio.realized_gains,
+    "money_weighted_return": portfolio.money_weighted_return,
     "security_universe": market.security_universe,
     "security_master": market.security_master,
     "resolve_name": market.resolve_name,

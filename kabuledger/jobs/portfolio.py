@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kabuledger import config as C
+from kabuledger.operators import gains as G
 from kabuledger.operators import income as I
 from kabuledger.operators import valuation as V
 from kabuledger.sources.tables import Tables
@@ -83,3 +84,15 @@ def hold_vs_actual(spark: SparkSession, root: str) -> DataFrame:
     """What each portfolio would be worth untraded, beside what its owner has after all trades."""
     t = Tables(spark, root)
     return I.hold_vs_actual(_valuation(t), t.trades, t.securities, t.splits, t.prices)
+
+
+def realized_gains(spark: SparkSession, root: str) -> DataFrame:
+    """Gain or loss of every sale against the average cost of the shares sold."""
+    t = Tables(spark, root)
+    return G.realized_gains(t.trades, t.holdings, t.splits, C.PERIOD_START[:10])
+
+
+def money_weighted_return(spark: SparkSession, root: str) -> DataFrame:
+    """The yearly return each investor earned on the money put in."""
+    t = Tables(spark, root)
+    return G.money_weighted_return(_valuation(t), t.trades, t.securities, t.splits, t.prices)

@@ -14,7 +14,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", sorted(catalog.JOBS))
+#: Rates of return have no closed form and are found in Python, once per portfolio.
+IN_PYTHON = {"money_weighted_return"}
+
+
+@pytest.mark.parametrize("name", sorted(catalog.JOBS.keys() - IN_PYTHON))
 def test_plan_stays_in_the_jvm_without_cross_joins(spark, name):
     from conftest import data_dir
 
