@@ -24,6 +24,7 @@ from kabuledger.operators import saved_report as SR
 from kabuledger.operators import screening as SC
 from kabuledger.operators import splits as S
 from kabuledger.operators import valuation as V
+from kabuledger.plans.joins import lookup_join
 from kabuledger.plans.session import durable, scratch_folder
 from kabuledger.sources.tables import Tables
 from kabuledger.sources.tsv import BOM, SPLIT_REPORT_SCHEMA, tsv_export, tsv_scan
@@ -94,13 +95,12 @@ def split_report_files(spark: SparkSession, root: str) -> DataFrame:
 def write_valuation_sheets(spark: SparkSession, root: str, out: str) -> None:
     """One valuation TSV per portfolio with the ten report headers."""
     t = Tables(spark, root)
-    val = _valuation(t)
-    text = V.valuation_text(val)
+    text = V.valuation_text(_valuation(t), "name", "quantity", "base_value")
     hist = S.split_history(t.securities, t.splits, t.fetch_errors).select("code", "history")
-    notes = V.latest_remarks(t.remarks)
+    # A security can be in a large share of all portfolios, so neither join hashes positions by code alone.
+    known = lookup_join(text, hist, ["code"], salt_by=["portfolio_id"], lookup_rows=t.securities.count())
     sheet = (
-        val.select("portfolio_id", "code", "name", "quantity", "base_value")
-        .join(text, ["portfolio_id", "code"]).join(hist, "code", "left").join(notes, "code", "left")
+        lookup_join(known, V.latest_remarks(t.remarks), ["code"], salt_by=["portfolio_id"])
         .select(
             "portfolio_id", "code", "name",
             or_missing(fixed("quantity", 6)).alias("quantity"),

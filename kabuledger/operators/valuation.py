@@ -191,8 +191,11 @@ def exact_measures(valuation: DataFrame) -> DataFrame:
     )
 
 
-def valuation_text(valuation: DataFrame) -> DataFrame:
-    """The valuation measures as report text: ``7``, ``3.50``, ``5069.8``; ``N/A`` when missing."""
+def valuation_text(valuation: DataFrame, *keep: str) -> DataFrame:
+    """The valuation measures as report text: ``7``, ``3.50``, ``5069.8``; ``N/A`` when missing.
+
+    The columns ``keep`` are returned too, as they are.
+    """
     x = exact_measures(valuation)
     return x.select(
         "portfolio_id", "code",
@@ -200,4 +203,5 @@ def valuation_text(valuation: DataFrame) -> DataFrame:
         or_missing(fixed("x_value", 1)).alias("value_text"),
         or_missing(fixed("x_pnl", 1)).alias("pnl_text"),
         or_missing(fixed("x_pct", 1)).alias("pct_text"),
+        *keep,
     )

@@ -4,7 +4,8 @@
 group in one task. Here the rows are range-partitioned by (group, order), so
 a large group is cut into ordered chunks spread over many tasks. Each chunk
 numbers its own rows, a small table of chunk sizes gives each chunk's offset
-within its group, and position = offset + local number.
+within its group, and position = offset + local number. The cut rows are
+written to the checkpoint folder first: cut anew, they could fall into other chunks.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kabuledger.plans.joins import lookup_join
+from kabuledger.plans.session import durable
 
 
 def dense_positions(df: DataFrame, group: str, order: Sequence[str], name: str = "position",
@@ -22,7 +24,7 @@ def dense_positions(df: DataFrame, group: str, order: Sequence[str], name: str =
     """Adds ``name``: 1, 2, 3 … within each ``group`` in ``order`` (ties broken by the order columns)."""
     order = list(order)
     n = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(n, group, *order).withColumn("_chunk", F.spark_partition_id())
+    ranged = durable(df.repartitionByRange(n, group, *order).withColumn("_chunk", F.spark_partition_id()))
     local_w = Window.partitionBy(group, "_chunk").orderBy(*order)
     local = ranged.withColumn("_local", F.row_number().over(local_w))
     sizes = local.groupBy(group, "_chunk").agg(F.count("*").alias("_n"))

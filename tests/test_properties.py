@@ -135,6 +135,14 @@ def test_dense_positions_match_a_window_when_a_group_is_hot(spark):
     assert _rows(got.select("list_id", "ord", "code", "position")) == _rows(want)
 
 
+def test_dense_positions_of_a_large_group_with_more_columns(spark):
+    from kabuledger.plans.ordering import dense_positions
+
+    df = spark.range(60_000).selectExpr("1L AS list_id", "(id * 7919) % 60000 AS ord", "concat('n', id) AS note")
+    got = dense_positions(df, "list_id", ["ord"], chunks=7)
+    assert got.where("position = ord + 1 AND note IS NOT NULL").count() == got.count() == 60_000
+
+
 def test_reports_do_not_depend_on_the_session_time_zone(spark, small_root):
     from kabuledger.jobs import catalog
 
