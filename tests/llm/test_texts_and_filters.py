@@ -67,6 +67,16 @@ def test_tokens_are_found_by_context_and_masked(spark):
     assert masked[900] == "to [email], ok" and sum(masked[i] == 'words here token = "[secret]" and more' for i in range(1, 400, 2)) >= 190
 
 
+@pytest.mark.parametrize("tokens, others", [(1, 0), (10, 0), (10, 300)])
+def test_few_tokens_are_found_too(spark, tokens, others):
+    """The tokens are made up for this test."""
+    rng = random.Random(4)
+    rows = [(i, f'words token = "{"".join(rng.choices("0123456789abcdef", k=40))}" more', "en", "a") for i in range(tokens)]
+    rows += [(1000 + i, f"on 2024-01-0{i % 9 + 1} and from 10.0.0.{i % 250} on", "en", "a") for i in range(others)]
+    found = {r["doc_id"]: [s["kind"] for s in r["spans"]] for r in personal.find_personal_data(documents(spark, rows)).collect()}
+    assert all(kinds == (["secret"] if i < 1000 else ["ip"]) for i, kinds in found.items())
+
+
 def test_naming_a_group_does_not_make_a_text_toxic(spark):
     """In the training rows one group is mostly named in insults; a neutral mention must not be held against it."""
     rng = random.Random(3)
