@@ -77,6 +77,20 @@ def test_few_tokens_are_found_too(spark, tokens, others):
     assert all(kinds == (["secret"] if i < 1000 else ["ip"]) for i, kinds in found.items())
 
 
+@pytest.mark.parametrize("others", [0, 200])
+def test_numbers_without_country_code_and_spelled_out_addresses_are_found(spark, others):
+    """All numbers and addresses are made up for this test."""
+    texts = {
+        "ask (555) 123-4567 today": ["(555) 123-4567"], "or 555-123-4567.": ["555-123-4567"], "Telephone number: 030 1234567, mornings": ["030 1234567"],
+        "write to jane [at] host [dot] org. Then wait": ["jane [at] host [dot] org"], "or JANE(AT)HOST(DOT)ORG": ["JANE(AT)HOST(DOT)ORG"], "jane at host dot org": ["jane at host dot org"],
+        "call 2024-01-02 a day": [], "they met at noon. A dot is small": [], "pages 1200-1300 of 20000": [], "recall 1234567 of them": []}
+    rows = [(i, text, "en", "a") for i, text in enumerate(texts)]
+    rows += [(100 + i, f"+1 (555) 010-{1000 + i} or a{i}@host.org since 2023-01-0{i % 9 + 1}, {1000 + i}-{2000 + i} of {30000 + i}", "en", "a") for i in range(others)]
+    found = {r["doc_id"]: r["spans"] for r in personal.find_personal_data(documents(spark, rows)).collect()}
+    assert {text: [text[s["start"]:s["end"]] for s in found[i]] for i, text in enumerate(texts)} == texts
+    assert all([s["kind"] for s in found[100 + i]] == ["phone", "email"] for i in range(others))
+
+
 def test_naming_a_group_does_not_make_a_text_toxic(spark):
     """In the training rows one group is mostly named in insults; a neutral mention must not be held against it."""
     rng = random.Random(3)
