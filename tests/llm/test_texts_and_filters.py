@@ -77,6 +77,19 @@ def test_few_tokens_are_found_too(spark, tokens, others):
     assert all(kinds == (["secret"] if i < 1000 else ["ip"]) for i, kinds in found.items())
 
 
+def test_secrets_of_any_length_are_masked(spark):
+    """All keys and passwords are made up for this test."""
+    rng = random.Random(5)
+    key = "".join(rng.choices("ABCDEFGHabcdefgh0123456789+/", k=1600))
+    texts = {
+        f"private_key = {key}== end": "private_key = [secret] end", "password = hunter2x, then": "password = [secret], then", 'password: "!p@ss.w0rd!" then': 'password: "[secret]" then',
+        '{"password": "swordfish"}': '{"password": "[secret]"}', "the password abcd12345 works.": "the password [secret] works.",
+        f"-----BEGIN PRIVATE KEY-----\n{key[:64]}\n{key[64:128]}\n-----END PRIVATE KEY-----\nend": "[secret]\nend",
+        "the password should be long, max_tokens = 4096": "the password should be long, max_tokens = 4096"}
+    found = personal.redact(documents(spark, [(i, text, "en", "a") for i, text in enumerate(texts)])).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == dict(enumerate(texts.values()))
+
+
 @pytest.mark.parametrize("others", [0, 200])
 def test_numbers_without_country_code_and_spelled_out_addresses_are_found(spark, others):
     """All numbers and addresses are made up for this test."""
