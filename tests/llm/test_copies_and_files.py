@@ -114,6 +114,49 @@ def test_licences_match_in_other_dress(spark):
     assert licences.match_licences(documents(spark, []), known).count() == 0
 
 
+BSD = """BSD {n}-Clause License
+
+Copyright (c) 2019, Jane Doe
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+{third}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
+OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+THIRD = """
+3. Neither the name of {name} nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+
+
+def test_usual_copies_of_licences_match(spark):
+    known = licences.known_licences(spark)
+    apache = next(r["text"] for r in known.collect() if r["licence"] == "Apache-2.0" and "[yyyy]" in r["text"])
+    texts = [
+        apache.replace("[yyyy] [name of copyright owner]", "2019 Jane Doe"), apache[:apache.index("APPENDIX")], BSD.format(n=2, third=""),
+        BSD.format(n=3, third=THIRD.format(name="the copyright holder")), BSD.format(n=3, third=THIRD.format(name="Doe Works")), BSD.format(n=3, third="\n3. Send a card.\n")]
+    found = licences.match_licences(documents(spark, [(i, t, None, None) for i, t in enumerate(texts)]), known).collect()
+    assert [r["licence"] for r in sorted(found, key=lambda r: r["doc_id"])] == ["Apache-2.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSD-3-Clause", None]
+
+
 @pytest.mark.parametrize("count", [3, 400])
 def test_nearest_vectors_match_scoring_all(spark, monkeypatch, count):
     monkeypatch.setattr(topk, "BLOCK_ROWS", 150)
