@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kabuledger.llm import divergence, licences, mixing, personal, pieces, quality, simhash, topk, toxicity, warc
+from kabuledger.llm import collocations, divergence, licences, mixing, personal, pieces, quality, simhash, tokenfiles, topk, toxicity, warc, whitening
 from kabuledger.plans.session import scratch_folder
 
 
@@ -71,3 +73,20 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 def sampled_pieces(spark: SparkSession, root: str) -> DataFrame:
     """A sampled segmentation of every document into subword pieces."""
     return pieces.sample_segmentations(_table(spark, root, "documents"))
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """The documents' token ids as written to files and read back from them; the tokenizer is in ``TOKENIZER_DIR``."""
+    files = tokenfiles.write_token_files(_table(spark, root, "documents"), scratch_folder(spark, "tokens"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return tokenfiles.read_token_files(files, ids=False)
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The vectors along their four main axes, scaled to variance 1. A deviation that no long holds is null."""
+    whitened = whitening.whiten(_table(spark, root, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language that stand together most."""
+    return collocations.collocations(_table(spark, root, "documents"))

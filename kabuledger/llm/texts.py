@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +32,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder that tasks read and write themselves, and the folder's path there."""
+    return fs.FileSystem.from_uri(re.sub(r"^(file:)?/+", "file:///", folder))
+
+
+def slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
     """Runs of rows with about ``BYTES_AT_ONCE`` in the column, at least one row each."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     at = 0
@@ -57,7 +64,7 @@ def map_texts(
     schema, n = T.StructType([docs.schema[c] for c in keep] + [T.StructField(n, t) for n, t, _ in fields]), len(keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in _slices(batch, n)):
+        for part in (part for batch in batches for part in slices(batch, n)):
             columns = compute(*(part.column(i).to_pylist() for i in range(n, part.num_columns)))
             yield pa.RecordBatch.from_arrays(
                 [part.column(i) for i in range(n)]

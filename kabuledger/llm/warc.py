@@ -9,7 +9,6 @@ are written as ``revisit`` records that refer to the first one.
 from __future__ import annotations
 
 import hashlib
-import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -20,7 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kabuledger.llm.texts import stored
+from kabuledger.llm.texts import open_folder, stored
 
 #: Magic number of the skippable frame that holds an archive's dictionary.
 DICTIONARY_FRAME = 0x184D2A5D
@@ -34,10 +33,6 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 LEAST_REVISITED = 100
 
 
-def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"^(file:)?/+", "file:///", folder))
-
-
 def _record(page_id, url: str | None, payload: bytes, digest: str, refers_to, date: str) -> bytes:
     """One WARC record. A revisit keeps the response's HTTP headers and leaves its payload out."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -107,7 +102,7 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
 
         all_records = records()
         if (one := next(all_records, None)) is not None:
-            files, top = _open(folder)
+            files, top = open_folder(folder)
             files.create_dir(top, recursive=True)
             path = f"{top}/{uuid.uuid4().hex}.warc.zst"
             count, size = _write(_chain(one, all_records), path, files)
@@ -154,7 +149,7 @@ def read_archives(archives: DataFrame, id_type: str = "bigint", payloads: bool =
         batch_of = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=columns)
         for path in (p for batch in batches for p in batch.column(0).to_pylist()):
             folder, _, name = path.rpartition("/")
-            files, top = _open(folder)
+            files, top = open_folder(folder)
             with files.open_input_stream(f"{top}/{name}", compression=None) as stream:
                 for head, block in records_of(stream):
                     http, _, payload = block.partition(b"\r\n\r\n")
