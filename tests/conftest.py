@@ -9,6 +9,8 @@ import time
 
 import pytest
 
+from table_sets import data_dir
+
 os.environ["TZ"] = "UTC"
 time.tzset()
 
@@ -16,11 +18,6 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 os.environ["PYTHONPATH"] = os.pathsep.join([str(Path(__file__).resolve().parents[1]), os.environ.get("PYTHONPATH", "")])  # of Spark's Python workers
 
 
-def data_dir() -> Path:
-    """Folder holding the sf0.001, sf0.01, sf0.1 and odd table sets."""
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

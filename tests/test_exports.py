@@ -34,7 +34,7 @@ def test_split_reports_one_folder_per_list_in_list_order(spark, small_root, tmp_
 
 
 def test_valuation_sheet_has_the_ten_headers(spark, tmp_path):
-    from conftest import data_dir
+    from table_sets import data_dir
 
     out = tmp_path / "sheets"
     exports.write_valuation_sheets(spark, str(data_dir() / "sf0.001"), str(out))

@@ -17,7 +17,7 @@ CASES = sorted(catalog.CHECKED_SQL)
 @pytest.mark.parametrize("root_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", CASES)
 def test_report_matches_sql(spark, name, root_name):
-    from conftest import data_dir
+    from table_sets import data_dir
 
     root = str(data_dir() / root_name)
     job = catalog.JOBS[name]

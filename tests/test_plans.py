@@ -20,7 +20,7 @@ IN_PYTHON = {"money_weighted_return"}
 
 @pytest.mark.parametrize("name", sorted(catalog.JOBS.keys() - IN_PYTHON))
 def test_plan_stays_in_the_jvm_without_cross_joins(spark, name):
-    from conftest import data_dir
+    from table_sets import data_dir
 
     plan = _plan(catalog.JOBS[name](spark, str(data_dir() / "sf0.001")))
     for node in FORBIDDEN:
