@@ -21,20 +21,20 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kabuledger.llm.texts import slices, stored
+from kabuledger.llm.texts import slices, stored, word_table
 from kabuledger.plans.joins import lookup_join
 
 #: Words in the longest phrase.
 DEPTH = 5
 
 #: Suffixes that one subtree is built from.
-BUDGET = 2_000_000
+BUDGET = 500_000
 
 #: Bytes of text that are numbered together.
 SEGMENT_BYTES = 4 << 20
 
 #: Prefixes are looked up in tables of 2**TABLE_BITS bits. Two that share a bit are treated alike, which costs work, never a phrase.
-TABLE_BITS = 26
+TABLE_BITS = 24
 
 #: What each byte is: 1 separates words, 2 ends a piece that no phrase reaches beyond.
 _KIND = np.zeros(256, np.uint8)
@@ -45,11 +45,7 @@ def numbered(text: bytes) -> tuple[pa.Array, np.ndarray]:
     """The distinct words of a text, and each word's place among them plus one, with 0 at the end of each piece."""
     data = np.frombuffer(text.lower(), np.uint8)
     kind = _KIND[data]
-    inside = np.concatenate([[0], kind == 0, [0]]).astype(np.int8)
-    turns = np.diff(inside)
-    starts, ends = np.flatnonzero(turns == 1), np.flatnonzero(turns == -1)
-    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
-    words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[kind == 0])]).dictionary_encode()
+    words, starts = word_table(data, kind == 0)
     piece = np.cumsum(kind == 2)[starts]
     breaks = np.flatnonzero(np.diff(piece, append=-1)) + 1
     return words.dictionary, np.insert(words.indices.to_numpy() + 1, breaks, 0).astype(np.int32)

@@ -23,52 +23,81 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kabuledger.llm.idcoder import BLOCK_IDS, decode_blocks, encode_blocks
-from kabuledger.llm.texts import open_folder, stored
+from kabuledger.llm.texts import open_folder, slices, stored, word_table
 
-#: Token ids in a segment, unless its last document takes more.
+#: Token ids from which on a segment ends, with the text at hand.
 SEGMENT_IDS = 2048 * BLOCK_IDS
 
 #: A segment starts with this, then come the bytes of its document table, its ids, distinct ids, ids per block and blocks.
 _HEAD = struct.Struct("<4sQQQQQ")
 _MAGIC = b"IDS1"
 
-#: Words whose ids a task remembers, and the longest of them.
-KNOWN_WORDS, LONGEST = 500_000, 64
+#: Words whose ids a task remembers, and the longest of them in bytes.
+KNOWN_WORDS, LONGEST = 800_000, 64
 
-_SPACE = re.compile(r"[ \t\n\r]+")
+#: Bytes that separate words.
+_SPACE = np.isin(np.arange(256), list(b" \t\n\r"))
+
+#: Words that most tokenizers only put in small letters, and the mark that may follow.
+_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_PLAIN = re.compile(f"([{_LETTERS}A-ZÀ-ÖØ-Þ]+)([.,;:!?]?)")
 
 
 class Encoder:
     """Token ids of whole texts.
 
-    Tokenizers that drop white space and never look across it are asked once for each word, which
-    gives the same ids; all others get the whole text.
+    Tokenizers that drop white space and never look across it are asked once for each word, which gives the same ids; all
+    others get every text whole. If a probe shows that a tokenizer cuts marks off plain words and puts these
+    in small letters, its model is asked for such words directly.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.model, self.known = self.tokenizer.model, {}
+        self.marks = {mark: self.ids(mark) for mark in ("", *".,;:!?")}
         probe = " a  b's\n\tc 1 2 (d) \r\n"
         self.by_word = self.ids(probe) == [i for word in probe.split() for i in self.ids(word)]
+        special = any(_PLAIN.fullmatch(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
+        cut = self.tokenizer.pre_tokenizer
+        self.shown = {ord(c): "".join(part for part, _ in cut.pre_tokenize_str(c)) for c in _LETTERS} if cut else {}  # letters as the model has them
+        words = [_LETTERS, _LETTERS[::-1], "TheQuickBrownFoxJumpsOverTheLazyDog", "Élève", "über"]
+        self.plain = not special and all(self.ids(w + mark) == self.plain_ids(w, mark) for w in words for mark in self.marks)
 
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def __call__(self, text: str) -> np.ndarray:
+    def plain_ids(self, word: str, mark: str) -> list[int]:
+        return [t.id for t in self.model.tokenize(word.lower().translate(self.shown))] + self.marks[mark]
+
+    def of_word(self, word: bytes) -> bytes:
+        """The ids of a word as 32-bit numbers."""
+        text = word.decode()
+        plain = self.plain and _PLAIN.fullmatch(text)
+        return np.array(self.plain_ids(*plain.groups()) if plain else self.ids(text), np.uint32).tobytes()
+
+    def __call__(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each text's followed by ``end_id``, and how many each has."""
         if not self.by_word:
-            return np.array(self.ids(text), np.uint32)
-        words, found = _SPACE.split(text), []
-        known = self.known
-        for word in words:
-            ids = known.get(word)
+            each = [self.ids(t.decode()) + [end_id] for t in texts]
+            return np.concatenate([np.array(e, np.uint32) for e in each]), np.array([len(e) for e in each])
+        data = np.frombuffer(b"\n".join(texts), np.uint8)
+        words, starts = word_table(data, ~_SPACE[data])
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        coded = []
+        for word in words.dictionary.to_pylist():
+            ids = self.known.get(word)
             if ids is None:
-                ids = tuple(self.ids(word))
+                ids = self.of_word(word)
                 if len(word) <= LONGEST:
-                    if len(known) >= KNOWN_WORDS:
-                        known.clear()
-                    known[word] = ids
-            found += ids
-        return np.array(found, np.uint32)
+                    self.known[word] = ids
+            coded.append(ids)
+        pool, size = np.frombuffer(b"".join(coded), np.uint32), np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+        at = words.indices.to_numpy()
+        ends = np.cumsum(size[at])
+        ids = pool[np.repeat((np.cumsum(size) - size)[at] - (ends - size[at]), size[at]) + np.arange(ends[-1] if len(ends) else 0)]
+        upto = np.append(0, ends)[np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))]  # ids up to the end of each text
+        return np.insert(ids, upto, end_id), np.diff(upto, prepend=0) + 1
 
 
 @cache
@@ -121,36 +150,29 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     the path of a ``tokenizers`` file that every executor can read. Only listed files belong
     to the result: a repeated task leaves a file under another name.
     """
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("tie"))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"), F.xxhash64(text).alias("tie"))
     ordered = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie", "text")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, path, out, held, count = _encoder(tokenizer), None, None, [], np.zeros(2, np.int64)
+        encode, out, held, count = _encoder(tokenizer), None, [], np.zeros(2, np.int64)
 
         def flush() -> None:
-            names = pa.concat_arrays([ids for ids, _ in held])
-            lengths = [len(t) for _, tokens in held for t in tokens]
-            out.write(pack_segment(pa.record_batch([names, pa.array(lengths, pa.int64())], ["doc_id", "n_tokens"]), np.concatenate([t for _, tokens in held for t in tokens])))
-            count[:] += len(lengths), sum(lengths)
+            names, lengths, ids = zip(*held)
+            table = pa.record_batch([pa.concat_arrays(names), pa.array(np.concatenate(lengths))], ["doc_id", "n_tokens"])
+            out.write(pack_segment(table, np.concatenate(ids)))
+            count[:] += table.num_rows, sum(map(len, ids))
             held.clear()
 
-        size = 0
-        for batch in batches:
+        for part in (part for batch in batches for part in slices(batch, 1)):
             if out is None:
                 files, top = open_folder(folder)
                 files.create_dir(top, recursive=True)
                 path = f"{uuid.uuid4().hex}.ids"
                 out = files.open_output_stream(f"{top}/{path}", compression=None)
-            start, tokens = 0, []
-            for i, value in enumerate(batch.column(1)):
-                tokens.append(np.append(encode(value.as_py() or ""), np.uint32(end_id)))
-                size += len(tokens[-1])
-                if size >= SEGMENT_IDS:
-                    held.append((batch.column(0).slice(start, i + 1 - start), tokens))
-                    flush()
-                    start, tokens, size = i + 1, [], 0
-            if tokens:
-                held.append((batch.column(0).slice(start), tokens))
+            ids, lengths = encode(part.column(1).to_pylist(), end_id)
+            held.append((part.column(0), lengths, ids))
+            if sum(len(h[2]) for h in held) >= SEGMENT_IDS:
+                flush()
         if out is not None:
             if held:
                 flush()
