@@ -52,6 +52,7 @@ VALUATION_HEADERS = (
 TREND_FIRST_WEEK = "2026-01-02"
 TREND_LAST_WEEK = "2026-06-19"
 REPORT_WEEK = "2026-06-19"
+DRAWDOWN_FIRST_WEEK = "2024-06-07"
 DRIFT_FROM_WEEK = "2026-06-12"
 
 

@@ -19,9 +19,11 @@ from kabuledger.config import MARKET_ZONE
 
 
 def local_time(ts: Column | str, zone: str = MARKET_ZONE) -> Column:
-    """Wall-clock reading of instant ``ts`` in ``zone``, as ``timestamp_ntz``."""
-    shifted = F.unix_micros(F.from_utc_timestamp(F.col(ts) if isinstance(ts, str) else ts, zone))
-    return F.timestamp_add("MICROSECOND", shifted, wall("1970-01-01 00:00:00"))
+    """Wall-clock reading of instant ``ts`` in ``zone``, as ``timestamp_ntz``; a time without zone is one already."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    shifted = F.unix_micros(F.from_utc_timestamp(ts, zone))
+    reading = F.timestamp_add("MICROSECOND", shifted, wall("1970-01-01 00:00:00"))
+    return F.when(F.typeof(ts) == "timestamp_ntz", ts.cast("timestamp_ntz")).otherwise(reading)
 
 
 def local_date(ts: Column | str, zone: str = MARKET_ZONE) -> Column:

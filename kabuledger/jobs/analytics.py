@@ -67,9 +67,7 @@ def return_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _trend(t: Tables, first_week: str = C.TREND_FIRST_WEEK, last_week: str = C.TREND_LAST_WEEK) -> DataFrame:
-    securities = t.securities
-    return A.weekly_trend(t.holdings, securities, t.splits, t.prices, first_week, last_week,
-                          marks_rows=securities.count())
+    return A.weekly_trend(t.holdings, t.splits, t.prices, first_week, last_week)
 
 
 def weekly_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -80,9 +78,7 @@ def weekly_trend(spark: SparkSession, root: str) -> DataFrame:
 def sector_drift(spark: SparkSession, root: str) -> DataFrame:
     """Change of each portfolio's sector weights from the week before the report week to the report week."""
     t = Tables(spark, root)
-    securities = t.securities
-    return A.sector_drift(t.holdings, securities, t.splits, t.prices, C.DRIFT_FROM_WEEK, C.REPORT_WEEK,
-                          marks_rows=securities.count())
+    return A.sector_drift(t.holdings, t.securities, t.splits, t.prices, C.DRIFT_FROM_WEEK, C.REPORT_WEEK)
 
 
 def weekly_report(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ result, used to cross-check the DataFrame code on an embedded engine.
 
 from __future__ import annotations
 
-from kabuledger.jobs import analytics, exports, market, portfolio, screening
+from kabuledger.jobs import analytics, exports, market, portfolio, screening, weekly_values
 from kabuledger.operators import analytics_sql, market_sql, screening_sql, valuation_sql
 
 JOBS = {
@@ -91,6 +91,10 @@ JOBS = {
     "security_weekly_returns": analytics.security_weekly_returns,
     "data_coverage": analytics.data_coverage,
     "sector_drift": analytics.sector_drift,
+    "dividend_reinvestment": portfolio.dividend_reinvestment,
+    "sector_peer_grades": screening.sector_peer_grades,
+    "benefit_changes": screening.benefit_changes,
+    "portfolio_drawdown": weekly_values.portfolio_drawdown,
 }
 
 CHECKED_SQL = {

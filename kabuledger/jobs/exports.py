@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kabuledger import config as C
 from kabuledger.functions.text import fixed, or_missing
+from kabuledger.functions.timecols import local_time
 from kabuledger.jobs.market import REPORT_COLUMNS, _split_report
 from kabuledger.jobs.portfolio import _valuation
 from kabuledger.operators import analytics as A
@@ -38,8 +39,7 @@ def split_report_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the market-wide split report as TSV and return what a reader of the file sees."""
     folder = scratch_folder(spark, "split-report")
     tsv_export(_market_report(Tables(spark, root)), folder, C.SPLIT_REPORT_HEADERS, order_by=["code"])
-    # The report writes a missing close as N/A, and a reader of the file sees that text.
-    return tsv_scan(spark, folder, SPLIT_REPORT_SCHEMA).fillna(C.MISSING, ["close"])
+    return tsv_scan(spark, folder, SPLIT_REPORT_SCHEMA, missing="")  # in this report N/A is a text, and may be a name
 
 
 def parse_split_history(spark: SparkSession, root: str) -> DataFrame:
@@ -81,7 +81,9 @@ def read_report_files(spark: SparkSession, out: str) -> DataFrame:
     """The files of the last run: list, whole text and number of records after the header."""
     files = spark.read.option("basePath", out).text(f"{out}/run=*/list_id=*", wholetext=True)
     last = files.agg(F.max("run")).first()[0]
-    breaks = F.length(F.regexp_replace(F.regexp_replace("value", r'"(?:[^"]|"")*"', ""), r"[^\n]", ""))
+    # Cut at every quote, the parts are in turn outside and inside of quotes.
+    outside = F.array_join(F.filter(F.split("value", '"'), lambda part, i: i % 2 == 0), "")
+    breaks = F.length(outside) - F.length(F.replace(outside, F.lit("\n"), F.lit("")))
     return files.where(F.col("run") == last).select(F.col("list_id").cast("long").alias("list_id"), F.col("value").alias("content"), (breaks - 1).cast("long").alias("n_rows"))
 
 
@@ -129,7 +131,7 @@ def write_weekly_charts(spark: SparkSession, root: str, out: str) -> None:
     A.sector_allocation(_valuation(t), t.securities).write.mode("errorifexists").parquet(f"{out}/sector_allocation")
     alloc = spark.read.parquet(f"{out}/sector_allocation")
     A.sector_returns(alloc, t.sector_moves, C.REPORT_WEEK).write.mode("errorifexists").parquet(f"{out}/sector_returns")
-    A.weekly_trend(t.holdings, t.securities, t.splits, t.prices, C.TREND_FIRST_WEEK, C.TREND_LAST_WEEK) \
+    A.weekly_trend(t.holdings, t.splits, t.prices, C.TREND_FIRST_WEEK, C.TREND_LAST_WEEK) \
         .write.mode("errorifexists").partitionBy("week").parquet(f"{out}/weekly_trend")
 
 
@@ -141,6 +143,12 @@ def write_quarantine(spark: SparkSession, root: str, out: str) -> None:
     PR.price_quality_flags(t.prices).write.mode("errorifexists").parquet(f"{out}/bars_flagged")
 
 
+def write_prices_by_month(prices: DataFrame, out: str) -> None:
+    """Daily bars in one folder per market month, of which ``price_history`` reads only those it needs."""
+    by_month = prices.withColumn("month", F.date_format(local_time("ts"), "yyyy-MM"))
+    by_month.repartition("month", F.pmod(F.xxhash64("code"), F.lit(16))).write.mode("errorifexists").partitionBy("month").parquet(out)
+
+
 def merge_current_fundamentals(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Upsert the landed snapshots into the current fundamentals table keyed by code."""
     from kabuledger.streaming.streams import read_table

@@ -16,8 +16,7 @@ from kabuledger.sources.tables import Tables
 
 
 def _valuation(t: Tables) -> DataFrame:
-    securities = t.securities
-    return V.hold_valuation(t.holdings, securities, t.splits, t.prices, marks_rows=securities.count())
+    return V.hold_valuation(t.holdings, t.splits, t.prices)
 
 
 def hold_valuation(spark: SparkSession, root: str) -> DataFrame:
@@ -77,13 +76,14 @@ def hold_total_return(spark: SparkSession, root: str) -> DataFrame:
 def dca_simulation(spark: SparkSession, root: str) -> DataFrame:
     """Buying each security for a fixed sum every month against investing everything at the start."""
     t = Tables(spark, root)
-    return I.dca_simulation(t.securities, t.prices, t.splits)
+    return I.dca_simulation(t.prices, t.splits)
 
 
 def hold_vs_actual(spark: SparkSession, root: str) -> DataFrame:
     """What each portfolio would be worth untraded, beside what its owner has after all trades."""
     t = Tables(spark, root)
-    return I.hold_vs_actual(_valuation(t), t.trades, t.securities, t.splits, t.prices)
+    marks = V.code_marks(t.splits, t.prices)
+    return I.hold_vs_actual(V.value_positions(V.positions(t.holdings), marks), t.trades, t.splits, marks)
 
 
 def realized_gains(spark: SparkSession, root: str) -> DataFrame:
@@ -95,4 +95,11 @@ def realized_gains(spark: SparkSession, root: str) -> DataFrame:
 def money_weighted_return(spark: SparkSession, root: str) -> DataFrame:
     """The yearly return each investor earned on the money put in."""
     t = Tables(spark, root)
-    return G.money_weighted_return(_valuation(t), t.trades, t.securities, t.splits, t.prices)
+    marks = V.code_marks(t.splits, t.prices)
+    return G.money_weighted_return(V.value_positions(V.positions(t.holdings), marks), t.trades, t.splits, marks)
+
+
+def dividend_reinvestment(spark: SparkSession, root: str) -> DataFrame:
+    """Each portfolio's worth had every dividend bought more of the same share, beside keeping the cash."""
+    t = Tables(spark, root)
+    return I.dividend_reinvestment(_valuation(t), t.splits, t.prices, t.dividends, C.PERIOD_START[:10], C.TARGET[:10])

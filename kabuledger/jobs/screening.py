@@ -9,6 +9,7 @@ from kabuledger.operators import fundamentals as FU
 from kabuledger.operators import screening as SC
 from kabuledger.operators import valuation as V
 from kabuledger.plans.joins import lookup_join
+from kabuledger.plans.session import durable, scratch_folder
 from kabuledger.sources.tables import Tables
 
 
@@ -101,3 +102,18 @@ def benefit_qualification(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.col("min_shares").isNotNull(), F.col("adj_quantity") >= need).alias("qualifies"),
         F.when(F.col("min_shares").isNotNull(), F.greatest(need - F.col("adj_quantity"), F.lit(0.0))).alias("shares_short"),
     )
+
+
+def sector_peer_grades(spark: SparkSession, root: str) -> DataFrame:
+    """Fundamentals of each security graded against its sector's peers, by bands that are kept as a table."""
+    t = Tables(spark, root)
+    values = durable(FU.with_sector(FU.metric_grades(t.fundamentals).drop("grade"), t.securities))
+    folder = scratch_folder(spark, "peer-bands")
+    FU.peer_bands(values).write.parquet(folder)
+    return FU.sector_grades(values, spark.read.parquet(folder))
+
+
+def benefit_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What became of each security's shareholder benefit from one stored page to the next."""
+    t = Tables(spark, root)
+    return SC.benefit_changes(t.benefit_pages, t.holdings)

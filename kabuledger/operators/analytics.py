@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from kabuledger.config import MARKET_ZONE, PERIOD_START, RATIO_HI, RATIO_LO
 from kabuledger.functions.timecols import DAY_MICROS, micros_between, plus_days, wall
 from kabuledger.operators.fundamentals import latest_fundamentals, overall_from_score
-from kabuledger.operators.prices import price_history
+from kabuledger.operators.prices import price_history, restate_closes
 from kabuledger.operators.splits import split_events, valid_ratio
 from kabuledger.operators.valuation import VALUED, positions
 from kabuledger.plans.joins import lookup_join
+from kabuledger.plans.session import durable
 
 
 def valued(valuation: DataFrame) -> DataFrame:
@@ -170,7 +171,7 @@ def week_date(first_week: str, k):
     return F.date_add(F.lit(first_week).cast("date"), (k * 7).cast("int"))
 
 
-def weekly_marks(securities: DataFrame, splits: DataFrame, prices: DataFrame, first_week: str, last_week: str,
+def weekly_marks(splits: DataFrame, prices: DataFrame, first_week: str, last_week: str,
                  window_days: int = 5, period_start: str = PERIOD_START, lo: float = RATIO_LO,
                  hi: float = RATIO_HI, zone: str = MARKET_ZONE) -> DataFrame:
     """Per code and week: split factor to date, anomaly flag and the restated nearest close.
@@ -198,23 +199,14 @@ def weekly_marks(securities: DataFrame, splits: DataFrame, prices: DataFrame, fi
         .where(F.col("dist") <= window_days * DAY_MICROS)
     )
     best = cand.groupBy("code", "k", "target").agg(F.min(F.struct("dist", "bar_ts", "close")).alias("b")).select(
-        "code", "k", "target", F.col("b.bar_ts").alias("price_ts"), F.col("b.close").alias("close"))
+        "code", "k", F.col("target").alias("target_ts"), F.col("b.bar_ts").alias("price_ts"), F.col("b.close").alias("close"))
 
     ev = split_events(splits, zone)
     near = ev.where(valid_ratio("ratio", lo, hi)).where(
         F.col("ex_local").between(wall(plus_days(first_week, -window_days - 1) + " 00:00:00"),
                                   wall(plus_days(last_week, window_days + 1) + " 00:00:00"))
     ).select("code", "ex_local", "ratio")
-    between = (
-        ((F.col("e.ex_local") > F.col("b.price_ts")) & (F.col("e.ex_local") <= F.col("b.target")))
-        | ((F.col("e.ex_local") > F.col("b.target")) & (F.col("e.ex_local") <= F.col("b.price_ts")))
-    )
-    j = best.alias("b").join(near.alias("e"), (F.col("b.code") == F.col("e.code")) & between, "left")
-    before, after = F.col("b.price_ts") < F.col("b.target"), F.col("b.price_ts") > F.col("b.target")
-    closes = j.groupBy(F.col("b.code").alias("code"), F.col("b.k").alias("k"), F.col("b.close").alias("close")).agg(
-        F.coalesce(F.product(F.when(before, F.col("e.ratio"))), F.lit(1.0)).alias("_div"),
-        F.coalesce(F.product(F.when(after, F.col("e.ratio"))), F.lit(1.0)).alias("_mul"),
-    ).select("code", "k", (F.col("close").cast("double") / F.col("_div") * F.col("_mul")).alias("adj_close"))
+    closes = restate_closes(best, near).select("code", "k", "adj_close")
 
     in_period = ev.where(F.col("ratio").isNotNull() & (F.col("ex_local") >= wall(period_start))
                          & (F.col("ex_local") <= wall(last_week + " 00:00:00")))
@@ -225,15 +217,12 @@ def weekly_marks(securities: DataFrame, splits: DataFrame, prices: DataFrame, fi
         F.coalesce(F.product(F.when(ok, F.col("ratio"))), F.lit(1.0)).alias("factor"),
         F.bool_or(~ok).alias("has_anomaly"),
     )
-    known = securities.select("code")
-    marks = factors.join(closes, ["code", "k"], "full").join(known, "code", "left_semi")
-    return marks.select("code", "k", week_date(first_week, F.col("k")).alias("week"), "factor", "has_anomaly",
+    return factors.join(closes, ["code", "k"], "full").select("code", "k", week_date(first_week, F.col("k")).alias("week"), "factor", "has_anomaly",
                         F.col("adj_close").cast("decimal(18,4)").cast("double").alias("adj_close"))  # as reports show it
 
 
-def weekly_trend(holdings: DataFrame, securities: DataFrame, splits: DataFrame, prices: DataFrame,
-                 first_week: str, last_week: str, window_days: int = 5, zone: str = MARKET_ZONE,
-                 marks_rows: int | None = None) -> DataFrame:
+def weekly_trend(holdings: DataFrame, splits: DataFrame, prices: DataFrame,
+                 first_week: str, last_week: str, window_days: int = 5, zone: str = MARKET_ZONE) -> DataFrame:
     """Weekly portfolio value, P&L, week-on-week change and four-week moving average.
 
     The week dimension is small and fixed, so it is pivoted: each code gets
@@ -245,13 +234,13 @@ def weekly_trend(holdings: DataFrame, securities: DataFrame, splits: DataFrame,
     needed. The weekly rows are unpivoted at the end.
     """
     n = len(fridays(first_week, last_week))
-    marks = weekly_marks(securities, splits, prices, first_week, last_week, window_days, zone=zone)
+    marks = weekly_marks(splits, prices, first_week, last_week, window_days, zone=zone)
     priceable = ~F.coalesce(F.col("has_anomaly"), F.lit(False)) & F.col("adj_close").isNotNull() & (F.col("adj_close") != 0)
     mult = F.when(priceable, F.coalesce("factor", F.lit(1.0)) * F.col("adj_close"))
     wide = marks.select("code", "k", mult.alias("mult")).groupBy("code").pivot("k", list(range(n))).agg(F.first("mult"))
-    wide = wide.selectExpr("code", *[f"`{k}` AS m{k}" for k in range(n)])
+    wide = durable(wide.selectExpr("code", *[f"`{k}` AS m{k}" for k in range(n)]))  # counted, then joined
     pos = positions(holdings).select("portfolio_id", "code", "quantity", "base_value")
-    j = lookup_join(pos, wide, ["code"], "left", salt_by=["portfolio_id"], lookup_rows=marks_rows)
+    j = lookup_join(pos, wide, ["code"], "left", salt_by=["portfolio_id"])
     # One sum per week for value and base, one count of unvalued positions; written as
     # SQL expressions so the wide aggregate is built in a few calls.
     aggs = []
@@ -281,8 +270,7 @@ def weekly_trend(holdings: DataFrame, securities: DataFrame, splits: DataFrame,
 
 
 def sector_drift(holdings: DataFrame, securities: DataFrame, splits: DataFrame, prices: DataFrame,
-                 from_week: str, to_week: str, window_days: int = 5, zone: str = MARKET_ZONE,
-                 marks_rows: int | None = None) -> DataFrame:
+                 from_week: str, to_week: str, window_days: int = 5, zone: str = MARKET_ZONE) -> DataFrame:
     """Per portfolio and sector: valued weight in two report weeks and the change between them.
 
     Holdings are held as of the base date, so a drift comes from price moves
@@ -294,16 +282,16 @@ def sector_drift(holdings: DataFrame, securities: DataFrame, splits: DataFrame,
     week, and 0 for a sector valued only in the other week.
     """
     n = len(fridays(from_week, to_week))
-    marks = weekly_marks(securities, splits, prices, from_week, to_week, window_days, zone=zone)
+    marks = weekly_marks(splits, prices, from_week, to_week, window_days, zone=zone)
     marks = marks.where(F.col("k").isin(0, n - 1))
     priceable = ~F.coalesce(F.col("has_anomaly"), F.lit(False)) & F.col("adj_close").isNotNull() & (F.col("adj_close") != 0)
     mult = F.when(priceable, F.coalesce("factor", F.lit(1.0)) * F.col("adj_close"))
-    per_code = marks.groupBy("code").agg(
+    per_code = durable(marks.groupBy("code").agg(
         F.max(F.when(F.col("k") == 0, mult)).alias("m_from"),
         F.max(F.when(F.col("k") == n - 1, mult)).alias("m_to"),
-    ).join(securities.select("code", "sector"), "code", "left")
+    ).join(securities.select("code", "sector"), "code", "left"))
     pos = positions(holdings).select("portfolio_id", "code", "quantity")
-    j = lookup_join(pos, per_code, ["code"], "inner", salt_by=["portfolio_id"], lookup_rows=marks_rows)
+    j = lookup_join(pos, per_code, ["code"], "inner", salt_by=["portfolio_id"])
     q = F.col("quantity").cast("double")
     agg = j.groupBy("portfolio_id", "sector").agg(
         F.sum(q * F.col("m_from")).alias("value_from"),
@@ -352,7 +340,7 @@ def security_weekly_returns(securities: DataFrame, splits: DataFrame, prices: Da
     consecutive weeks compare across splits. Each security has one row per
     week, so the ordering window per security stays small.
     """
-    marks = weekly_marks(securities, splits, prices, first_week, last_week, window_days, zone=zone)
+    marks = weekly_marks(splits, prices, first_week, last_week, window_days, zone=zone).join(securities.select("code"), "code", "left_semi")
     priceable = ~F.coalesce(F.col("has_anomaly"), F.lit(False)) & F.col("adj_close").isNotNull() & (F.col("adj_close") != 0)
     rows = marks.where(F.col("adj_close").isNotNull()).select(
         "code", "k", "week", "adj_close",

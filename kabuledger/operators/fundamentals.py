@@ -8,11 +8,12 @@ S..D with fixed bands and averages the points.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kabuledger.config import YIELD_BANDS
 from kabuledger.operators.common import latest_per_key
+from kabuledger.plans.joins import lookup_join
 
 MEASURES = ["price", "dps", "market_cap", "per", "pbr", "roe", "yield_pct", "equity_ratio", "operating_margin"]
 
@@ -81,16 +82,18 @@ def yield_flags(fundamentals: DataFrame, bands: tuple[float, float, float] = YIE
     return cur.select("code", y.alias("yield_pct"), yield_flag(y, bands).alias("yield_flag"))
 
 
+def _ungraded(value: Column, metric: Column) -> Column:
+    """Whether a value is missing or, for price ratios, says nothing because earnings or assets are not positive."""
+    return value.isNull() | F.isnan(value) | (metric.isin("per", "pbr") & (value <= 0))
+
+
 def _grade(value: Column, metric: str, higher_better: bool, cuts: tuple[float, ...]) -> Column:
     expr = None
     for g, cut in zip(GRADES, cuts):
         cond = value >= cut if higher_better else value < cut
         expr = F.when(cond, g) if expr is None else expr.when(cond, g)
     graded = expr.otherwise("D")
-    ungraded = value.isNull() | F.isnan(value)
-    if metric in ("per", "pbr"):
-        ungraded = ungraded | (value <= 0)
-    return F.when(~ungraded, graded)
+    return F.when(~_ungraded(value, F.lit(metric)), graded)
 
 
 def metric_grades_of(snap: DataFrame, keys: list[str]) -> DataFrame:
@@ -126,9 +129,10 @@ def overall_of(grades: DataFrame, keys: list[str]) -> DataFrame:
     return agg.select(*keys, "score", overall_from_score(F.col("score")).alias("grade"), "n_metrics")
 
 
-def metric_grades(fundamentals: DataFrame) -> DataFrame:
-    """Six metric grades of each security's current snapshot."""
-    return metric_grades_of(latest_fundamentals(fundamentals), ["code"])
+def metric_grades(fundamentals: DataFrame, bands: DataFrame | None = None) -> DataFrame:
+    """Six metric grades of each security's current snapshot, by the fixed bands or those of a table (see ``grade_by_bands``)."""
+    graded = metric_grades_of(latest_fundamentals(fundamentals), ["code"])
+    return graded if bands is None else grade_by_bands(graded.drop("grade"), bands).select("code", "metric", "value", "grade")
 
 
 def overall_grade(fundamentals: DataFrame) -> DataFrame:
@@ -149,3 +153,90 @@ def grade_changes(fundamentals: DataFrame) -> DataFrame:
                          F.lag("grade").over(w).alias("prev_grade"), F.row_number().over(w).alias("_n"))
     return seq.where((F.col("_n") > 1) & ~F.col("grade").eqNullSafe(F.col("prev_grade"))).select(
         "code", "fetched_at", "prev_grade", "grade", "score")
+
+
+BANDS_SCHEMA = "sector string, metric string, low double, high double, grade string"
+
+
+def default_bands(spark: SparkSession) -> DataFrame:
+    """The fixed bands as a table: a value from ``low`` up to, but not including, ``high`` gets the grade; a null bound is open."""
+    rows = []
+    for metric, _, higher_better, cuts in GRADE_BANDS:
+        edges = [None, *(reversed(cuts) if higher_better else cuts), None]
+        grades = reversed([*GRADES, "D"]) if higher_better else [*GRADES, "D"]
+        rows += [(None, metric, low, high, grade) for low, high, grade in zip(edges, edges[1:], grades)]
+    return spark.createDataFrame(rows, BANDS_SCHEMA)
+
+
+def _group(sector: Column) -> Column:
+    """A key for the sector that also stands for none."""
+    return F.coalesce(F.concat(F.lit("="), sector), F.lit(""))
+
+
+def grade_by_bands(values: DataFrame, bands: DataFrame) -> DataFrame:
+    """``values`` with the ``grade`` of the band that holds each ``value``.
+
+    ``bands`` has ``metric``, ``low``, ``high`` and ``grade``; if both tables have a ``sector``, each has its own bands, null
+    included. Where bands overlap, the one that starts last counts; a value in a gap has no grade, nor has one that
+    can't be graded. A metric's bands are few and travel as one array, so values are joined by key, not by range.
+    """
+    by = ["metric", *(["_group"] if "sector" in values.columns and "sector" in bands.columns else [])]
+    keyed = lambda df: df.withColumn("_group", _group(F.col("sector"))) if "_group" in by else df
+    packed = keyed(bands).groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("low", "high", "grade"))).alias("_bands"))
+    value = F.col("value")
+    holds = lambda band: (band["low"].isNull() | (value >= band["low"])) & (band["high"].isNull() | (value < band["high"]))
+    joined = lookup_join(keyed(values), packed, by, "left", salt_by=[c for c in values.columns if c not in ("metric", "sector")])
+    grade = F.try_element_at(F.filter("_bands", holds), F.lit(-1))["grade"]
+    return joined.select(*values.columns, F.when(~_ungraded(value, F.col("metric")), grade).alias("grade"))
+
+
+def band_faults(bands: DataFrame) -> DataFrame:
+    """Gaps and overlaps between the bands of each sector and metric: ``fault``, from ``low`` to ``high`` (null: without end).
+
+    A band that holds no value because its bounds are the wrong way round is reported as ``empty``.
+    """
+    bounds = bands.select("sector", "metric", F.coalesce("low", F.lit(float("-inf"))).alias("low"), F.coalesce("high", F.lit(float("inf"))).alias("high"))
+    bad = F.col("low") >= F.col("high")
+    window = Window.partitionBy("sector", "metric").orderBy("low", "high")
+    reach = F.coalesce(F.max("high").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(float("-inf")))
+    seen = bounds.where(~bad).select("*", reach.alias("reach"), F.lead("low").over(window).isNull().alias("is_last"))
+    fault = lambda kind, low, high: F.struct(F.lit(kind).alias("fault"), low.alias("low"), high.alias("high"))
+    low, reach, top = F.col("low"), F.col("reach"), F.greatest("reach", "high")
+    between = F.when(low > reach, fault("gap", reach, low)).when(low < reach, fault("overlap", low, F.least("reach", "high")))
+    after = F.when(F.col("is_last") & (top < float("inf")), fault("gap", top, F.lit(float("inf"))))
+    faults = seen.select("sector", "metric", F.explode(F.array(between, after)).alias("f")).where("f is not null").select("sector", "metric", "f.*")
+    empty = bounds.where(bad).select("sector", "metric", F.lit("empty").alias("fault"), "low", "high")
+    open_ = lambda c: F.when(F.abs(c) < float("inf"), F.col(c)).alias(c)
+    return faults.unionByName(empty).select("sector", "metric", "fault", open_("low"), open_("high"))
+
+
+def with_sector(grades: DataFrame, securities: DataFrame) -> DataFrame:
+    return lookup_join(grades, securities.select("code", "sector"), ["code"], "left", salt_by=["metric"])
+
+
+def peer_bands(values: DataFrame) -> DataFrame:
+    """Bands that grade each ``value`` by the share of its sector's values that are better: below a fifth is S, then A, B, C and D.
+
+    Equal values count as one row with their number, so a sector's ranking takes as many rows as it has different values.
+    """
+    higher = [metric for metric, _, higher_better, _ in GRADE_BANDS if higher_better]
+    usable = values.where(~_ungraded(F.col("value"), F.col("metric")))
+    counted = usable.groupBy("sector", "metric", "value").agg(F.count("*").alias("n"))
+    peers = Window.partitionBy("sector", "metric")
+    worse_last = peers.orderBy(F.when(F.col("metric").isin(higher), -F.col("value")).otherwise(F.col("value")))
+    better = F.coalesce(F.sum("n").over(worse_last.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    fifth = F.floor(5 * F.col("better") / F.col("peers")).cast("int")
+    ranked = counted.select("sector", "metric", "value", better.alias("better"), F.sum("n").over(peers).alias("peers"))
+    starts = ranked.groupBy("sector", "metric", F.element_at(F.array(*map(F.lit, [*GRADES, "D"])), fifth + 1).alias("grade")).agg(F.min("value").alias("low"))
+    upward = peers.orderBy("low")
+    return starts.select("sector", "metric", F.when(F.lag("low").over(upward).isNotNull(), F.col("low")).alias("low"), F.lead("low").over(upward).alias("high"), "grade")
+
+
+def sector_grades(values: DataFrame, bands: DataFrame) -> DataFrame:
+    """Per code its sector, a grade for each metric by the sector's ``bands``, and the overall score and grade."""
+    graded = grade_by_bands(values, bands)
+    metrics = [metric for metric, *_ in GRADE_BANDS]
+    wide = graded.groupBy("code", "sector").agg(
+        *[F.max(F.when(F.col("metric") == m, F.col("grade"))).alias(f"{m}_grade") for m in metrics],
+        F.avg(points(F.col("grade")).cast("double")).alias("score"), F.count("grade").cast("int").alias("n_metrics"))
+    return wide.select("code", "sector", *[f"{m}_grade" for m in metrics], "score", overall_from_score(F.col("score")).alias("grade"), "n_metrics")

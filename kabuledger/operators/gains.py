@@ -108,17 +108,17 @@ def _rate(days: pd.Series, flows: pd.Series) -> pd.Series:
     return pd.Series(yearly_rates(days, flows))
 
 
-def money_weighted_return(valuation: DataFrame, trades: DataFrame, securities: DataFrame, splits: DataFrame, prices: DataFrame,
+def money_weighted_return(valuation: DataFrame, trades: DataFrame, splits: DataFrame, marks: DataFrame,
                           period: Period = Period(), lookup: CloseLookup = CloseLookup()) -> DataFrame:
     """The yearly return of each portfolio on the money its owner put in, weighted by when it was.
 
-    Covers what can be valued and, if held at the start, has a base value then. Flows are summed by day, so a
+    ``marks`` are those of the valuation. Covers what can be valued and, if held at the start, has a base value then. Flows are summed by day, so a
     portfolio has no more of them than the period has days. ``rate_pct`` is null if no rate fits.
     """
     since = lambda date: F.date_diff(date, day(period.start[:10]))
     flow = lambda at, amount: F.struct(at.cast("int").alias("day"), amount.cast("double").alias("amount"))
     bought = F.coalesce(F.sum(F.when(F.col("bought") > 0, -F.col("paid"))).cast("double"), F.lit(0.0)).alias("purchases")
-    pairs = traded_pairs(valuation, trades, securities, splits, prices, period, lookup, bought,
+    pairs = traded_pairs(valuation, trades, splits, marks, period, lookup, bought,
                          F.collect_list(flow(since(F.col("date")), F.col("paid"))).alias("flows"))
     pairs = pairs.where(F.col("fit") & (F.col("status").isNull() | F.col("base_value").isNotNull()))
     base = F.coalesce(F.col("base_value").cast("double"), F.lit(0.0))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kabuledger.config import MARKET_ZONE, RATIO_HI, RATIO_LO, CloseLookup
+from kabuledger.config import MARKET_ZONE, RATIO_HI, RATIO_LO, WINDOW_DAYS, CloseLookup
 from kabuledger.functions.timecols import (
     DAY_MICROS, day, instant, instant_range, local_date, local_time, micros_between, plus_days, wall,
 )
@@ -38,8 +38,13 @@ def merge_bars_by_ts(prices: DataFrame, zone: str = MARKET_ZONE, columns: list[s
 
 def price_history(prices: DataFrame, start: str, end: str, zone: str = MARKET_ZONE,
                   columns: list[str] = BAR_COLUMNS) -> DataFrame:
-    """Merged bars with market date in ``[start, end)``; the bounds reach the scan."""
+    """Merged bars with market date in ``[start, end)``; the bounds reach the scan.
+
+    Of prices stored by ``month`` (market months as ``yyyy-MM``), only the folders of these months are read.
+    """
     scoped = prices.where(instant_range("ts", start, end, zone))
+    if "month" in prices.columns:
+        scoped = scoped.where(F.col("month").between(start[:7], end[:7]))
     return merge_bars_by_ts(scoped, zone, columns).select("code", "bar_ts", *columns)
 
 
@@ -111,22 +116,39 @@ def restate_to_target(best: DataFrame, splits: DataFrame, window_days: int, targ
             "ex_ts", plus_days(target, -window_days - 1), plus_days(target, window_days + 1), zone)), zone)
         .where(valid_ratio("ratio", lo, hi)).select("code", "ex_local", "ratio")
     )
-    t = wall(target)
-    between = (
-        ((F.col("e.ex_local") > F.col("b.price_ts")) & (F.col("e.ex_local") <= t))
-        | ((F.col("e.ex_local") > t) & (F.col("e.ex_local") <= F.col("b.price_ts")))
-    )
-    j = best.alias("b").join(ev.alias("e"), (F.col("b.code") == F.col("e.code")) & between, "left")
-    ratio = F.col("e.ratio")
-    keep = [F.col(f"b.{c}").alias(c) for c in best.columns]
-    grouped = j.groupBy(*keep).agg(
-        F.coalesce(F.product(F.when(F.col("price_ts") < t, ratio)), F.lit(1.0)).alias("_div"),
-        F.coalesce(F.product(F.when(F.col("price_ts") > t, ratio)), F.lit(1.0)).alias("_mul"),
-    )
-    return (
-        grouped.withColumn("adj_close", F.col("close").cast("double") / F.col("_div") * F.col("_mul"))
-        .drop("_div", "_mul")
-    )
+    return restate_closes(best, ev)
+
+
+def restate_closes(best: DataFrame, events: DataFrame) -> DataFrame:
+    """``best`` with ``adj_close``: each close on the share basis of its own ``target_ts``.
+
+    ``events`` holds valid splits as ``(code, ex_local, ratio)``. One between an earlier bar and its target divides the close by
+    its ratio; one between the target and a later bar multiplies it.
+    """
+    ex, bar, target, ratio = F.col("e.ex_local"), F.col("b.price_ts"), F.col("b.target_ts"), F.col("e.ratio")
+    between = (ex > F.least(bar, target)) & (ex <= F.greatest(bar, target))
+    joined = best.alias("b").join(events.alias("e"), (F.col("b.code") == F.col("e.code")) & between, "left")
+    product = lambda when: F.coalesce(F.product(F.when(when, ratio)), F.lit(1.0))
+    grouped = joined.groupBy(*[F.col(f"b.{c}").alias(c) for c in best.columns]).agg(product(bar < target).alias("_div"), product(bar > target).alias("_mul"))
+    return grouped.withColumn("adj_close", F.col("close").cast("double") / F.col("_div") * F.col("_mul")).drop("_div", "_mul")
+
+
+def closes_near(targets: DataFrame, prices: DataFrame, window_days: int = WINDOW_DAYS, zone: str = MARKET_ZONE) -> DataFrame:
+    """The bar nearest each target time: ``code``, ``target_ts``, ``price_ts``, ``close``, one row per different target.
+
+    ``targets`` has any number of ``(code, target_ts)`` rows, wall-clock times of the market. The nearest bar
+    within ``window_days`` either way counts, the earlier one on a tie; bar and close are null if there is none. Time is
+    cut into stretches of that length, so a target meets the bars of its own stretch and of the two beside it, never all of its code.
+    """
+    length = window_days * DAY_MICROS
+    stretch = lambda ts: F.floor(micros_between(F.col(ts), wall("1970-01-01 00:00:00")) / length)
+    bars = merge_bars_by_ts(prices, zone, ["close"]).select("code", "bar_ts", "close", stretch("bar_ts").alias("stretch"))
+    own = stretch("target_ts")
+    asked = targets.select("code", "target_ts").dropDuplicates().select("code", "target_ts", F.explode(F.array(own - 1, own, own + 1)).alias("stretch"))
+    distance = F.abs(micros_between(F.col("bar_ts"), F.col("target_ts")))
+    candidate = F.when(distance <= length, F.struct(distance.alias("distance"), "bar_ts", "close"))
+    best = asked.join(bars, ["code", "stretch"], "left").groupBy("code", "target_ts").agg(F.min(candidate).alias("b"))
+    return best.select("code", "target_ts", F.col("b.bar_ts").alias("price_ts"), F.col("b.close").alias("close"))
 
 
 def adjusted_close(prices: DataFrame, splits: DataFrame, as_of: str, lo: float = RATIO_LO,

@@ -8,6 +8,8 @@ publication category, and ranks the eligible securities.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,10 +17,13 @@ from kabuledger.config import YIELD_BANDS
 from kabuledger.operators.fundamentals import dividend_yield, latest_fundamentals, yield_flag
 from kabuledger.operators.reports import watchlist_universe
 
-# Table rows of a benefit section: the benefit text and the minimum holding.
-_BENEFIT_CELL = r"(?s)<th[^>]*>\s*優待内容\s*</th>\s*<td[^>]*>(.*?)</td>"
-_SHARES_CELL = r"(?s)<th[^>]*>\s*必要株数\s*</th>\s*<td[^>]*>(.*?)</td>"
+# One row of a page's table: its heading and its cell.
+_ROW = r"(?s)<th[^>]*>\s*([^<]*?)\s*</th>\s*<td[^>]*>(.*?)</td>"
 _SECTION = r"""id\s*=\s*["']yutai["']"""
+
+#: Which cells of a benefit page are read: the field, the heading of its row, and how the cell is read.
+BENEFIT_RULES = [("benefit_text", "優待内容", "text"), ("min_shares", "必要株数", "count")]
+
 # Named HTML entities decoded in benefit text; the ampersand comes last, so that no text is decoded twice.
 _ENTITIES = {
     "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": " ", "yen": "¥", "copy": "©", "reg": "®", "trade": "™", "deg": "°",
@@ -56,22 +61,65 @@ def share_count(cell: Column) -> Column:
     return F.when(digits != "", digits.try_cast("int"))
 
 
-def extract_benefits(benefit_pages: DataFrame) -> DataFrame:
+#: How a cell can be read.
+READERS = {"text": html_text, "count": share_count, "present": lambda cell: cell.isNotNull()}
+
+
+def extract_fields(pages: DataFrame, rules: Sequence[tuple[str, str, str]] | DataFrame = BENEFIT_RULES, keep: Sequence[str] = ("code", "fetched_at", "page_id")) -> DataFrame:
+    """The columns ``keep`` of each page, ``has_section`` and one column per rule.
+
+    ``rules`` are ``(field, heading, reader)`` as a list or a table, with a reader of ``READERS``. A page's table is parsed once into
+    headings and cells, and every rule looks its heading up there; the first such row counts. Fields are null where the page lacks the
+    benefit section or the row.
+    """
+    if isinstance(rules, DataFrame):
+        rules = [(r["field"], r["heading"], r["reader"]) for r in rules.select("field", "heading", "reader").collect()]  # one row per output column
+    if unknown := {reader for _, _, reader in rules} - READERS.keys():
+        raise ValueError(f"unknown readers: {sorted(unknown)}")
+    has_section = F.col("html").rlike(_SECTION)
+    part = lambda group: F.when(has_section, F.regexp_extract_all("html", F.lit(_ROW), F.lit(group)))
+    parsed = pages.select(*keep, has_section.alias("has_section"), F.arrays_zip(part(1).alias("heading"), part(2).alias("cell")).alias("_rows"))
+    cell = lambda heading: F.try_element_at(F.filter("_rows", lambda row: row["heading"] == heading), F.lit(1))["cell"]
+    return parsed.select(*keep, "has_section", *[READERS[reader](cell(heading)).alias(field) for field, heading, reader in rules])
+
+
+def benefit_fields(pages: DataFrame, rules: Sequence[tuple[str, str, str]] | DataFrame = BENEFIT_RULES) -> DataFrame:
+    """Fields of every page with status 200; ``has_benefit`` is null without a benefit section. Without a benefit the others are null."""
+    found = extract_fields(pages.where(F.col("status") == 200), rules)
+    has_benefit = F.when(F.col("has_section"), F.col("benefit_text").isNotNull())
+    return found.select("code", "fetched_at", "page_id", has_benefit.alias("has_benefit"),
+                        *[F.when(has_benefit, F.col(c)).alias(c) for c in found.columns[4:]])
+
+
+def extract_benefits(benefit_pages: DataFrame, rules: Sequence[tuple[str, str, str]] | DataFrame = BENEFIT_RULES) -> DataFrame:
     """Benefit fields from each code's latest status-200 page.
 
     Pages are parsed where they are read, so only the few fields of a page are shuffled, not its HTML.
     """
-    ok = benefit_pages.where(F.col("status") == 200)
-    has_section = F.col("html").rlike(_SECTION)
-    has_row = F.col("html").rlike(_BENEFIT_CELL)
-    benefit = F.when(has_section & has_row, True).when(has_section, False)
-    text = F.when(has_section & has_row, html_text(F.regexp_extract("html", _BENEFIT_CELL, 1)))
-    shares = F.when(has_section & has_row & F.col("html").rlike(_SHARES_CELL),
-                    share_count(F.regexp_extract("html", _SHARES_CELL, 1)))
-    fields = ["has_benefit", "benefit_text", "min_shares"]
-    parsed = ok.select("code", "fetched_at", "page_id", benefit.alias("has_benefit"), text.alias("benefit_text"), shares.alias("min_shares"))
-    latest = parsed.groupBy("code").agg(F.max(F.struct("fetched_at", "page_id", *fields)).alias("p"))
-    return latest.select("code", *[F.col(f"p.{c}").alias(c) for c in ["page_id", *fields]])
+    parsed = benefit_fields(benefit_pages, rules)
+    latest = parsed.groupBy("code").agg(F.max(F.struct(*parsed.columns[1:])).alias("p"))
+    return latest.select("code", *[F.col(f"p.{c}").alias(c) for c in parsed.columns[2:]])
+
+
+def benefit_changes(benefit_pages: DataFrame, holdings: DataFrame, rules: Sequence[tuple[str, str, str]] | DataFrame = BENEFIT_RULES) -> DataFrame:
+    """Each usable page beside the one before it of the same code: what became of the benefit, and how many portfolios hold the code.
+
+    ``change`` is ``first``, ``same``, ``introduced``, ``abolished``, ``raised`` or ``lowered`` (the shares needed) or ``changed``. Pages
+    without the benefit section say nothing and are passed over. Fields that ``rules`` add are returned and compared too.
+    """
+    usable = benefit_fields(benefit_pages, rules).where(F.col("has_benefit").isNotNull())
+    fields = usable.columns[3:]
+    before = F.lag(F.struct(*fields)).over(Window.partitionBy("code").orderBy("fetched_at", "page_id"))
+    seen = usable.withColumn("before", before)
+    now, then = F.col("min_shares"), F.col("before.min_shares")
+    change = (
+        F.when(F.col("before").isNull(), "first").when(F.struct(*fields).eqNullSafe(F.col("before")), "same")
+        .when(F.col("has_benefit") & ~F.col("before.has_benefit"), "introduced").when(~F.col("has_benefit") & F.col("before.has_benefit"), "abolished")
+        .when(now > then, "raised").when(now < then, "lowered").otherwise("changed"))
+    holders = holdings.groupBy("code").agg(F.countDistinct("portfolio_id").alias("n_portfolios"))
+    return seen.join(holders, "code", "left").select(
+        "page_id", "code", "fetched_at", *fields, F.col("before.benefit_text").alias("prev_text"), then.alias("prev_min_shares"), change.alias("change"),
+        F.coalesce("n_portfolios", F.lit(0)).alias("n_portfolios"))
 
 
 def screen_rows(codes: DataFrame, fundamentals: DataFrame, benefit_pages: DataFrame,

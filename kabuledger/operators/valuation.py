@@ -22,6 +22,7 @@ from kabuledger.operators.common import coalesce_false
 from kabuledger.operators.prices import nearest_bars, restate_to_target
 from kabuledger.operators.splits import factors_by_code, split_events, splits_in_range
 from kabuledger.plans.joins import lookup_join
+from kabuledger.plans.session import durable
 
 VALUED = "valued"
 
@@ -41,23 +42,21 @@ def positions(holdings: DataFrame) -> DataFrame:
     )
 
 
-def code_marks(securities: DataFrame, splits: DataFrame, prices: DataFrame,
+def code_marks(splits: DataFrame, prices: DataFrame,
                period: Period = Period(), lookup: CloseLookup = CloseLookup(),
                lo: float = RATIO_LO, hi: float = RATIO_HI, zone: str = MARKET_ZONE) -> DataFrame:
-    """Per security: split factor, anomaly flag, chosen bar and its restated close."""
+    """Per code with splits or a bar: split factor, anomaly flag, chosen bar and its restated close.
+
+    The few rows are kept in the checkpoint folder, as they are counted and then joined, often more than once.
+    """
     factors = factors_by_code(splits_in_range(split_events(splits, zone), period), lo, hi)
     best = restate_to_target(nearest_bars(prices, lookup, zone), splits, lookup.window_days, lookup.target, lo, hi, zone)
-    return (
-        securities.select("code")
-        .join(factors, "code", "left")
-        .join(best.select("code", "price_ts", "adj_close"), "code", "left")
-        .select(
-            "code",
-            F.coalesce("factor", F.lit(1.0)).alias("factor"),
-            coalesce_false(F.col("has_anomaly")).alias("has_anomaly"),
-            "price_ts", "adj_close",
-        )
-    )
+    return durable(factors.join(best.select("code", "price_ts", "adj_close"), "code", "full").select(
+        "code",
+        F.coalesce("factor", F.lit(1.0)).alias("factor"),
+        coalesce_false(F.col("has_anomaly")).alias("has_anomaly"),
+        "price_ts", "adj_close",
+    ))
 
 
 def status_of(has_anomaly: Column, quantity: Column, close: Column) -> Column:
@@ -70,9 +69,9 @@ def status_of(has_anomaly: Column, quantity: Column, close: Column) -> Column:
     )
 
 
-def value_positions(pos: DataFrame, marks: DataFrame, marks_rows: int | None = None) -> DataFrame:
+def value_positions(pos: DataFrame, marks: DataFrame) -> DataFrame:
     """Join positions to per-code marks and compute status and measures."""
-    j = lookup_join(pos, marks, ["code"], "left", salt_by=["portfolio_id"], lookup_rows=marks_rows)
+    j = lookup_join(pos, marks, ["code"], "left", salt_by=["portfolio_id"])
     close = F.col("adj_close").cast("decimal(18,4)")
     status = status_of(F.col("has_anomaly"), F.col("quantity"), close)
     valued = status == VALUED
@@ -90,17 +89,11 @@ def value_positions(pos: DataFrame, marks: DataFrame, marks_rows: int | None = N
     )
 
 
-def hold_valuation(holdings: DataFrame, securities: DataFrame, splits: DataFrame, prices: DataFrame,
+def hold_valuation(holdings: DataFrame, splits: DataFrame, prices: DataFrame,
                    period: Period = Period(), lookup: CloseLookup = CloseLookup(),
-                   lo: float = RATIO_LO, hi: float = RATIO_HI, zone: str = MARKET_ZONE,
-                   marks_rows: int | None = None) -> DataFrame:
-    """Every position revalued as if held throughout; every position kept.
-
-    ``marks_rows`` may pass the number of securities, a proven bound on the
-    per-code table, which saves counting it before the join.
-    """
-    marks = code_marks(securities, splits, prices, period, lookup, lo, hi, zone)
-    return value_positions(positions(holdings), marks, marks_rows)
+                   lo: float = RATIO_LO, hi: float = RATIO_HI, zone: str = MARKET_ZONE) -> DataFrame:
+    """Every position revalued as if held throughout; every position kept."""
+    return value_positions(positions(holdings), code_marks(splits, prices, period, lookup, lo, hi, zone))
 
 
 def adjusted_quantity(holdings: DataFrame, splits: DataFrame, period: Period = Period(),
@@ -172,13 +165,15 @@ def rounded_quotient(n: Column, d: Column, places: int) -> Column:
 def exact_measures(valuation: DataFrame) -> DataFrame:
     """Valuation measures recomputed in exact decimal arithmetic for the report text.
 
-    The types hold share counts up to 10^17 after splits; a larger one has no text. ``x_pct`` is rounded to one place.
+    The factor keeps all digits of the double: it gets the most decimal places that its size allows. Share counts of up to
+    10^22 have a text. ``x_pct`` is rounded to one place.
     """
     valued = F.col("status") == VALUED
-    adj_q = F.bround(
-        F.col("quantity").try_cast("decimal(20,6)") * F.col("factor").try_cast("decimal(24,10)"), 6
-    ).try_cast("decimal(23,6)")
-    value = (adj_q * F.col("close").try_cast("decimal(14,4)")).try_cast("decimal(33,10)")
+    scaled = [F.col("factor").try_cast(f"decimal(20,{places})") for places in (19, 16, 13, 10, 6)]
+    quantity = [F.col("quantity").try_cast(f"decimal({digits},6)") for digits in (18, 28)]
+    adj_q = F.coalesce(*[F.bround(F.try_multiply(q, f), 6).try_cast("decimal(28,6)") for q in quantity for f in scaled])
+    close = F.col("close").try_cast("decimal(14,4)")
+    value = F.coalesce(*[F.try_multiply(adj_q.try_cast(kind), close).try_cast("decimal(38,10)") for kind in ("decimal(23,6)", "decimal(28,6)")])
     pnl = (value - F.col("base_value").try_cast("decimal(26,4)")).try_cast("decimal(33,10)")
     base = F.nullif(F.col("base_value").try_cast("decimal(26,4)"), F.lit(0))
     pct = rounded_quotient(pnl * F.lit(100), base, 1)

@@ -6,8 +6,8 @@ to one task. ``lookup_join`` therefore
 
 * broadcasts the lookup when its row count, measured before the join, is
   within ``max_broadcast_rows`` and that count times the schema's row width
-  is within ``max_broadcast_bytes`` (so the broadcast size is proven, not
-  assumed), and
+  plus the measured bytes of its texts is within ``max_broadcast_bytes``
+  (so the broadcast size is proven, not assumed), and
 * otherwise salts the join: every lookup row is replicated into
   ``salt_buckets`` copies and each fact row picks one copy by a hash of its
   own columns. A hot key is then spread over ``salt_buckets`` tasks. The
@@ -57,6 +57,13 @@ def _conf_int(df: DataFrame, key: str, default: int) -> int:
         return default
 
 
+def measured(df: DataFrame) -> tuple[int, int]:
+    """Rows and rough bytes of ``df``; texts count with the bytes they have."""
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.StringType, T.BinaryType))]
+    n, *lengths = df.agg(F.count("*"), *[F.sum(F.octet_length(F.col(f"`{c}`"))) for c in texts]).first()
+    return n, n * row_width(df.schema) + sum(length or 0 for length in lengths)
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -81,9 +88,8 @@ def lookup_join(
     if salt_buckets is None:
         salt_buckets = _conf_int(facts, "spark.kabuledger.saltBuckets", DEFAULT_SALT_BUCKETS)
     max_bytes = _conf_int(facts, "spark.kabuledger.broadcastMaxBytes", DEFAULT_MAX_BROADCAST_BYTES)
-    n = lookup.count() if lookup_rows is None else lookup_rows
-    width = row_width(lookup.schema)
-    if n <= max_broadcast_rows and n * width <= max_bytes:
+    n, size = measured(lookup) if lookup_rows is None else (lookup_rows, lookup_rows * row_width(lookup.schema))
+    if n <= max_broadcast_rows and size <= max_bytes:
         return facts.join(F.broadcast(lookup), on, how)
     if how not in ("left", "inner", "left_semi", "left_anti"):
         return facts.join(lookup, on, how)

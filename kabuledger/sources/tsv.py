@@ -67,8 +67,8 @@ def tsv_export(df: DataFrame, folder: str, headers: Sequence[str] | None = None,
     writer.csv(folder)
 
 
-def tsv_scan(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = True) -> DataFrame:
-    """Read TSV files with ``schema`` (by position), ``N/A`` as missing, BOM and CRLF tolerated.
+def tsv_scan(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = True, missing: str = MISSING) -> DataFrame:
+    """Read TSV files with ``schema`` (by position), the text ``missing`` as missing, BOM and CRLF tolerated.
 
     Values may hold quoted line breaks, so each file is read by one task. Large files known to
     have none are split among tasks with ``line_breaks=False``.
@@ -76,7 +76,7 @@ def tsv_scan(spark: SparkSession, path: str, schema: T.StructType, line_breaks:
     df = (
         spark.read.schema(schema)
         .option("sep", "\t").option("header", True).option("enforceSchema", True)
-        .option("encoding", "UTF-8").option("nullValue", MISSING).option("emptyValue", "")
+        .option("encoding", "UTF-8").option("nullValue", missing).option("emptyValue", "")
         .option("quote", '"').option("escape", '"').option("mode", "FAILFAST")
         .option("recursiveFileLookup", True).option("multiLine", line_breaks)
         .csv(path)

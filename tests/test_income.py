@@ -49,14 +49,14 @@ def test_income_by_month(spark, market):
 def test_total_return_counts_dividends_on_the_shares_of_their_time(spark, market):
     rows = [dividend("A", "2019-03-31", "2019-06-10", 1), dividend("A", "2021-03-31", "2021-06-10", 1), dividend("A", "2026-03-31", "2026-06-20", 99),
             dividend("A", "2014-12-31", "2015-03-10", 99), dividend("A", "2022-03-31", None, 99), dividend("B", "2022-03-31", "2022-06-10", 99)]
-    valuation = V.hold_valuation(market["holdings"], market["securities"], market["splits"], market["prices"])
+    valuation = V.hold_valuation(market["holdings"], market["splits"], market["prices"])
     got = I.hold_total_return(valuation, market["splits"], table(spark, "dividends", rows), SINCE, TODAY).collect()
     assert [tuple(r) for r in got] == [(1, 1000.0, 2000.0, 1000.0, 30.0, 1030.0, 103.0)]
 
 
 def test_monthly_buying(spark, market):
     prices = [bar("A", "2019-12-02", 100), bar("A", "2019-12-03", 1), bar("A", "2020-01-01", 50), bar("A", "2020-02-03", None), bar("A", "2026-06-19", 100)]
-    got = {r.code: r for r in I.dca_simulation(market["securities"], table(spark, "prices", prices), market["splits"]).collect()}
+    got = {r.code: r for r in I.dca_simulation(table(spark, "prices", prices), market["splits"]).collect()}
     assert list(got) == ["A"] and got["A"].n_buys == 2 and got["A"].invested == 20_000.0
     assert got["A"].shares == pytest.approx(200 + 200) and got["A"].value == pytest.approx(40_000)
     assert got["A"].return_pct == pytest.approx(100) and got["A"].lump_pct == pytest.approx(100)
@@ -66,7 +66,7 @@ def test_trading_against_holding(spark, market):
     trades = [trade(1, 1, "A", "sell", "2019-06-03 10:00:00", 5, 150, fee=1, tax=2), trade(2, 1, "A", "buy", "2021-06-03 10:00:00", 4, 50),
               trade(3, 4, "C", "buy", "2021-06-03 10:00:00", 2, 5, fee=None), trade(4, 4, "B", "buy", "2021-06-03 10:00:00", 2, 5),
               trade(5, 1, "A", "buy", "2026-06-19 10:00:00", 99, 99)]
-    valuation = V.hold_valuation(market["holdings"], market["securities"], market["splits"], market["prices"])
+    valuation = V.hold_valuation(market["holdings"], market["splits"], market["prices"])
     got = {r.portfolio_id: tuple(r)[1:] for r in I.hold_vs_actual(
         valuation, table(spark, "trades", trades), market["securities"], market["splits"], market["prices"]).collect()}
     assert got == {1: (2000.0, 1400.0, 547.0, -53.0, 1), 2: (0.0, 0.0, 0.0, 0.0, 1), 3: (0.0, 0.0, 0.0, 0.0, 1), 4: (0.0, 14.0, -10.0, 4.0, 1)}
@@ -102,7 +102,7 @@ def test_yearly_rate(flows, rate):
 def test_return_on_the_money_put_in(spark, market):
     trades = [trade(1, 1, "A", "buy", "2019-06-03 10:00:00", 5, 150, fee=1), trade(2, 4, "C", "buy", "2025-06-19 10:00:00", 10, 3, fee=4, tax=1),
               trade(3, 5, "B", "buy", "2025-06-19 10:00:00", 10, 3), trade(5, 6, "A", "sell", "2026-06-18 10:00:00", 0, 3), trade(4, 4, "C", "sell", "2025-06-19 12:00:00", 0.5, 10, fee=None)]
-    valuation = V.hold_valuation(market["holdings"], market["securities"], market["splits"], market["prices"])
+    valuation = V.hold_valuation(market["holdings"], market["splits"], market["prices"])
     got = {r.portfolio_id: r for r in G.money_weighted_return(
         valuation, table(spark, "trades", trades), market["securities"], market["splits"], market["prices"]).collect()}
     assert got.keys() == {1, 4, 6} and got[6].rate_pct is None and got[1].invested == 1751.0 and got[4].invested == 35.0

@@ -33,6 +33,10 @@ def test_price_lookup_pushes_date_bounds_into_the_scan(spark, small_root):
 
 
 def test_valuation_reads_only_needed_columns(spark, small_root):
-    plan = _plan(portfolio.portfolio_totals(spark, small_root))
+    from kabuledger.operators.prices import nearest_bars
+    from kabuledger.sources.tables import Tables
+
+    # The marks are stored once; what they read shows in the plan of their lookup.
+    plan = _plan(nearest_bars(Tables(spark, small_root).prices)) + _plan(portfolio.portfolio_totals(spark, small_root))
     assert "ReadSchema: struct<code:string,ts:timestamp,close:decimal(18,4),received_at:timestamp>" in plan
     assert "volume" not in plan
