@@ -24,9 +24,15 @@ from kabuledger.llm.texts import open_folder, stored
 #: Magic number of the skippable frame that holds an archive's dictionary.
 DICTIONARY_FRAME = 0x184D2A5D
 
-#: The dictionary's size, and how many bytes of records it is trained on, at most.
+#: The dictionary's size, and how many bytes of samples it is trained on.
 DICTIONARY_BYTES, SAMPLE_BYTES = 64 << 10, 2 << 20
 
+#: A record gives at most so many samples of this length, so that a few long ones don't make up the dictionary.
+SAMPLES, SAMPLE_LENGTH = 4, 16 << 10
+
+#: Records wait for the dictionary up to this size.
+HELD_BYTES = 32 << 20
+
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 #: Shorter payloads are always archived in full.
@@ -47,23 +53,24 @@ def _record(page_id, url: str | None, payload: bytes, digest: str, refers_to, da
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def _dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict | None:
+def _dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict | None:
     """None for records too few or too short to train on."""
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, records)
+        return zstandard.train_dictionary(DICTIONARY_BYTES, samples)
     except zstandard.ZstdError:
         return None
 
 
 def _write(records: Iterator[bytes], path: str, files: fs.FileSystem) -> tuple[int, int]:
     """Write one archive; returns its records and bytes."""
-    first, held = [], 0
+    first, samples, held, sampled = [], [], 0, 0
     for record in records:
         first.append(record)
-        held += len(record)
-        if held >= SAMPLE_BYTES:
+        samples += [record[at:at + SAMPLE_LENGTH] for at in range(0, len(record), SAMPLE_LENGTH)][:SAMPLES]
+        held, sampled = held + len(record), sampled + min(len(record), SAMPLES * SAMPLE_LENGTH)
+        if sampled >= SAMPLE_BYTES or held >= HELD_BYTES:
             break
-    trained, count = _dictionary(first), 0
+    trained, count = _dictionary(samples), 0
     with files.open_output_stream(path, compression=None) as out:
         if trained:
             content = trained.as_bytes()
@@ -90,8 +97,10 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
     firsts = (
         rows.where(F.octet_length("payload") >= LEAST_REVISITED).groupBy("digest")
         .agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1").select("digest", "first_id"))
-    refers = F.when(~F.col("id").eqNullSafe(F.col("first_id")), F.col("first_id"))
-    marked = rows.join(firsts, "digest", "left").select("id", "url", "payload", "digest", refers.alias("refers_to"))
+    # What a page refers to is found without payloads, then joined by page: one popular payload is no hot key.
+    copies = rows.select("id", "digest").distinct().join(firsts, "digest").where(~F.col("id").eqNullSafe(F.col("first_id")))
+    copies = copies.select(F.col("id").alias("copy_id"), F.col("digest").alias("copied"), F.col("first_id").alias("refers_to"))
+    marked = rows.join(copies, F.col("id").eqNullSafe(F.col("copy_id")) & (F.col("digest") == F.col("copied")), "left").select("id", "url", "payload", "digest", "refers_to")
 
     def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def records() -> Iterator[bytes]:

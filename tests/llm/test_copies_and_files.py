@@ -203,3 +203,18 @@ def test_pipeline_stages_fit_together(spark, odd_root):
         docs = stage(spark, docs, odd_root)
         assert docs.columns == columns, name
     assert corpus_pipeline.run(spark, odd_root).where("not lossless").count() == 0
+
+
+def test_long_pages_first_still_give_a_dictionary(spark, tmp_path):
+    """Archives are written straight from records here, to fix their order."""
+    from pyarrow import fs
+
+    rng = random.Random(8)
+    page = lambda n: ("<p>" + " ".join(rng.choices(["alpha", "beta", "gamma", "delta"], k=n)) + "</p>").encode()
+    records = [warc._record(i, None, page(120_000 if i < 4 else 60), "0" * 64, None, "2000-01-01T00:00:00Z") for i in range(800)]
+    path = str(tmp_path / "a.warc.zst")
+    assert warc._write(iter(records), path, fs.LocalFileSystem())[0] == 800
+    with open(path, "rb") as stream:
+        assert struct.unpack("<I", stream.read(4))[0] == warc.DICTIONARY_FRAME
+        stream.seek(0)
+        assert sum(1 for _ in warc.records_of(stream)) == 800
