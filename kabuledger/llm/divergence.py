@@ -3,7 +3,7 @@
 The reference of a language is the mean histogram of its documents, once over
 classes of characters and once over common words. A document is compared with each
 reference by the Jensen-Shannon distance (0 to 1) and judged by the nearest.
-Short documents have ragged histograms, so each comparison has a least length.
+Documents of less than 50 words aren't compared, and short ones may be somewhat further from the common words.
 """
 
 from __future__ import annotations
@@ -11,16 +11,19 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kabuledger.llm.shape import CLASSES, COMMON_WORDS, WORD_INDEX, shape_of
 from kabuledger.llm.texts import map_texts, stored
 
-#: Largest distance of a kept document, and the words from which on it is judged: by characters, by common words.
-FARTHEST = (0.3, 0.27)
-LEAST_WORDS = (50, 150)
+#: Largest distances of a kept document: by classes of characters, and by common words from 150 words on.
+FARTHEST_CLASSES, FARTHEST_WORDS, SETTLED = 0.3, 0.27, 150
+
+#: What a shorter document's squared distance by common words gains from chance, over its words; and the limit that no
+#: allowance passes, just below the distance of texts without any common word.
+RAGGED, WORDLESS = 4.0, 0.328
 
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -33,6 +36,12 @@ def _distance(rows: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip(sum(gain) / 2, 0, 1))
 
 
+def farthest(n_words: Column) -> Column:
+    """Largest distance by common words of a text of that length: few words make a ragged histogram, which is far from any reference."""
+    chance = F.greatest(RAGGED / n_words - RAGGED / SETTLED, F.lit(0.0))
+    return F.when(n_words < SETTLED, F.least(F.sqrt(FARTHEST_WORDS**2 + chance), F.lit(WORDLESS))).otherwise(FARTHEST_WORDS)
+
+
 def profiles(docs: DataFrame, doc_id: str, text: str, lang: str) -> DataFrame:
     """Counts of each document and ``profile``: shares of character classes, then of common words and all others."""
     def compute(texts):
@@ -54,7 +63,8 @@ def distribution_filter(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     documents are not kept; others are unless a distance is over its limit.
     References come from all documents that pass the base rules and name a language of
     ``COMMON_WORDS``; without any, distances are 0. A document that names another language
-    is held to the base rules alone; one that names none is compared. Null texts count as empty.
+    is held to the base rules alone; one that names none is compared. Null texts count as empty; repeated
+    rows are judged alike and each weigh in the references.
     """
     renamed = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     seen = stored(profiles(renamed, "id", "text", "lang"), "profiles").withColumn(
@@ -72,7 +82,7 @@ def distribution_filter(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
         return pd.DataFrame({"by_class": near[0], "by_word": near[1]})
 
     judged = seen.withColumn("distance", distances("profile"))
-    near = [(F.col("n_words") < least) | (F.col(f"distance.{name}") <= most) for name, least, most in zip(("by_class", "by_word"), LEAST_WORDS, FARTHEST)]
+    near = (F.col("distance.by_class") <= FARTHEST_CLASSES) & (F.col("distance.by_word") <= farthest(F.col("n_words")))
     foreign = F.col("lang").isNotNull() & ~F.col("lang").isin(*references)
     return judged.select(F.col("id").alias(doc_id), *_COUNTS, "base_failed", F.col("distance.by_class").alias("class_distance"),
-                         F.col("distance.by_word").alias("word_distance"), (~F.col("base_failed") & (foreign | near[0] & near[1])).alias("kept"))
+                         F.col("distance.by_word").alias("word_distance"), (~F.col("base_failed") & (foreign | near)).alias("kept"))

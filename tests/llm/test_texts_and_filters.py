@@ -143,3 +143,11 @@ def test_odd_rows_all_come_back(spark, rows):
     for found in (divergence.distribution_filter(docs), personal.find_personal_data(docs), quality.score_quality(docs, labels, F.lit(False)), toxicity.score_toxicity(docs, labels, F.lit(False))):
         assert Counter(r["doc_id"] for r in found.collect()) == Counter(r[0] for r in rows)
     assert personal.redact(docs).schema == docs.schema and Counter(r["text"] for r in personal.redact(docs).collect()) == Counter(r[1] for r in rows)
+
+
+def test_short_texts_without_common_words_are_dropped(spark):
+    rng = random.Random(9)
+    junk = lambda n: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+    rows = [(i, prose(rng, 60 + 3 * i), "en", "a") for i in range(60)] + [(100 + i, junk(60 + 3 * i), "en", "a") for i in range(10)]
+    kept = {r["doc_id"]: r["kept"] for r in divergence.distribution_filter(documents(spark, rows)).collect() if not r["base_failed"]}
+    assert not any(kept[i] for i in kept if i >= 100) and all(kept[i] for i in kept if i < 100)
