@@ -59,6 +59,12 @@ def swapped_sentences(text: bytes | None) -> list[tuple[set[str], set[str]]]:
     return found
 
 
+def _swap(before: set[str], after: set[str]) -> str:
+    """The features that a swap removes and, behind a bar, those that it adds."""
+    lost, gained = _features(before), _features(after)
+    return " ".join(sorted(lost - gained)) + "|" + " ".join(sorted(gained - lost))
+
+
 class Scorer:
     """Weights of the telling words; small enough to travel with each task."""
 
@@ -72,12 +78,12 @@ class Scorer:
         return float(1 / (1 + np.exp(-np.clip(total, -50, 50))))
 
 
-def fit(texts: np.ndarray, labels: np.ndarray, changes: np.ndarray, steps: int = 400) -> np.ndarray:
+def fit(texts: np.ndarray, labels: np.ndarray, moved: np.ndarray, steps: int = 400) -> np.ndarray:
     """Weights, the constant last, of logistic regression with both penalties.
 
-    ``texts``: 0 or 1 per text and feature. ``changes``: what the swap does to each sentence's features.
+    ``texts``: 0 or 1 per text and feature. ``moved``: mean product of what a swap does to each two features of a sentence.
     """
-    x, moved = np.column_stack([texts, np.ones(len(texts), np.float32)]), changes.T @ changes / max(1, len(changes))
+    x = np.column_stack([texts, np.ones(len(texts), np.float32)])
     weights, first, second = np.zeros(x.shape[1]), 0.0, 0.0
     for step in range(1, steps + 1):
         off = 1 / (1 + np.exp(-np.clip(x @ weights.astype(np.float32), -50, 50))) - labels
@@ -94,8 +100,8 @@ def learn(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, label: str
     chosen = sample.orderBy(F.xxhash64("id"), "id", "label").limit(SAMPLE_ROWS)
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
     described = stored(map_texts(
-        texts, ["label"], "text", [("features", T.ArrayType(T.StringType()), pa.list_(pa.string())), ("swaps", T.ArrayType(T.ArrayType(T.StringType())), pa.list_(pa.list_(pa.string())))],
-        lambda part: [[sorted(_features(_words(t))) for t in part], [[sorted(f) for pair in swapped_sentences(t) for f in map(_features, pair)] for t in part]],
+        texts, ["label"], "text", [("features", T.ArrayType(T.StringType()), pa.list_(pa.string())), ("swaps", T.ArrayType(T.StringType()), pa.list_(pa.string()))],
+        lambda part: [[sorted(_features(_words(t))) for t in part], [[_swap(*pair) for pair in swapped_sentences(t)] for t in part]],
     ), "toxicity")
     totals = described.groupBy("label").count().collect()  # one row per label
     count = {r["label"]: r["count"] for r in totals}
@@ -109,17 +115,18 @@ def learn(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, label: str
     names += sorted(set(chain.from_iterable(_features({t}) for t in _SWAPS)) - set(names))
     index = {name: i for i, name in enumerate(names)}
     known = lambda column: F.filter(column, lambda f: f.isin(names))
-    rows = described.select("label", known("features").alias("features"), F.transform("swaps", known).alias("swaps")).collect()
+    rows = described.select("label", known("features").alias("features")).collect()
     table = np.zeros((len(rows), len(names)), np.float32)
     for line, row in zip(table, rows):
         line[[index[f] for f in row["features"]]] = 1
-    changes = []
-    for before, after in (pair for row in rows for pair in zip(row["swaps"][::2], row["swaps"][1::2])):
-        change = np.zeros(len(names), np.float32)
-        change[[index[f] for f in before]] += 1
-        change[[index[f] for f in after]] -= 1
-        changes.append(change)
-    weights = fit(table, np.array([row["label"] for row in rows]), np.array(changes[:SAMPLE_ROWS]).reshape(-1, len(names)))
+    moved, total = np.zeros((len(names), len(names))), 0
+    # Sentences differ in what is swapped only by the groups they name, so they are counted by that.
+    for row in described.select(F.explode("swaps").alias("swap")).groupBy("swap").count().toLocalIterator():
+        lost, gained = ([index[f] for f in side.split() if f in index] for side in row["swap"].split("|"))
+        at, sign = np.array(lost + gained, int), np.array([1.0] * len(lost) + [-1.0] * len(gained))
+        moved[np.ix_(at, at)] += row["count"] * np.outer(sign, sign)
+        total += row["count"]
+    weights = fit(table, np.array([row["label"] for row in rows]), moved / max(1, total))
     return Scorer({name: float(w) for name, w in zip(names, weights) if abs(w) > 1e-3}, float(weights[-1]))
 
 
