@@ -31,11 +31,14 @@ DEPTH = 5
 BUDGET = 500_000
 
 #: Bytes of text that are numbered together.
-SEGMENT_BYTES = 4 << 20
+SEGMENT_BYTES = 2 << 20
 
 #: Prefixes are looked up in tables of 2**TABLE_BITS bits. Two that share a bit are treated alike, which costs work, never a phrase.
 TABLE_BITS = 24
 
+#: Rows of several megabytes: the writer looks at the size of its pages and blocks after each, not after a hundred.
+_LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1", "parquet.block.size.row.check.min": "1", "parquet.block.size.row.check.max": "1"}
+
 #: What each byte is: 1 separates words, 2 ends a piece that no phrase reaches beyond.
 _KIND = np.zeros(256, np.uint8)
 _KIND[list(b" \t")], _KIND[list(b".,;:!?\n\x0b\x0c\r")] = 1, 2
@@ -76,7 +79,7 @@ def _segments(docs: DataFrame) -> DataFrame:
         for lang in list(held):
             yield segment(lang)
 
-    return stored(docs.mapInArrow(run, "lang string, words array<string>, keys array<bigint>, counts array<bigint>, ids binary"), "segments")
+    return stored(docs.mapInArrow(run, "lang string, words array<string>, keys array<bigint>, counts array<bigint>, ids binary"), "segments", **_LARGE_ROWS)
 
 
 def _bits(keys: DataFrame) -> np.ndarray:

@@ -22,13 +22,13 @@ WORD = r"[^\x20\x09-\x0D]+"
 BYTES_AT_ONCE = 1 << 20
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back.
+def stored(df: DataFrame, purpose: str, **options: str) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder, with these writer options, and read it back.
 
     Later steps start from the files, so a lost executor costs no earlier work.
     """
     path = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
