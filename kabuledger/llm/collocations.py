@@ -37,7 +37,7 @@ SEGMENT_BYTES = 2 << 20
 TABLE_BITS = 24
 
 #: Rows of several megabytes: the writer looks at the size of its pages and blocks after each, not after a hundred.
-_LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1", "parquet.block.size.row.check.min": "1", "parquet.block.size.row.check.max": "1"}
+_LARGE_ROWS = {"compression": "zstd", "parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1", "parquet.block.size.row.check.min": "1", "parquet.block.size.row.check.max": "1"}
 
 #: What each byte is: 1 separates words, 2 ends a piece that no phrase reaches beyond.
 _KIND = np.zeros(256, np.uint8)
