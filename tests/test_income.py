@@ -68,7 +68,7 @@ def test_trading_against_holding(spark, market):
               trade(5, 1, "A", "buy", "2026-06-19 10:00:00", 99, 99)]
     valuation = V.hold_valuation(market["holdings"], market["splits"], market["prices"])
     got = {r.portfolio_id: tuple(r)[1:] for r in I.hold_vs_actual(
-        valuation, table(spark, "trades", trades), market["securities"], market["splits"], market["prices"]).collect()}
+        valuation, table(spark, "trades", trades), market["splits"], V.code_marks(market["splits"], market["prices"])).collect()}
     assert got == {1: (2000.0, 1400.0, 547.0, -53.0, 1), 2: (0.0, 0.0, 0.0, 0.0, 1), 3: (0.0, 0.0, 0.0, 0.0, 1), 4: (0.0, 14.0, -10.0, 4.0, 1)}
 
 
@@ -104,7 +104,7 @@ def test_return_on_the_money_put_in(spark, market):
               trade(3, 5, "B", "buy", "2025-06-19 10:00:00", 10, 3), trade(5, 6, "A", "sell", "2026-06-18 10:00:00", 0, 3), trade(4, 4, "C", "sell", "2025-06-19 12:00:00", 0.5, 10, fee=None)]
     valuation = V.hold_valuation(market["holdings"], market["splits"], market["prices"])
     got = {r.portfolio_id: r for r in G.money_weighted_return(
-        valuation, table(spark, "trades", trades), market["securities"], market["splits"], market["prices"]).collect()}
+        valuation, table(spark, "trades", trades), market["splits"], V.code_marks(market["splits"], market["prices"])).collect()}
     assert got.keys() == {1, 4, 6} and got[6].rate_pct is None and got[1].invested == 1751.0 and got[4].invested == 35.0
     assert got[4].rate_pct == pytest.approx(100 * (66.5 / 30 - 1))  # -35 and +5 on one day, 9.5 shares at 7 a year later
     years = lambda d: (d - date(2014, 12, 31)).days / 365
