@@ -1,67 +1,91 @@
 """Exact top-k inner products by aggregation of sorted lists without random access.
 
-The vectors of a block form one list per dimension, sorted by component. A
-query reads every list from the end that adds most to its score, all to the
-same depth. A component not yet read is no better than the last one read and no
-worse than the list's far end, which bounds every score from above and below.
-Reading stops when few vectors can still reach the k-th best lower bound; only
-theirs are resolved to final scores. Blocks are independent, so each query's
-best are the best of its blocks' best.
+The vectors of a block form one list per dimension: pairs of vector and
+component, sorted by component. A query reads every list in sequence, from the
+end that adds most to its score. Each pair read is added to its vector's score;
+what is not read yet is no better than the last pair read and no worse than the
+list's far end, which bounds every score from above and below. Reading stops
+when few vectors can still reach the k-th best lower bound, and only theirs are
+resolved to final scores.
+
+Every task holds one block and reads the queries from the shared folder, so no
+vector is copied or shuffled per query. Blocks are independent: a query's best
+are the best of its blocks' best.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.dataset as ds
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kabuledger.llm.texts import stored
+from kabuledger.llm.texts import open_folder, stored
+from kabuledger.plans.session import scratch_folder
 
-#: Vectors and queries that meet in one task.
+#: Vectors that a task is given to search, and queries read at a time.
 BLOCK_ROWS, QUERY_ROWS = 8192, 1024
 
 #: Shares of the lists after which the bounds are compared.
-DEPTHS = (0.75, 0.875, 0.9375, 1.0)
+DEPTHS = (1 / 64, 1 / 16, 1 / 8, 1 / 4, 3 / 8, 1 / 2, 5 / 8, 3 / 4, 7 / 8, 1.0)
 
 #: Reading stops when no more than this share of the vectors can qualify.
-FEW = 0.01
-
-
-def best_of_block(queries: np.ndarray, rows: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """``(query index, row index)`` of all rows that can be among a query's best k.
-
-    ``own``: True where a row must not be compared with a query.
-    """
-    lists, n = np.sort(rows, axis=0), len(rows)
-    up, down = np.maximum(queries, 0), np.minimum(queries, 0)
-    for share in DEPTHS:
-        read = ceil(share * n)
-        high, low = lists[n - read], lists[read - 1]
-        upper = up @ np.maximum(rows, high).T + down @ np.minimum(rows, low).T
-        lower = up @ np.where(rows >= high, rows, lists[0]).T + down @ np.where(rows <= low, rows, lists[-1]).T
-        upper[own], lower[own] = -np.inf, -np.inf
-        least = np.partition(lower, n - k, axis=1)[:, n - k] if n > k else np.full(len(queries), -np.finfo(float).max)
-        slack = 1e-9 * np.abs(least)  # large components may round
-        open_ = (upper >= (least - slack)[:, None]) & ~own
-        if open_.sum() <= max(FEW * open_.size, 2 * k * len(queries)):
-            break
-    return np.nonzero(open_)
-
-
-def _search(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The best k rows of one block for each query of one group."""
-    if queries.empty or rows.empty:
-        return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
-    width = max(rows["codes"].map(len).max(), queries["codes"].map(len).max())
-    table = lambda codes: np.stack([np.pad(c, (0, width - len(c))) for c in codes]).astype(np.int64)
-    q, x = table(queries["codes"]), table(rows["codes"])
-    query_ids, ids = queries["id"].to_numpy(), rows["id"].to_numpy()
-    at, row = best_of_block(q.astype(float), x.astype(float), query_ids[:, None] == ids, k)
-    found = pd.DataFrame({"query_id": query_ids[at], "vec_id": ids[row], "score": np.einsum("ij,ij->i", q[at], x[row])})
-    return found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(k)
+FEW = 0.1
+
+
+class SortedLists:
+    """The lists of one block of vectors, one row per dimension, in rising order of component."""
+
+    def __init__(self, vectors: np.ndarray) -> None:
+        self.order = np.argsort(vectors.T, axis=1, kind="stable")
+        self.values = np.take_along_axis(vectors.T, self.order, 1).astype(float)
+
+    def qualified(self, query: np.ndarray, k: int, own: np.ndarray) -> tuple[np.ndarray, float]:
+        """Vectors that can be among the query's best ``k``, and the share of the lists read to tell; ``own`` take no part."""
+        used = np.flatnonzero(query)
+        weights, order, values, n = query[used].astype(float), self.order[used], self.values[used], self.order.shape[1]
+        rising, rows = weights < 0, np.arange(len(used))
+        far = np.where(rising, values[:, -1], values[:, 0])
+        slack = 1e-12 * len(query) * (np.abs(weights) @ np.abs(values[:, [0, -1]]).max(1, initial=0))  # sums of large components may round
+        lower, unread, read = np.full(n, weights @ far), np.ones((len(used), n)), 0
+        for share in DEPTHS:
+            until = ceil(share * n)
+            for side, part in ((rising, slice(read, until)), (~rising, slice(n - until, n - read))):
+                seen = order[side, part]
+                gained = (values[side, part] - far[side, None]) * weights[side, None]
+                lower += np.bincount(seen.ravel(), gained.ravel(), n)
+                unread[rows[side, None], seen] = 0
+            read = until
+            last = np.where(rising, values[:, until - 1], values[:, n - until])
+            upper = lower + (weights * (last - far)) @ unread
+            rivals = np.delete(lower, own)
+            least = np.partition(rivals, -k)[-k] if len(rivals) > k else -np.inf
+            open_ = upper >= least - slack
+            open_[own] = False
+            if open_.sum() <= max(FEW * n, 2 * k):
+                break
+        return np.flatnonzero(open_), share
+
+
+def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, lists: SortedLists, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """``(query id, vector id, score)``, as arrays, of each query's best ``k`` vectors of a block."""
+    for query_id, query in zip(query_ids, queries):
+        rows, _ = lists.qualified(query, k, np.flatnonzero(ids == query_id))
+        scores = vectors[rows] @ query
+        best = np.lexsort((ids[rows], -scores))[:k]
+        yield np.full(len(best), query_id), ids[rows[best]], scores[best]
+
+
+def _table(codes: pa.ListArray, width: int) -> np.ndarray:
+    """One row per vector; shorter ones are filled up with zeros."""
+    lengths = codes.value_lengths().to_numpy(zero_copy_only=False)
+    table = np.zeros((len(codes), width), np.int64)
+    table[np.arange(width) < lengths[:, None]] = codes.flatten().to_numpy(zero_copy_only=False)
+    return table
 
 
 def top_neighbours(vectors: DataFrame, queries: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding", k: int = 5, scale: int = 256) -> DataFrame:
@@ -76,16 +100,28 @@ def top_neighbours(vectors: DataFrame, queries: DataFrame, vec_id: str = "vec_id
     def coded(df: DataFrame) -> DataFrame:
         fit = F.forall(embedding, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         return (
-            df.where(F.col(vec_id).isNotNull() & (F.size(embedding) > 0) & fit).groupBy(F.col(vec_id).alias("id"))
+            df.where(F.col(vec_id).isNotNull() & (F.size(embedding) > 0) & fit).groupBy(F.col(vec_id).cast("bigint").alias("id"))
             .agg(F.min(F.transform(embedding, lambda x: F.floor(x.cast("double") * scale))).alias("codes")))
 
-    rows, asked = stored(coded(vectors), "vectors"), stored(coded(queries), "queries")
-    blocks, groups = max(1, ceil(rows.count() / BLOCK_ROWS)), max(1, ceil(asked.count() / QUERY_ROWS))
-    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    place = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
-    sides = (asked.select("id", "codes", place(groups).alias("group"), each(blocks).alias("block")),
-             rows.select("id", "codes", place(blocks).alias("block"), each(groups).alias("group")))
-    met = [side.groupBy("block", "group") for side in sides]
-    found = met[0].cogroup(met[1]).applyInPandas(lambda q, x: _search(q, x, k), "query_id bigint, vec_id bigint, score bigint")
+    rows, asked = stored(coded(vectors), "vectors"), scratch_folder(vectors.sparkSession, "queries")
+    coded(queries).write.parquet(asked)
+    size = rows.agg(F.count("id").alias("rows"), F.max(F.size("codes")).alias("width")).first()
+    longest = vectors.sparkSession.read.schema(rows.schema).parquet(asked).agg(F.max(F.size("codes"))).first()[0]
+    width = max(size.width or 0, longest or 0)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            ids, block = batch.column(0).to_numpy(), _table(batch.column(1), width)
+            lists = SortedLists(block)
+            files, folder = open_folder(asked)
+            for part in ds.dataset(folder, filesystem=files, format="parquet").to_batches(columns=["id", "codes"], batch_size=QUERY_ROWS):
+                found = list(best_of_block(part.column(0).to_numpy(), _table(part.column(1), width), ids, block, lists, k))
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["query_id", "vec_id", "score"])
+
+    parts = max(vectors.sparkSession.sparkContext.defaultParallelism, ceil(size.rows / BLOCK_ROWS))
+    found = rows.repartition(parts, "id").mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

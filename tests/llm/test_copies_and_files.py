@@ -173,6 +173,18 @@ def test_nearest_vectors_match_scoring_all(spark, monkeypatch, count):
     assert topk.top_neighbours(vectors.limit(0), vectors).count() == 0
 
 
+def test_reading_stops_early_where_few_vectors_stand_out():
+    rng = np.random.default_rng(3)
+    vectors = rng.integers(0, 21, (4000, 8))
+    vectors[:12] *= 40
+    lists = topk.SortedLists(vectors)
+    for query in (vectors[3], vectors[70], np.array([0, 0, 7, 0, 1, 0, 0, 0])):
+        rows, share = lists.qualified(query, 5, np.array([3]))
+        scores = vectors @ query
+        best = sorted((i for i in range(4000) if i != 3), key=lambda i: (-scores[i], i))[:5]
+        assert share <= 1 / 8 and set(best) <= set(rows) and 3 not in rows
+
+
 def test_pieces_decode_to_the_text_and_repeat(spark):
     found = pieces.sample_segmentations(documents(spark, ODD)).collect()
     assert len(found) == len(ODD) and all(r["lossless"] for r in found if r["pieces"] is not None) and sum(r["pieces"] is None for r in found) == 2
