@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -77,6 +78,27 @@ def test_few_tokens_are_found_too(spark, tokens, others):
     assert all(kinds == (["secret"] if i < 1000 else ["ip"]) for i, kinds in found.items())
 
 
+def test_trees_find_tokens_that_nothing_names(spark):
+    """Where nearly all runs of a format are named as tokens, one without a name is found by its format. All are made up."""
+    rng = random.Random(6)
+    token = lambda: "".join(rng.choices("0123456789abcdef", k=40))
+    rows = [(i, f'token = "{token()}" here' if i % 100 else f'value = "{token()}" here', "en", "a") for i in range(1, 601)]
+    docs = documents(spark, rows)
+    assert all([s["kind"] for s in r["spans"]] == ["secret"] for r in personal.find_personal_data(docs).collect())
+    selector = personal.learn(docs, "doc_id", "text")
+    assert selector.spans(rows[0][1], []) and not selector._replace(trees=lambda x: np.zeros(len(x))).spans(rows[0][1], [])
+
+
+def test_spans_and_their_digest_as_text(spark, tmp_path):
+    """The addresses are made up."""
+    text = "\u00e9 a@b.org, 10.0.0.1 or jo [at] host [dot] org"
+    documents(spark, [(1, text, "en", "a"), (2, None, None, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: r for r in jobs.personal_data(spark, str(tmp_path)).collect()}
+    strict = "email:2:9,ip:11:19"
+    assert found[1]["base_sha256"] == hashlib.sha256(strict.encode()).hexdigest() and found[1]["spans"] == f"{strict},contact:23:{len(text)}"
+    assert found[2]["base_sha256"] == hashlib.sha256(b"").hexdigest() and found[2]["spans"] == ""
+
+
 def test_secrets_of_any_length_are_masked(spark):
     """All keys and passwords are made up for this test."""
     rng = random.Random(5)
