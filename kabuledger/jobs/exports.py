@@ -151,22 +151,20 @@ def write_prices_by_month(prices: DataFrame, out: str) -> None:
 
 def merge_current_fundamentals(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Upsert the landed snapshots into the current fundamentals table keyed by code."""
-    from kabuledger.streaming.streams import read_table
-    from kabuledger.streaming.upsert import merge_latest
+    from kabuledger.streaming.upsert import FUNDAMENTALS
 
     cols = ["code", "fetched_at", "received_at", "price", "dps", "market_cap", "per", "pbr", "roe",
             "yield_pct", "equity_ratio", "operating_margin"]
-    merge_latest(Tables(spark, root).fundamentals.select(*cols), table, ["code"], ["fetched_at", "received_at", "price"])
-    return read_table(spark, table)
+    FUNDAMENTALS.append(Tables(spark, root).fundamentals.select(*cols), table)
+    return FUNDAMENTALS.read(spark, table)
 
 
 def merge_current_bars(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Upsert the landed bars into the current bar table keyed by code and market date."""
     from kabuledger.functions.timecols import local_date
-    from kabuledger.streaming.streams import read_table
-    from kabuledger.streaming.upsert import merge_latest
+    from kabuledger.streaming.upsert import BARS
 
     bars = Tables(spark, root).prices.select(
         "code", local_date("ts").alias("bar_date"), "open", "high", "low", "close", "volume", "received_at")
-    merge_latest(bars, table, ["code", "bar_date"], ["received_at", "close"])
-    return read_table(spark, table)
+    BARS.append(bars, table)
+    return BARS.read(spark, table)

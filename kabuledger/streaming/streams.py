@@ -19,7 +19,7 @@ from kabuledger.operators.screening import extract_benefits
 from kabuledger.operators.splits import valid_ratio
 from kabuledger.plans.session import durable
 from kabuledger.sources.tables import SCHEMAS
-from kabuledger.streaming.upsert import BUCKET, append_new, merge_latest, read_current
+from kabuledger.streaming.upsert import BARS, FUNDAMENTALS, append_new
 
 
 def _source(spark: SparkSession, table: str, folder: str, files_per_batch: int) -> DataFrame:
@@ -37,24 +37,27 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def fundamentals_upsert(spark: SparkSession, source: str, table: str, checkpoint: str,
-                        buckets: int = 64, files_per_batch: int = 100) -> None:
-    """Keep one current fundamentals row per code: latest ``fetched_at``, then ``received_at``, then price."""
+                        files_per_batch: int = 100) -> None:
+    """Keep one current fundamentals row per code: latest ``fetched_at``, then ``received_at``, then price.
+
+    ``upsert.FUNDAMENTALS.read`` returns them.
+    """
     cols = ["code", "fetched_at", "received_at", "price", "dps", "market_cap", "per", "pbr", "roe",
             "yield_pct", "equity_ratio", "operating_margin"]
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        merge_latest(batch.select(*cols), table, ["code"], ["fetched_at", "received_at", "price"], buckets)
+        FUNDAMENTALS.append(batch.select(*cols), table)
 
     _run(_source(spark, "fundamentals", source, files_per_batch), handle, checkpoint)
 
 
 def bar_upsert(spark: SparkSession, source: str, table: str, checkpoint: str,
-               buckets: int = 64, files_per_batch: int = 100) -> None:
-    """Keep one current bar per code and market date: latest delivery, then larger close."""
+               files_per_batch: int = 100) -> None:
+    """Keep one current bar per code and market date: latest delivery, then larger close. ``upsert.BARS.read`` returns them."""
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         rows = batch.select("code", local_date("ts").alias("bar_date"), "close", "volume", "received_at")
-        merge_latest(rows, table, ["code", "bar_date"], ["received_at", "close"], buckets)
+        BARS.append(rows, table)
 
     _run(_source(spark, "prices", source, files_per_batch), handle, checkpoint)
 
@@ -107,11 +110,3 @@ def incremental_refresh(spark: SparkSession, source: str, benefit_pages: DataFra
 def read_refreshed(spark: SparkSession, table: str) -> DataFrame:
     """One row per snapshot written by ``incremental_refresh``; repeats keep the larger price, then the larger dividend."""
     return latest_per_key(spark.read.parquet(table), ["code", "fetched_at", "received_at"], ["price", "dps"]).drop("price", "dps")
-
-
-def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """The current rows of a table kept by one of the upserts, without bucket bookkeeping."""
-    df = read_current(spark, table)
-    if df is None:
-        raise FileNotFoundError(f"no table has been written at {table}")
-    return df.drop(BUCKET)

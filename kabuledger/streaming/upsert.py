@@ -1,96 +1,46 @@
-"""Keeping a current-row table up to date from a stream of deliveries.
-
-The current table is Parquet, partitioned into hash buckets of the key and,
-inside each bucket, into versions: ``<table>/bucket=<b>/version=<v>/``. Each
-micro-batch is reduced to one row per key, merged with the current version of
-only the buckets it touches, and written as a new version of those buckets, one
-file each. Only when that write has succeeded is the version recorded under
-``<table>/_commits``, in a file that appears at once or not at all. Readers take,
-per bucket, the last recorded version: what an interrupted merge left behind
-is never read, and its replay starts from the same rows as before.
-
-Nothing is deleted or rewritten in place. ``compact`` writes the current rows to
-a new table, after which the old folder can be removed.
-
-The merge keeps, per key, the row with the largest ordering tuple (for
-example the latest ``fetched_at``, then the latest ``received_at``). That
-rule does not depend on arrival order, so a late, older delivery never
-overwrites a newer row, an exact re-delivery changes nothing, and replaying
-a micro-batch after a failure gives the same table.
+"""Keeping current rows from a stream of deliveries.
+
+Each micro-batch is reduced to one row per key and appended to a plain Parquet
+table. Reading takes, per key, the row with the largest ordering tuple (for
+example the latest ``fetched_at``, then the latest ``received_at``). That rule does
+not depend on arrival order, so a late, older delivery never replaces a newer
+row, an exact re-delivery changes nothing, and a micro-batch that is replayed
+after a failure gives the same rows.
+
+The table grows with what is delivered. To shorten it, write what
+``CurrentRows.read`` returns to a new folder and go on from there.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kabuledger.operators.common import latest_per_key
 from kabuledger.plans.session import read_if_present
 
-BUCKET = "bucket"
-VERSION = "version"
-
-
-def bucket_of(keys: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-
-
-def _committed_versions(spark: SparkSession, table: str) -> dict[int, str]:
-    """The last recorded version of every bucket: at most one entry per bucket."""
-    commits = read_if_present(spark, f"{table}/_commits")
-    return {} if commits is None else {b: v for b, v in commits.groupBy(BUCKET).agg(F.max(VERSION)).collect()}
-
-
-def _rows_of(spark: SparkSession, table: str, versions: dict[int, str]) -> DataFrame:
-    """The rows of these versions; the scan lists their folders and no others."""
-    folders = [f"{table}/{BUCKET}={b}/{VERSION}={v}" for b, v in sorted(versions.items())]
-    return spark.read.option("basePath", table).parquet(*folders).drop(VERSION)
-
-
-def read_current(spark: SparkSession, table: str) -> DataFrame | None:
-    """The current rows of a versioned table (with its bucket column), or ``None`` before the first merge."""
-    versions = _committed_versions(spark, table)
-    return _rows_of(spark, table, versions) if versions else None
 
+class CurrentRows(NamedTuple):
+    """What identifies a row of a table, and by what the current one is chosen."""
 
-def _commit(spark: SparkSession, table: str, buckets: Sequence[int], version: str) -> None:
-    rows = spark.createDataFrame([(b, version) for b in buckets], f"{BUCKET} int, {VERSION} string")
-    rows.coalesce(1).write.mode("append").parquet(f"{table}/_commits")
+    keys: Sequence[str]
+    order: Sequence[str]
 
+    def append(self, batch: DataFrame, table: str) -> None:
+        """Add the latest row per key of ``batch`` to the table at ``table``."""
+        latest_per_key(batch, self.keys, self.order).write.mode("append").parquet(table)
 
-def merge_latest(batch: DataFrame, table: str, keys: Sequence[str], order: Sequence[str],
-                 buckets: int = 64) -> None:
-    """Upsert ``batch`` into the table at ``table``, keeping the latest row per key."""
-    spark = batch.sparkSession
-    keys, order = list(keys), list(order)
-    incoming = latest_per_key(batch, keys, order).withColumn(BUCKET, bucket_of(keys, buckets))
-    touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
-    if not touched:
-        return
-    committed = _committed_versions(spark, table)
-    before = {b: committed[b] for b in touched if b in committed}
-    both = _rows_of(spark, table, before).select(*incoming.columns).unionByName(incoming) if before else incoming
-    # Versions sort by time; a clock set back must not put a new one before the last.
-    last = max((int(v.split("-")[0]) for v in committed.values()), default=0)
-    version = f"{max(int(time.time() * 1000), last + 1):015d}-{uuid.uuid4().hex[:8]}"
-    merged = latest_per_key(both.drop(BUCKET), keys, order).withColumn(BUCKET, bucket_of(keys, buckets))
-    merged.withColumn(VERSION, F.lit(version)).repartition(len(touched), BUCKET) \
-        .write.mode("append").partitionBy(BUCKET, VERSION).parquet(table)
-    _commit(spark, table, touched, version)
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """The current row of every key."""
+        return latest_per_key(spark.read.parquet(table), self.keys, self.order)
 
 
-def compact(spark: SparkSession, table: str, into: str) -> None:
-    """Write the current rows of ``table`` to a new table at ``into``, one version per bucket."""
-    versions = _committed_versions(spark, table)
-    if versions:
-        version = max(versions.values())
-        _rows_of(spark, table, versions).withColumn(VERSION, F.lit(version)).repartition(len(versions), BUCKET) \
-            .write.mode("errorifexists").partitionBy(BUCKET, VERSION).parquet(into)
-        _commit(spark, into, sorted(versions), version)
+#: The latest snapshot of each security, and the latest delivery of each daily bar.
+FUNDAMENTALS = CurrentRows(["code"], ["fetched_at", "received_at", "price"])
+BARS = CurrentRows(["code", "bar_date"], ["received_at", "close"])
 
 
 def append_new(rows: DataFrame, table: str, keys: Sequence[str], part: str) -> None:

@@ -60,11 +60,10 @@ def test_current_table_merge_is_idempotent_and_keeps_latest(spark, small_root, t
     assert sorted(first) == sorted(again) == sorted(want)
 
 
-def test_upsert_keeps_latest_across_batches_and_never_rewrites_a_version(spark, tmp_path):
+def test_upsert_keeps_latest_across_batches(spark, tmp_path):
     from datetime import datetime
 
-    from kabuledger.streaming.streams import read_table
-    from kabuledger.streaming.upsert import merge_latest
+    from kabuledger.streaming.upsert import FUNDAMENTALS
 
     schema = "code string, fetched_at timestamp, received_at timestamp, price double"
     # Made-up deliveries: a newer snapshot, then a late older one, then an exact re-delivery.
@@ -76,17 +75,9 @@ def test_upsert_keeps_latest_across_batches_and_never_rewrites_a_version(spark,
     ]
     table = str(tmp_path / "current")
     for rows in batches:
-        merge_latest(spark.createDataFrame(rows, schema), table, ["code"], ["fetched_at", "received_at", "price"],
-                     buckets=4)
-    got = sorted((r.code, r.price) for r in read_table(spark, table).collect())
+        FUNDAMENTALS.append(spark.createDataFrame(rows, schema), table)
+    got = sorted((r.code, r.price) for r in FUNDAMENTALS.read(spark, table).collect())
     assert got == [("1000", 10.0), ("2000", 6.0), ("3000", 7.0)]
-    versions = {p.name for p in tmp_path.glob("current/bucket=*/version=*")}
-    assert len(versions) == 3
-    # A read prunes to one version folder per bucket instead of scanning the history.
-    from kabuledger.streaming.upsert import read_current
-
-    read = {f.split("/bucket=")[1].split("/")[0] for f in read_current(spark, table).inputFiles()}
-    assert len(read) == len({f.split("/")[0] for f in read})
 
 
 def test_report_files_hold_the_lists_exactly(spark, odd_root, tmp_path):
