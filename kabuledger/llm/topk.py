@@ -31,37 +31,40 @@ from kabuledger.plans.session import scratch_folder
 BLOCK_ROWS, QUERY_ROWS = 8192, 1024
 
 #: Shares of the lists after which the bounds are compared.
-DEPTHS = (1 / 64, 1 / 16, 1 / 8, 1 / 4, 3 / 8, 1 / 2, 5 / 8, 3 / 4, 7 / 8, 1.0)
+DEPTHS = (1 / 16, 1 / 4, 1 / 2, 5 / 8, 3 / 4, 7 / 8, 1.0)
 
 #: Reading stops when no more than this share of the vectors can qualify.
-FEW = 0.1
+FEW = 0.2
 
 
 class SortedLists:
-    """The lists of one block of vectors, one row per dimension, in rising order of component."""
+    """The lists of one block of vectors: two per dimension, by falling and by rising component.
+
+    ``order`` holds the vectors and ``gain`` how far each component is from the list's far end.
+    """
 
     def __init__(self, vectors: np.ndarray) -> None:
-        self.order = np.argsort(vectors.T, axis=1, kind="stable")
-        self.values = np.take_along_axis(vectors.T, self.order, 1).astype(float)
+        rising = np.argsort(vectors.T, axis=1, kind="stable")
+        values = np.take_along_axis(vectors.T, rising, 1).astype(float)
+        self.ends = values[:, [0, -1]]
+        self.order = np.concatenate([rising[:, ::-1], rising])
+        self.gain = np.concatenate([values[:, ::-1] - values[:, :1], values[:, -1:] - values])
 
     def qualified(self, query: np.ndarray, k: int, own: np.ndarray) -> tuple[np.ndarray, float]:
         """Vectors that can be among the query's best ``k``, and the share of the lists read to tell; ``own`` take no part."""
-        used = np.flatnonzero(query)
-        weights, order, values, n = query[used].astype(float), self.order[used], self.values[used], self.order.shape[1]
-        rising, rows = weights < 0, np.arange(len(used))
-        far = np.where(rising, values[:, -1], values[:, 0])
-        slack = 1e-12 * len(query) * (np.abs(weights) @ np.abs(values[:, [0, -1]]).max(1, initial=0))  # sums of large components may round
-        lower, unread, read = np.full(n, weights @ far), np.ones((len(used), n)), 0
+        used, n = np.flatnonzero(query), self.order.shape[1]
+        weights, places = np.abs(query[used]).astype(float), np.arange(len(used))[:, None]
+        lists = used + len(query) * (query[used] < 0)
+        slack = 1e-6 * len(query) * (weights @ np.abs(self.ends[used]).max(1, initial=0))  # sums are rounded
+        lower = np.full(n, query[used] @ self.ends[used, (query[used] < 0).astype(int)])
+        unread, read = np.ones((len(used), n), np.float32), 0
         for share in DEPTHS:
             until = ceil(share * n)
-            for side, part in ((rising, slice(read, until)), (~rising, slice(n - until, n - read))):
-                seen = order[side, part]
-                gained = (values[side, part] - far[side, None]) * weights[side, None]
-                lower += np.bincount(seen.ravel(), gained.ravel(), n)
-                unread[rows[side, None], seen] = 0
+            seen = self.order[lists, read:until]
+            lower += np.bincount(seen.ravel(), (self.gain[lists, read:until] * weights[:, None]).ravel(), n)
+            unread[places, seen] = 0
             read = until
-            last = np.where(rising, values[:, until - 1], values[:, n - until])
-            upper = lower + (weights * (last - far)) @ unread
+            upper = lower + (weights * self.gain[lists, until - 1]).astype(np.float32) @ unread
             rivals = np.delete(lower, own)
             least = np.partition(rivals, -k)[-k] if len(rivals) > k else -np.inf
             open_ = upper >= least - slack
