@@ -57,3 +57,18 @@ def test_a_new_week_reads_its_own_bars_only(spark):
     before = spark.createDataFrame([("A", 7.0), ("Q", 5.0)], "code string, share_value double")
     old = market.prices.where("ts < '2026-02-21'")
     assert {r.code: r["values"] for r in share_values(old, market.splits, ["2026-02-27"], before).collect()} == {"A": [7.0], "Q": [5.0]}
+
+
+def test_weeks_written_twice_count_once_and_are_not_shuffled(spark):
+    """A shuffle of all weeks of all portfolios would be many times as large as the positions."""
+    from kabuledger.operators.drawdown import drawdowns, weekly_values
+
+    held = spark.createDataFrame([(1, "A", 2), (1, "B", 1), (2, "A", 1)], "portfolio_id long, code string, quantity int")
+    values = spark.createDataFrame([("A", [4.0, 2.0]), ("B", [1.0, 7.0])], "code string, values array<double>")
+    totals = weekly_values(held, values, ["2026-01-02", "2026-01-09"])
+    after_sums = totals._jdf.queryExecution().executedPlan().toString().rpartition("HashAggregate")[0]
+    assert "HashAggregate" in after_sums and "Exchange" not in after_sums
+    assert {r.portfolio_id: r.totals for r in totals.collect()} == {1: [9.0, 11.0], 2: [4.0, 2.0]}
+    weeks = [date(2026, 1, 2) + timedelta(days=7 * k) for k in range(4)]
+    stored = spark.createDataFrame([(1, weeks[0], [8.0, 10.0]), (1, weeks[2], [6.0]), (1, weeks[2], [6.0, 5.0]), (1, weeks[2], [6.0, 5.0])], totals.schema)
+    assert [tuple(r) for r in drawdowns(stored).collect()] == [(1, -50.0, weeks[1], weeks[3], -50.0)]
