@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from kabuledger.jobs import catalog, market, portfolio
+from kabuledger.plans import joins
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
              "FlatMapGroupsInPandas", "MapInPandas"]
@@ -40,3 +43,12 @@ def test_valuation_reads_only_needed_columns(spark, small_root):
     plan = _plan(nearest_bars(Tables(spark, small_root).prices)) + _plan(portfolio.portfolio_totals(spark, small_root))
     assert "ReadSchema: struct<code:string,ts:timestamp,close:decimal(18,4),received_at:timestamp>" in plan
     assert "volume" not in plan
+
+
+@pytest.mark.parametrize("name", ["weekly_trend"])
+def test_positions_are_dealt_out_by_portfolio_once(spark, small_root, monkeypatch, name):
+    """Sums over portfolios are large rows, or many, so they are made where the positions are."""
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 1000)
+    shuffles = [line for line in _plan(catalog.JOBS[name](spark, small_root)).splitlines() if re.search(r"\bExchange ", line)]
+    assert any("REPARTITION_BY_NUM" in line for line in shuffles)
+    assert not [line for line in shuffles if "portfolio_id" in line and "REPARTITION_BY_NUM" not in line]
