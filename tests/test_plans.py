@@ -45,7 +45,7 @@ def test_valuation_reads_only_needed_columns(spark, small_root):
     assert "volume" not in plan
 
 
-@pytest.mark.parametrize("name", ["weekly_trend", "weekly_report"])
+@pytest.mark.parametrize("name", ["weekly_trend", "weekly_report", "dividend_income_by_month"])
 def test_positions_are_dealt_out_by_portfolio_once(spark, small_root, monkeypatch, name):
     """Sums over portfolios are large rows, or many, so they are made where the positions are."""
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 1000)
