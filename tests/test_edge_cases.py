@@ -105,7 +105,7 @@ def _value_one(spark, quantity, base, ratios, close, close_day="2026-06-19"):
     splits = table(spark, "splits", [split("1000A", f"{2016 + i}-03-01 00:00:00", r) for i, r in enumerate(ratios)])
     prices = table(spark, "prices", [bar("1000A", close_day, close)] if close is not None else [])
     holdings = table(spark, "holdings", [holding(1, "1000A", quantity, base)])
-    val = V.hold_valuation(holdings, securities, splits, prices)
+    val = V.hold_valuation(holdings, splits, prices)
     return val, V.valuation_text(val).first()
 
 
@@ -136,7 +136,7 @@ def test_split_on_target_date_restates_an_earlier_close(spark):
     splits = table(spark, "splits", [split("1000A", "2026-06-19 00:00:00", 2.0)])
     prices = table(spark, "prices", [bar("1000A", "2026-06-18", 100)])
     holdings = table(spark, "holdings", [holding(1, "1000A", 10, 500)])
-    r = V.hold_valuation(holdings, securities, splits, prices).first()
+    r = V.hold_valuation(holdings, splits, prices).first()
     assert r.adj_quantity == 20.0 and r.value == 1000.0
 
 

@@ -25,7 +25,7 @@ def _rows(df):
 
 def test_salted_join_equals_broadcast_join(spark, small_root):
     t = Tables(spark, small_root)
-    marks = V.code_marks(t.securities, t.splits, t.prices)
+    marks = V.code_marks(t.splits, t.prices)
     pos = V.positions(t.holdings)
     broadcast = V.value_positions(pos, marks, marks_rows=10)
     spark.conf.set("spark.kabuledger.broadcastMaxRows", "0")
@@ -41,8 +41,8 @@ def test_salted_join_equals_broadcast_join(spark, small_root):
 
 def test_result_does_not_depend_on_input_partitioning(spark, odd_root):
     t = Tables(spark, odd_root)
-    one = V.portfolio_totals(V.hold_valuation(t.holdings.coalesce(1), t.securities, t.splits, t.prices))
-    many = V.portfolio_totals(V.hold_valuation(t.holdings.repartition(13), t.securities, t.splits, t.prices))
+    one = V.portfolio_totals(V.hold_valuation(t.holdings.coalesce(1), t.splits, t.prices))
+    many = V.portfolio_totals(V.hold_valuation(t.holdings.repartition(13), t.splits, t.prices))
     a, b = _rows(one), _rows(many)
     assert len(a) == len(b)
     for x, y in zip(a, b):
@@ -53,9 +53,9 @@ def test_result_does_not_depend_on_input_partitioning(spark, odd_root):
 def test_split_with_matching_price_move_keeps_value(spark):
     securities = table(spark, "securities", [security("1000A")])
     holdings = table(spark, "holdings", [holding(1, "1000A", 10, 1000)])
-    before = V.hold_valuation(holdings, securities, table(spark, "splits", [split("1000A", "2027-01-01 00:00:00", 2.0)]),
+    before = V.hold_valuation(holdings, table(spark, "splits", [split("1000A", "2027-01-01 00:00:00", 2.0)]),
                               table(spark, "prices", [bar("1000A", "2026-06-19", 100)])).first()
-    after = V.hold_valuation(holdings, securities, table(spark, "splits", [split("1000A", "2026-01-05 00:00:00", 2.0)]),
+    after = V.hold_valuation(holdings, table(spark, "splits", [split("1000A", "2026-01-05 00:00:00", 2.0)]),
                              table(spark, "prices", [bar("1000A", "2026-06-19", 50)])).first()
     assert before.value == after.value == 1000.0
 
@@ -68,7 +68,7 @@ def test_sector_weights_sum_to_one(spark, small_root):
 
 def test_weekly_marks_equal_a_plain_lookup_per_week(spark, small_root):
     t = Tables(spark, small_root)
-    marks = A.weekly_marks(t.securities, t.splits, t.prices, "2026-05-01", "2026-06-19")
+    marks = A.weekly_marks(t.splits, t.prices, "2026-05-01", "2026-06-19")
 
     for k, friday in enumerate(A.fridays("2026-05-01", "2026-06-19")):
         target = friday + " 00:00:00"
@@ -89,7 +89,7 @@ def test_holder_estimate_is_close_to_exact(spark, small_root):
 
 def test_return_percentiles_are_within_rank_error(spark, small_root):
     t = Tables(spark, small_root)
-    totals = V.portfolio_totals(V.hold_valuation(t.holdings, t.securities, t.splits, t.prices))
+    totals = V.portfolio_totals(V.hold_valuation(t.holdings, t.splits, t.prices))
     values = sorted(r.pnl_pct for r in totals.where("pnl_pct is not null").collect())
     got = A.return_percentiles(totals).first()
     n = len(values)
