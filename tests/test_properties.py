@@ -27,7 +27,7 @@ def test_salted_join_equals_broadcast_join(spark, small_root):
     t = Tables(spark, small_root)
     marks = V.code_marks(t.splits, t.prices)
     pos = V.positions(t.holdings)
-    broadcast = V.value_positions(pos, marks, marks_rows=10)
+    broadcast = V.value_positions(pos, marks)
     spark.conf.set("spark.kabuledger.broadcastMaxRows", "0")
     spark.conf.set("spark.kabuledger.saltBuckets", "7")
     try:
