@@ -1,4 +1,4 @@
-"""Gradient-boosted trees for small tables: binned features, logistic loss, numpy only."""
+"""Gradient-boosted trees for small tables of weighted rows: binned features, logistic loss, numpy only."""
 
 from __future__ import annotations
 
@@ -9,17 +9,22 @@ TREES, DEPTH, RATE, PENALTY, BINS = 40, 3, 0.2, 1.0, 32
 
 
 class BoostedTrees:
-    """Full binary trees; a row goes right where its feature is above the node's cut."""
+    """Full binary trees; a row goes right where its feature is above the node's cut.
 
-    def __init__(self, x: np.ndarray, y: np.ndarray) -> None:
-        cuts = [np.unique(np.quantile(column, np.linspace(0, 1, BINS + 1)[1:-1])) for column in x.T]
+    ``weight`` is how often each row counts, once if not given.
+    """
+
+    def __init__(self, x: np.ndarray, y: np.ndarray, weight: np.ndarray | None = None) -> None:
+        weight = np.ones(len(y)) if weight is None else weight
+        cuts = [self._cuts(column) for column in x.T]
         bins = np.stack([np.searchsorted(c, column) for c, column in zip(cuts, x.T)], axis=1)
-        self.base = float(np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5)))
+        ones = (weight * y).sum()
+        self.base = float(np.log((ones + 0.5) / (weight.sum() - ones + 0.5)))
         self.feature, self.cut, self.leaf = np.zeros((TREES, 2**DEPTH - 1), int), np.full((TREES, 2**DEPTH - 1), np.inf), np.zeros((TREES, 2**DEPTH))
         margin = np.full(len(y), self.base)
         for t in range(TREES):
             p = 1 / (1 + np.exp(-margin))
-            slope, bend, node = y - p, p * (1 - p), np.zeros(len(y), int)
+            slope, bend, node = weight * (y - p), weight * p * (1 - p), np.zeros(len(y), int)
             for level in range(DEPTH):
                 for k in range(2**level):
                     at, here = 2**level - 1 + k, node == k
@@ -30,6 +35,12 @@ class BoostedTrees:
             self.leaf[t] = RATE * np.bincount(node, slope, 2**DEPTH) / (np.bincount(node, bend, 2**DEPTH) + PENALTY)
             margin += self.leaf[t, node]
 
+    @staticmethod
+    def _cuts(column: np.ndarray) -> np.ndarray:
+        """Between all values if they are few, else at quantiles."""
+        values = np.unique(column)
+        return values[:-1] if len(values) <= BINS else np.unique(np.quantile(column, np.linspace(0, 1, BINS + 1)[1:-1]))
+
     @staticmethod
     def _split(bins: np.ndarray, slope: np.ndarray, bend: np.ndarray) -> tuple[float, int, int]:
         """The best gain, its feature, and the last bin that goes left."""

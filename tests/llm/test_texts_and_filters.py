@@ -89,6 +89,18 @@ def test_trees_find_tokens_that_nothing_names(spark):
     assert selector.spans(rows[0][1], []) and not selector._replace(trees=lambda x: np.zeros(len(x))).spans(rows[0][1], [])
 
 
+@pytest.mark.parametrize("most", [30, 100_000])
+def test_all_candidates_are_counted(spark, most):
+    """Also where there are many, and more descriptions than the trees may learn from. All tokens are made up."""
+    rng = random.Random(7)
+    rows = [(i, f'token = "{"".join(rng.choices("0123456789abcdef", k=24))}" or {rng.randrange(10**9, 10**10)}', "en", "a") for i in range(500)]
+    copies = documents(spark, rows).crossJoin(spark.range(60).select(F.col("id").alias("copy")))
+    wanted = 60 * sum(len(personal.candidate_spans(r[1])) for r in rows)
+    counted = personal.count_examples(copies, "doc_id", "text", most)
+    assert wanted > 50_000 and counted[:, 1].sum() == wanted and len(counted) <= most
+    assert counted[counted[:, 2] == 1, 1].sum() >= 60 * len(rows)
+
+
 def test_spans_and_their_digest_as_text(spark, tmp_path):
     """The addresses are made up."""
     text = "\u00e9 a@b.org, 10.0.0.1 or jo [at] host [dot] org"
