@@ -1,7 +1,8 @@
 """Toxicity classifier that does not hold the mention of a group against a text.
 
 A text is described by which telling words, or beginnings of words, it has.
-Logistic regression learns their weights from labelled texts. Sentences that name a
+Logistic regression learns their weights from all labelled texts: these are dealt into parts of equal size at
+random, each part is fitted by itself, and the mean of the parts' weights is taken. Sentences that name a
 group of people are also seen with the name swapped for another of its kind; the change
 in score between the two is penalised, so weights of the names themselves stay equal
 and insults carry the decision.
@@ -10,6 +11,7 @@ and insults carry the decision.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -18,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kabuledger.llm.texts import map_texts, stored
+from kabuledger.llm.texts import map_texts, slices, stored
+from kabuledger.plans.joins import lookup_join
 
 #: Names of groups; those of one line stand for each other in swapped sentences.
 IDENTITY_TERMS = [line.split() for line in (
@@ -27,8 +30,14 @@ IDENTITY_TERMS = [line.split() for line in (
     "black white asian latino arab", "african european american indian mexican chinese",
     "gay straight lesbian bisexual transgender", "immigrants refugees foreigners natives", "disabled deaf blind elderly young")]
 
-#: Bounds of the training sample and of the vocabulary learnt from it; both are held by the driver.
-SAMPLE_ROWS, VOCABULARY = 12_000, 1_000
+#: Labelled texts that are fitted together, about, and the features chosen by all labelled texts.
+PART_ROWS, VOCABULARY = 12_000, 1_000
+
+#: Labels that are sent to every executor, at most; more are joined by a shuffle.
+SENT_LABELS = 5_000_000
+
+#: Features that a task counts before it hands the counts on.
+COUNTED_AT_ONCE = 300_000
 
 #: Lengths of word beginnings that count as features, and the fewest texts that must have a feature.
 BEGINNINGS, LEAST_TEXTS = (5, 6, 7), 4
@@ -94,39 +103,73 @@ def fit(texts: np.ndarray, labels: np.ndarray, moved: np.ndarray, steps: int = 4
     return weights
 
 
+def count_features(texts: DataFrame) -> DataFrame:
+    """``feature``, and how many texts with it are labelled 1 (``toxic``) and 0 (``clean``).
+
+    The feature "" stands for all texts. Swaps, which have a bar, count once for each sentence.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: tuple[dict[str, int], dict[str, int]] = ({}, {})
+
+        def counted() -> pa.RecordBatch:
+            names = list(counts[0].keys() | counts[1].keys())
+            columns = [pa.array([c.get(name, 0) for name in names], pa.int64()) for c in counts]
+            for c in counts:
+                c.clear()
+            return pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *columns], ["feature", "clean", "toxic"])
+
+        for part in (part for batch in batches for part in slices(batch, 1)):
+            for label, text in zip(*(c.to_pylist() for c in part.columns)):
+                count = counts[label]
+                for feature in chain([""], _features(_words(text)), (_swap(*pair) for pair in swapped_sentences(text))):
+                    count[feature] = count.get(feature, 0) + 1
+            if sum(map(len, counts)) >= COUNTED_AT_ONCE:
+                yield counted()
+        yield counted()
+
+    found = texts.select("label", F.col("text").cast("binary")).mapInArrow(run, "feature string, clean bigint, toxic bigint")
+    return stored(found.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")), "toxicity")
+
+
 def learn(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, label: str) -> Scorer:
-    """Fit a scorer to at most ``SAMPLE_ROWS`` labelled texts, chosen by a hash of their ids."""
-    sample = labels.where(F.col(label).isNotNull()).select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
-    chosen = sample.orderBy(F.xxhash64("id"), "id", "label").limit(SAMPLE_ROWS)
-    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
-    described = stored(map_texts(
-        texts, ["label"], "text", [("features", T.ArrayType(T.StringType()), pa.list_(pa.string())), ("swaps", T.ArrayType(T.StringType()), pa.list_(pa.string()))],
-        lambda part: [[sorted(_features(_words(t))) for t in part], [[_swap(*pair) for pair in swapped_sentences(t)] for t in part]],
-    ), "toxicity")
-    totals = described.groupBy("label").count().collect()  # one row per label
-    count = {r["label"]: r["count"] for r in totals}
-    if not (count.get(0) and count.get(1)):
-        return Scorer({}, 50.0 * (bool(count.get(1)) - bool(count.get(0))))
-    has = described.select("label", F.explode("features").alias("feature")).groupBy("feature").agg(
-        F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).where(F.col("toxic") + F.col("clean") >= LEAST_TEXTS)
-    rate = lambda column, n: (F.col(column) + 0.5) / (n + 1)
-    lean = F.abs(F.log(rate("toxic", count[1]) / rate("clean", count[0]))) * F.sqrt(F.col("toxic") / count[1] + F.col("clean") / count[0])
+    """Fit a scorer to all labelled texts."""
+    known = labels.where(F.col(label).cast("int").isin(0, 1)).select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
+    texts = lookup_join(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), known, ["id"], "inner", max_broadcast_rows=SENT_LABELS)
+    counts = count_features(texts)
+    total = counts.where("feature = ''").first()
+    if not (total and total["toxic"] and total["clean"]):
+        return Scorer({}, 50.0 * (bool(total and total["toxic"]) - bool(total and total["clean"])))
+    is_swap = F.contains("feature", F.lit("|"))
+    has = counts.where(~is_swap & (F.col("feature") != "") & (F.col("toxic") + F.col("clean") >= LEAST_TEXTS))
+    rate = lambda column: (F.col(column) + 0.5) / (total[column] + 1)
+    lean = F.abs(F.log(rate("toxic") / rate("clean"))) * F.sqrt(F.col("toxic") / total["toxic"] + F.col("clean") / total["clean"])
     names = [r["feature"] for r in has.orderBy(F.desc(lean), "feature").limit(VOCABULARY).collect()]
     names += sorted(set(chain.from_iterable(_features({t}) for t in _SWAPS)) - set(names))
-    index = {name: i for i, name in enumerate(names)}
-    known = lambda column: F.filter(column, lambda f: f.isin(names))
-    rows = described.select("label", known("features").alias("features")).collect()
-    table = np.zeros((len(rows), len(names)), np.float32)
-    for line, row in zip(table, rows):
-        line[[index[f] for f in row["features"]]] = 1
-    moved, total = np.zeros((len(names), len(names))), 0
+    index, starts = {name: i for i, name in enumerate(names)}, {name[:4] for name in names}
+    moved, sentences = np.zeros((len(names), len(names))), 0
     # Sentences differ in what is swapped only by the groups they name, so they are counted by that.
-    for row in described.select(F.explode("swaps").alias("swap")).groupBy("swap").count().toLocalIterator():
-        lost, gained = ([index[f] for f in side.split() if f in index] for side in row["swap"].split("|"))
-        at, sign = np.array(lost + gained, int), np.array([1.0] * len(lost) + [-1.0] * len(gained))
-        moved[np.ix_(at, at)] += row["count"] * np.outer(sign, sign)
-        total += row["count"]
-    weights = fit(table, np.array([row["label"] for row in rows]), moved / max(1, total))
+    for row in counts.where(is_swap).orderBy("feature").toLocalIterator():
+        lost, gained = ([index[f] for f in side.split() if f in index] for side in row["feature"].split("|"))
+        at, sign, n = np.array(lost + gained, int), np.array([1.0] * len(lost) + [-1.0] * len(gained)), row["toxic"] + row["clean"]
+        moved[np.ix_(at, at)] += n * np.outer(sign, sign)
+        sentences += n
+    moved /= max(1, sentences)
+
+    def places(text: bytes | None) -> list[int]:
+        return sorted(index[f] for f in _features({w for w in _words(text) if w[:4] in starts}) if f in index)
+
+    def fit_part(part: pa.Table) -> pa.Table:
+        part = part.sort_by([("tie", "ascending"), ("label", "ascending")])
+        table = np.zeros((part.num_rows, len(names)), np.float32)
+        for line, has in zip(table, part["features"].to_pylist()):
+            line[has] = 1
+        return pa.table({"n": pa.array([part.num_rows], pa.int64()), "weights": [fit(table, part["label"].to_numpy(), moved)]})
+
+    parts = -(-(total["toxic"] + total["clean"]) // PART_ROWS)
+    described = map_texts(texts.withColumn("tie", F.xxhash64("id", "text")), ["tie", "label"], "text", [("features", T.ArrayType(T.IntegerType()), pa.list_(pa.int32()))], lambda part: [[places(t) for t in part]])
+    fitted = described.groupBy(F.pmod("tie", F.lit(parts)).alias("part")).applyInArrow(fit_part, "n bigint, weights array<double>")
+    rows = sorted(fitted.collect())  # one for each part
+    weights = np.average([r["weights"] for r in rows], axis=0, weights=[r["n"] for r in rows])
     return Scorer({name: float(w) for name, w in zip(names, weights) if abs(w) > 1e-3}, float(weights[-1]))
 
 

@@ -156,6 +156,21 @@ def test_naming_a_group_does_not_make_a_text_toxic(spark):
     assert len(toxicity.without_toxic(documents(spark, rows), known).columns) == len(documents(spark, rows).columns)
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    """Words in 25 of 14,000 labelled texts are counted in all of these. All texts are made up."""
+    rare = [f"{c}{c}{c}ish" for c in "bcdfghjklmnpqrstvwxz"]
+    text = lambda i: f"you {rare[i // 140 % 20]} vermin" if i % 140 < 5 else f"a fine day number {i % 7}"
+    rows = [(i, text(i), "en", "a") for i in range(14_000)]
+    docs = documents(spark, rows, extra=False)
+    labels = docs.select("doc_id", F.contains("text", F.lit("vermin")).cast("int").alias("toxic"))
+    texts = docs.join(labels, "doc_id").select("text", F.col("toxic").alias("label"))
+    counts = {r["feature"]: (r["toxic"], r["clean"]) for r in toxicity.count_features(texts).collect()}
+    assert counts[""] == (500, 13_500)
+    assert all(counts[word] == (25, 0) for word in rare)
+    scorer = toxicity.learn(docs, labels, "doc_id", "text", "toxic")
+    assert scorer(b"you vermin") > 0.5 > scorer(b"a fine day")
+
+
 @pytest.mark.parametrize("job, label", [(jobs.quality_scores, "quality"), (jobs.toxicity_scores, "toxic")])
 def test_held_out_rows_are_told_apart(spark, small_root, job, label):
     labels = spark.read.parquet(f"{small_root}/labels.parquet")
