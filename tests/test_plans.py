@@ -52,3 +52,12 @@ def test_positions_are_dealt_out_by_portfolio_once(spark, small_root, monkeypatc
     shuffles = [line for line in _plan(catalog.JOBS[name](spark, small_root)).splitlines() if re.search(r"\bExchange ", line)]
     assert any("REPARTITION_BY_NUM" in line for line in shuffles)
     assert not [line for line in shuffles if "portfolio_id" in line and "REPARTITION_BY_NUM" not in line]
+
+
+@pytest.mark.parametrize("most, tasks", [(2_000_000, 200), (10, 501)])
+def test_rows_are_dealt_out_without_sorting_while_tasks_can_hold_them(spark, monkeypatch, most, tasks):
+    """Spark holds a whole input split in memory if it deals the rows to more than 200 tasks."""
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(joins, "MOST_PER_TASK", most)
+    dealt = joins.dealt_by(spark.range(5000), "id")
+    assert dealt.rdd.getNumPartitions() == tasks and dealt.count() == 5000
