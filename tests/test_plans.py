@@ -61,3 +61,10 @@ def test_rows_are_dealt_out_without_sorting_while_tasks_can_hold_them(spark, mon
     monkeypatch.setattr(joins, "MOST_PER_TASK", most)
     dealt = joins.dealt_by(spark.range(5000), "id")
     assert dealt.rdd.getNumPartitions() == tasks and dealt.count() == 5000
+
+
+def test_weekly_report_reads_the_same_holdings_on_all_sides(spark, small_root):
+    """Scans that differ by a filter are shuffled one by one; only that of rows without a portfolio stands alone."""
+    scans = [line for line in _plan(catalog.JOBS["weekly_report"](spark, small_root)).splitlines() if "FileScan" in line and "holdings.parquet" in line]
+    filters = [re.search(r"DataFilters: \[(.*?)\]", line)[1] for line in scans]
+    assert len({re.sub(r"#\d+L?", "", f) for f in filters if "isnull" not in f}) == 1
