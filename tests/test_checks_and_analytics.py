@@ -57,8 +57,8 @@ def test_closes_on_one_share_basis(spark):
 def test_weekly_trend(spark):
     held = table(spark, "holdings", [holding(1, "1", 10, 900), holding(1, "2", None, 50), holding(2, "2", 1, None)])
     bars = table(spark, "prices", [bar("1", "2026-05-29", 100), bar("1", "2026-06-04", 120), bar("1", "2026-06-10", 60), bar("2", "2026-06-24", 7)])
-    listed, events = table(spark, "securities", [security("1"), security("2")]), table(spark, "splits", [split("1", "2026-06-08 00:00:00", 2.0)])
-    got = {(r[0], r[1].day): r[2:] for r in rows(A.weekly_trend(held, listed, events, bars, "2026-05-29", "2026-06-19"))}
+    events = table(spark, "splits", [split("1", "2026-06-08 00:00:00", 2.0)])
+    got = {(r[0], r[1].day): r[2:] for r in rows(A.weekly_trend(held, events, bars, "2026-05-29", "2026-06-19"))}
     assert got == {
         (1, 29): (1000.0, 900.0, 100.0, None, 1000.0, 1), (1, 5): (1200.0, 900.0, 300.0, 200.0, 1100.0, 1),
         (1, 12): (1200.0, 900.0, 300.0, 0.0, pytest.approx(3400 / 3), 1), (1, 19): (None, None, None, None, pytest.approx(3400 / 3), 2),
