@@ -90,10 +90,12 @@ def encode_blocks(ranks: np.ndarray, distinct: int) -> list[bytes]:
     steps = np.ascontiguousarray(ranks.T, np.int64)
     model, row = _Model(blocks, _classes(distinct)), np.arange(blocks)
     low, span = np.zeros(blocks, np.uint64), np.full(blocks, 2**64 - 1, np.uint64)
-    out, used = np.zeros((blocks, length + length // 2 + 4), np.uint32), np.zeros(blocks, np.int64)
-    for now, size in zip(steps, np.frexp(steps)[1].astype(np.int64)):
+    width = length + length // 2 + 4
+    out, used = np.zeros(blocks * width, np.uint32), row * width
+    for now in steps:
         second, first = model.predict()
-        outcome = np.where(now == second, 0, np.where(now == first, 1, size + 2))
+        by_second, by_first = now == second, now == first
+        outcome = (np.frexp(now)[1] + 2) * ~(by_second | by_first) + (by_first > by_second)
         start, part = model.share(outcome)
         share = span >> np.uint64(SHARE_BITS)
         low += share * start
@@ -103,12 +105,12 @@ def encode_blocks(ranks: np.ndarray, distinct: int) -> list[bytes]:
         model.learn(now, outcome)
         short = np.flatnonzero(span < _FULL)
         base, left = low[short], span[short]
-        out[short, used[short]] = base >> _WORD
+        out[used[short]] = base >> _WORD
         used[short] += 1
         span[short] = np.minimum(left, _FULL - (base & _LOW_HALF)) << _WORD  # never across a carry
         low[short] = base << _WORD
-    out[row, used], out[row, used + 1] = low >> _WORD, low & _LOW_HALF
-    return [words[:n + 2].astype("<u4").tobytes() for words, n in zip(out, used)]
+    out[used], out[used + 1] = low >> _WORD, low & _LOW_HALF
+    return [out[a:b].astype("<u4").tobytes() for a, b in zip(row * width, used + 2)]
 
 
 def decode_blocks(coded: list[bytes], length: int, distinct: int) -> np.ndarray:
@@ -129,7 +131,7 @@ def decode_blocks(coded: list[bytes], length: int, distinct: int) -> np.ndarray:
         span = share * part >> tail.astype(np.uint64)
         rest = (code - low) // span
         low += span * rest
-        now = np.where(outcome == 0, second, np.where(outcome == 1, first, (outcome > 2) * (1 << tail) + rest.astype(np.int64)))
+        now = (outcome == 0) * second + (outcome == 1) * first + (outcome > 2) * (1 << tail) + rest.astype(np.int64)  # no rest if predicted
         steps[step] = now
         model.learn(now, outcome)
         short = np.flatnonzero(span < _FULL)

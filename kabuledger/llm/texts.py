@@ -37,22 +37,26 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^(file:)?/+", "file:///", folder))
 
 
+def dictionary(data: np.ndarray, offsets: np.ndarray) -> pa.DictionaryArray:
+    """Words that lie in ``data`` one behind the other, as a dictionary and places in it."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
+
+
 def word_table(data: np.ndarray, inside: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words of some text, as a dictionary and places in it, and where each starts; ``inside`` is True for bytes of words."""
     turns = np.diff(np.concatenate([[0], inside, [0]]).astype(np.int8))
     starts, ends = np.flatnonzero(turns == 1), np.flatnonzero(turns == -1)
-    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])]
-    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode(), starts
+    return dictionary(data[inside], np.concatenate([[0], np.cumsum(ends - starts)])), starts
 
 
-def slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
-    """Runs of rows with about ``BYTES_AT_ONCE`` in the column, at least one row each."""
+def slices(batch: pa.RecordBatch, column: int, size: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with about ``size`` bytes in the column, at least one row each."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     at = 0
     while at < batch.num_rows:
         start = ends[at - 1] if at else 0
-        until = max(at + 1, int(np.searchsorted(ends, start + BYTES_AT_ONCE, "right")))
+        until = max(at + 1, int(np.searchsorted(ends, start + size, "right")))
         yield batch.slice(at, until - at)
         at = until
 

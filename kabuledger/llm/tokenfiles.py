@@ -11,9 +11,10 @@ import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kabuledger.llm.idcoder import BLOCK_IDS, decode_blocks, encode_blocks
-from kabuledger.llm.texts import open_folder, slices, stored, word_table
+from kabuledger.llm.texts import dictionary, open_folder, slices, stored, word_table
 
 #: Token ids from which on a segment ends, with the text at hand.
 SEGMENT_IDS = 2048 * BLOCK_IDS
@@ -32,71 +33,121 @@ SEGMENT_IDS = 2048 * BLOCK_IDS
 _HEAD = struct.Struct("<4sQQQQQ")
 _MAGIC = b"IDS1"
 
-#: Words whose ids a task remembers, and the longest of them in bytes.
-KNOWN_WORDS, LONGEST = 800_000, 64
+#: Bytes of text whose words are looked up together.
+TEXT_BYTES = 4 << 20
 
-#: Bytes that separate words.
-_SPACE = np.isin(np.arange(256), list(b" \t\n\r"))
+#: Words whose ids a task remembers, and their bytes.
+KNOWN_WORDS, KNOWN_BYTES = 1_200_000, 32 << 20
 
-#: Words that most tokenizers only put in small letters, and the mark that may follow.
+#: What each byte is: 0 a letter, 1 white space, 2 a mark that may follow a word, 3 anything else.
+_KIND = np.full(256, 3, np.uint8)
+_KIND[[*range(65, 91), *range(97, 123)]], _KIND[list(b" \t\n\r")], _KIND[list(b".,;:!?")] = 0, 1, 2
+_CAPITAL = np.isin(np.arange(256), range(65, 91))
+
+#: Words that most tokenizers only put in small letters, and the marks that may follow.
 _LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
-_PLAIN = re.compile(f"([{_LETTERS}A-ZÀ-ÖØ-Þ]+)([.,;:!?]?)")
+_PLAIN = re.compile(f"([{_LETTERS}A-ZÀ-ÖØ-Þ]+)([!-&(-/:-@[-`{{-~]{{0,4}})")
+_PROBES = [_LETTERS, _LETTERS[::-1], "TheQuickBrownFoxJumpsOverTheLazyDog", "Élève", "über"]
+
+
+def plain_table(data: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """As ``word_table``, but with plain words in small letters and the mark that ends one as a word of its own.
+
+    Plain words are ASCII letters between white space, with one mark behind them at most.
+    """
+    kind = np.ones(len(data) + 2, np.uint8)
+    kind[1:-1] = _KIND[data]
+    edge = np.flatnonzero(kind)  # letters lie between two edges
+    what = kind[edge]
+    white, near = what == 1, np.diff(edge) == 1
+    marked = np.zeros(len(edge), bool)
+    marked[1:-1] = white[:-2] & ~near[:-1] & (what[1:-1] == 2) & near[1:] & white[2:]
+    plain = white[:-1] & (white | marked)[1:]
+    capital = np.flatnonzero(_CAPITAL[data])
+    data = data.copy()
+    data[capital[plain[np.searchsorted(edge, capital + 1) - 1]]] += 32
+    first = np.flatnonzero(marked[:-1] | white[:-1] & ~(near & white[1:]))  # edges that a word begins at or behind
+    starts = edge[first] + white[first]
+    inside = data[kind[1:-1] != 1]
+    return dictionary(inside, np.append(starts - np.cumsum(white)[first], len(inside))), starts - 1
 
 
 class Encoder:
     """Token ids of whole texts.
 
     Tokenizers that drop white space and never look across it are asked once for each word, which gives the same ids; all
-    others get every text whole. If a probe shows that a tokenizer cuts marks off plain words and puts these
+    others get every text whole. If probes show that a tokenizer cuts marks off plain words and puts these
     in small letters, its model is asked for such words directly.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.model, self.known = self.tokenizer.model, {}
-        self.marks = {mark: self.ids(mark) for mark in ("", *".,;:!?")}
+        self.model = self.tokenizer.model
+        self.forget()
         probe = " a  b's\n\tc 1 2 (d) \r\n"
         self.by_word = self.ids(probe) == [i for word in probe.split() for i in self.ids(word)]
         special = any(_PLAIN.fullmatch(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
         cut = self.tokenizer.pre_tokenizer
         self.shown = {ord(c): "".join(part for part, _ in cut.pre_tokenize_str(c)) for c in _LETTERS} if cut else {}  # letters as the model has them
-        words = [_LETTERS, _LETTERS[::-1], "TheQuickBrownFoxJumpsOverTheLazyDog", "Élève", "über"]
-        self.plain = not special and all(self.ids(w + mark) == self.plain_ids(w, mark) for w in words for mark in self.marks)
+        self.plain = not special and all(self.cut_off(mark) is not None for mark in ("", *".,;:!?"))
 
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def plain_ids(self, word: str, mark: str) -> list[int]:
-        return [t.id for t in self.model.tokenize(word.lower().translate(self.shown))] + self.marks[mark]
-
-    def of_word(self, word: bytes) -> bytes:
-        """The ids of a word as 32-bit numbers."""
-        text = word.decode()
-        plain = self.plain and _PLAIN.fullmatch(text)
-        return np.array(self.plain_ids(*plain.groups()) if plain else self.ids(text), np.uint32).tobytes()
+    def plain_ids(self, word: str) -> list[int]:
+        return [t.id for t in self.model.tokenize(word.lower().translate(self.shown))]
+
+    def cut_off(self, marks: str) -> list[int] | None:
+        """The ids of marks behind a plain word, or None if a probe shows that they change the word's ids."""
+        if marks not in self.marks:
+            ids = self.ids(marks)
+            self.marks[marks] = ids if all(self.ids(w + marks) == self.plain_ids(w) + ids for w in _PROBES) else None
+        return self.marks[marks]
+
+    def of_word(self, word: str) -> list[int]:
+        if self.plain:
+            if word.isascii() and word.isalpha():
+                return self.plain_ids(word)
+            if (plain := _PLAIN.fullmatch(word)) and (marks := self.cut_off(plain[2])) is not None:
+                return self.plain_ids(plain[1]) + marks
+        return self.ids(word)
+
+    def forget(self) -> None:
+        """Start with no known marks and words: the words' places, the ids of all in a row, and where each word's end."""
+        self.marks: dict[str, list[int] | None] = {}
+        self.known, self.pool, self.ends, self.bytes = {}, array("I"), array("q", [0]), 0
+
+    def places(self, words: list[bytes]) -> np.ndarray:
+        """The place of each word among the known ones, which new words join."""
+        if len(self.known) > KNOWN_WORDS or self.bytes > KNOWN_BYTES:
+            self.forget()
+        places = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        unknown = np.flatnonzero(places < 0)
+        if len(unknown):
+            new = [words[i] for i in unknown.tolist()]
+            joined, first = b"\n".join(new), len(self.known)
+            for word in joined.decode().split("\n"):
+                self.pool.extend(self.of_word(word))
+                self.ends.append(len(self.pool))
+            self.known.update(zip(new, range(first, first + len(new))))
+            self.bytes += len(joined)
+            places[unknown] = np.arange(first, first + len(new))
+        return places
 
     def __call__(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text's followed by ``end_id``, and how many each has."""
         if not self.by_word:
             each = [self.ids(t.decode()) + [end_id] for t in texts]
             return np.concatenate([np.array(e, np.uint32) for e in each]), np.array([len(e) for e in each])
-        data = np.frombuffer(b"\n".join(texts), np.uint8)
-        words, starts = word_table(data, ~_SPACE[data])
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        coded = []
-        for word in words.dictionary.to_pylist():
-            ids = self.known.get(word)
-            if ids is None:
-                ids = self.of_word(word)
-                if len(word) <= LONGEST:
-                    self.known[word] = ids
-            coded.append(ids)
-        pool, size = np.frombuffer(b"".join(coded), np.uint32), np.fromiter(map(len, coded), np.int64, len(coded)) // 4
-        at = words.indices.to_numpy()
-        ends = np.cumsum(size[at])
-        ids = pool[np.repeat((np.cumsum(size) - size)[at] - (ends - size[at]), size[at]) + np.arange(ends[-1] if len(ends) else 0)]
-        upto = np.append(0, ends)[np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))]  # ids up to the end of each text
+        data, until = np.frombuffer(b"\n".join(texts), np.uint8), np.cumsum([len(t) + 1 for t in texts])
+        words, starts = plain_table(data) if self.plain else word_table(data, _KIND[data] != 1)
+        place = self.places(words.dictionary.to_numpy(zero_copy_only=False).tolist())[words.indices.to_numpy()]
+        pool, bounds = np.frombuffer(self.pool, np.uint32), np.frombuffer(self.ends, np.int64)
+        begin = bounds[place]
+        size = bounds[place + 1] - begin
+        ends = np.cumsum(size)
+        ids = pool[np.repeat(begin - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)]
+        upto = np.append(0, ends)[np.searchsorted(starts, until)]  # ids up to the end of each text
         return np.insert(ids, upto, end_id), np.diff(upto, prepend=0) + 1
 
 
@@ -108,8 +159,9 @@ def _encoder(path: str) -> Encoder:
 
 def pack_segment(documents: pa.RecordBatch, ids: np.ndarray) -> bytes:
     """One segment: ``documents`` has a row ``(doc_id, n_tokens)`` for each document, ``ids`` all their token ids."""
-    seen, at, count = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-count, kind="stable")
+    coded = pa.array(ids).dictionary_encode()
+    seen, at = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+    order = np.lexsort([seen, -np.bincount(at, minlength=len(seen))])
     rank = np.empty(len(seen), np.int64)
     rank[order] = np.arange(len(seen))
     length = min(BLOCK_IDS, len(ids))
@@ -163,7 +215,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
             count[:] += table.num_rows, sum(map(len, ids))
             held.clear()
 
-        for part in (part for batch in batches for part in slices(batch, 1)):
+        for part in (part for batch in batches for part in slices(batch, 1, TEXT_BYTES)):
             if out is None:
                 files, top = open_folder(folder)
                 files.create_dir(top, recursive=True)

@@ -117,6 +117,16 @@ def test_token_files_round_trip(spark, name):
     assert Counter((r.doc_id, *r.ids) for r in got) == want
 
 
+def test_words_are_looked_up_without_capitals_and_marks():
+    encode = tokenfiles.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["Tree tree, TREE. tree tree. Tree,", "", " Tree.. a.Tree É, tree### 'tree' Tree's ×, a× .", "tree"]  # made up for the test
+    ids, sizes = encode([t.encode() for t in texts[:1]], 1)
+    assert set(encode.known) == {b"tree", b",", b"."}
+    ids, sizes = encode([t.encode() for t in texts], 1)
+    want = [encode.tokenizer.encode(t, add_special_tokens=False).ids + [1] for t in texts]
+    assert ids.tolist() == sum(want, []) and sizes.tolist() == [len(w) for w in want]
+
+
 def test_damaged_token_files_stop_the_read(spark, tmp_path):
     import io
 
