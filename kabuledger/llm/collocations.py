@@ -33,8 +33,8 @@ BUDGET = 500_000
 #: Bytes of text that are numbered together.
 SEGMENT_BYTES = 2 << 20
 
-#: Prefixes are looked up in tables of 2**TABLE_BITS bits. Two that share a bit are treated alike, which costs work, never a phrase.
-TABLE_BITS = 24
+#: Prefixes are looked up in tables of bits, 2**24 to 2**28 by their number. Two that share a bit are treated alike, which costs work, never a phrase.
+TABLE_BITS = 24, 28
 
 #: Rows of several megabytes: the writer looks at the size of its pages and blocks after each, not after a hundred.
 _LARGE_ROWS = {"compression": "zstd", "parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1", "parquet.block.size.row.check.min": "1", "parquet.block.size.row.check.max": "1"}
@@ -83,11 +83,13 @@ def _segments(docs: DataFrame) -> DataFrame:
 
 
 def _bits(keys: DataFrame) -> np.ndarray:
-    """A table of bits, packed, with those of the column ``key`` set."""
-    place = F.pmod("key", F.lit(1 << TABLE_BITS)) + 1  # Spark counts places from 1
+    """A table of bits, packed, with those of the column ``key`` set: one in 32 at most, until the table has its full size."""
+    least, most = TABLE_BITS
+    size = 1 << min(most, max(least, (32 * keys.count() - 1).bit_length()))
+    place = F.pmod("key", F.lit(size)) + 1  # Spark counts places from 1
     rows = keys.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
-    table = np.zeros((1 << TABLE_BITS) // 8, np.uint8)
-    for row in rows:  # 4 KB each, as many as the table has at most
+    table = np.zeros(size // 8, np.uint8)
+    for row in rows:  # 4 KB each, 32 MB at most
         bucket = np.frombuffer(row["bits"], np.uint8)
         at = (row["bucket"] - 1) * len(bucket)
         table[at:at + len(bucket)] = bucket
@@ -96,7 +98,7 @@ def _bits(keys: DataFrame) -> np.ndarray:
 
 def _set(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether the bit of each key is set."""
-    place = keys & (1 << TABLE_BITS) - 1
+    place = keys & 8 * len(table) - 1
     return table[place >> 3] >> (place & 7).astype(np.uint8) & 1 > 0
 
 

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from builders_llm import ODD, documents
 from kabuledger.llm import collocations as C
@@ -52,6 +53,14 @@ def test_phrases_of_tables_without_any(spark):
     assert C.collocations(documents(spark, [(1, None, None, None), (2, "one", "en", "a")])).count() == 0
 
 
+def test_few_other_prefixes_pass_for_one_of_many_frequent_ones(spark):
+    keys = spark.range(2_000_000).select(F.xxhash64("id").alias("key"))
+    table = C._bits(keys)
+    assert C._set(table, np.array([r.key for r in keys.limit(1000).collect()])).all()
+    others = np.random.default_rng(3).integers(-2**63, 2**63 - 1, 100_000)
+    assert C._set(table, others).mean() < 0.04
+
+
 def test_scores_are_exact_beyond_long_products(spark):
     row = spark.sql("select (cast(1000 as decimal(38,0)) * 99999999999L * 9999999999999L) div (cast(99999999999L as decimal(38,0)) * 100000000000L) as score").first()
     assert row.score == 1000 * 99999999999 * 9999999999999 // (99999999999 * 100000000000)
